@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from courier.operators import channels as ch
+from courier.operators import envelope_reports as er
 from courier.session import work_dir
 from courier.sources.tables import Tables
 
@@ -39,3 +40,40 @@ def channel_registry_upsert(spark: SparkSession, folder: str) -> DataFrame:
     path = work_dir(spark, "channel_registry")
     ch.write_registry(registry, path)
     return spark.read.schema(registry.schema).parquet(path)
+
+
+
+def channel_hourly_volume(spark, folder):
+    return er.channel_hourly_volume(Tables(spark, folder).envelopes)
+
+
+def envelope_quarantine_report(spark, folder):
+    return er.envelope_quarantine_report(Tables(spark, folder).envelopes)
+
+
+def duplicate_batches(spark, folder):
+    return er.duplicate_batches(Tables(spark, folder).envelopes)
+
+
+def late_batches(spark, folder):
+    return er.late_batches(Tables(spark, folder).envelopes)
+
+
+def envelope_type_mix(spark, folder):
+    return er.envelope_type_mix(Tables(spark, folder).envelopes)
+
+
+def heavy_channels(spark, folder):
+    return er.heavy_channels(Tables(spark, folder).envelopes)
+
+
+def query_text_top(spark, folder):
+    return er.query_text_top(Tables(spark, folder).envelopes)
+
+
+def approx_distinct_queries(spark, folder):
+    return er.approx_distinct_queries(Tables(spark, folder).envelopes)
+
+
+def approx_batch_size_quantiles(spark, folder):
+    return er.approx_batch_size_quantiles(Tables(spark, folder).envelopes)

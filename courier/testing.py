@@ -45,7 +45,7 @@ def _norm(v, digits: int):
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
     if isinstance(v, dt.date):
-        return v
+        return dt.datetime(v.year, v.month, v.day)
     if hasattr(v, "tolist"):
         v = v.tolist()
     if isinstance(v, (list, tuple)):

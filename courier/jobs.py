@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courier.operators import channels as ch
 from courier.operators import envelope_reports as er
+from courier.operators import pods
+from courier.operators import status as st
 from courier.session import work_dir
 from courier.sources.tables import Tables
 
@@ -77,3 +79,63 @@ def approx_distinct_queries(spark, folder):
 
 def approx_batch_size_quantiles(spark, folder):
     return er.approx_batch_size_quantiles(Tables(spark, folder).envelopes)
+
+
+def status_lookup(spark, folder):
+    t = Tables(spark, folder)
+    return st.status_lookup(t.watches, t.status_events)
+
+
+def job_outcome(spark, folder):
+    return st.job_outcome(Tables(spark, folder).status_events)
+
+
+def job_durations(spark, folder):
+    return st.job_durations(Tables(spark, folder).status_events)
+
+
+def stuck_jobs(spark, folder):
+    return st.stuck_jobs(Tables(spark, folder).status_events)
+
+
+def namespace_daily_outcomes(spark, folder):
+    return st.namespace_daily_outcomes(Tables(spark, folder).status_events)
+
+
+def state_transition_counts(spark, folder):
+    return st.state_transition_counts(Tables(spark, folder).status_events)
+
+
+def approx_job_duration_quantiles(spark, folder):
+    return st.approx_job_duration_quantiles(Tables(spark, folder).status_events)
+
+
+def phase_watch(spark, folder):
+    t = Tables(spark, folder)
+    return pods.phase_watch(t.watches, t.pod_events)
+
+
+def watch_outcome_summary(spark, folder):
+    t = Tables(spark, folder)
+    return pods.watch_outcome_summary(t.watches, t.pod_events)
+
+
+def pod_phase_durations(spark, folder):
+    return pods.pod_phase_durations(Tables(spark, folder).pod_events)
+
+
+def pod_final_phase(spark, folder):
+    return pods.pod_final_phase(Tables(spark, folder).pod_events)
+
+
+def job_pod_mismatch(spark, folder):
+    t = Tables(spark, folder)
+    return pods.job_pod_mismatch(t.status_events, t.pod_events)
+
+
+def pod_failure_reasons(spark, folder):
+    return pods.pod_failure_reasons(Tables(spark, folder).pod_events)
+
+
+def approx_distinct_pods(spark, folder):
+    return pods.approx_distinct_pods(Tables(spark, folder).pod_events)

@@ -30,7 +30,7 @@ def duckdb_connection(folder: str):
 
 
 def _norm(v, digits: int):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
     if isinstance(v, float):
         if math.isnan(v):

@@ -37,9 +37,10 @@ def checkpoint_root(spark: SparkSession) -> str:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; courier writes durable output "
-            "under that shared folder")
+        # Without a checkpoint folder, fall back to the catalog's warehouse,
+        # which is the other folder a cluster configures as shared storage.
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = warehouse.rstrip("/") + "/_courier"
     return root.rstrip("/")
 
 

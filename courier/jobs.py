@@ -10,9 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from courier.operators import channels as ch
+from courier.operators import documents as dc
 from courier.operators import envelope_reports as er
+from courier.operators import overrides as ov
 from courier.operators import pods
 from courier.operators import status as st
+from courier.plans import render
 from courier.session import work_dir
 from courier.sources.tables import Tables
 
@@ -139,3 +142,76 @@ def pod_failure_reasons(spark, folder):
 
 def approx_distinct_pods(spark, folder):
     return pods.approx_distinct_pods(Tables(spark, folder).pod_events)
+
+
+def document_parse(spark, folder):
+    return dc.document_parse(Tables(spark, folder).project_templates)
+
+
+def manifest_flatten(spark, folder):
+    return dc.manifest_flatten(Tables(spark, folder).project_templates)
+
+
+def manifest_key_frequency(spark, folder):
+    return dc.manifest_key_frequency(Tables(spark, folder).project_templates)
+
+
+def manifest_identity(spark, folder):
+    return dc.manifest_identity(Tables(spark, folder).project_templates)
+
+
+def placeholder_substitute(spark, folder):
+    return dc.placeholder_substitute(Tables(spark, folder).project_templates)
+
+
+def executor_coerce(spark, folder):
+    return dc.executor_coerce(Tables(spark, folder).project_templates)
+
+
+def manifest_scan(spark, folder):
+    t = Tables(spark, folder)
+    return dc.manifest_scan(t.job_requests, t.project_templates)
+
+
+def override_parse_typed(spark, folder):
+    return ov.override_parse_typed(Tables(spark, folder).job_requests)
+
+
+def override_parse_simple(spark, folder):
+    return ov.override_parse_simple(Tables(spark, folder).job_requests)
+
+
+def override_fold(spark, folder):
+    return ov.override_fold(Tables(spark, folder).job_requests)
+
+
+def override_conflicts(spark, folder):
+    return ov.override_conflicts(Tables(spark, folder).job_requests)
+
+
+def document_merge(spark, folder):
+    t = Tables(spark, folder)
+    return ov.document_merge(t.job_requests, t.project_templates)
+
+
+def request_pack(spark, folder):
+    return render.request_pack(Tables(spark, folder).job_requests)
+
+
+def _rendered(spark, folder):
+    t = Tables(spark, folder)
+    path = work_dir(spark, "manifest_render")
+    render.manifest_render(t.job_requests, t.project_templates).write.parquet(path)
+    return spark.read.schema(render.RENDER_SCHEMA).parquet(path)
+
+
+def manifest_render(spark, folder):
+    return _rendered(spark, folder)
+
+
+def request_outcome(spark, folder):
+    t = Tables(spark, folder)
+    outcome = render.request_outcome(_rendered(spark, folder), t.status_events)
+    path = work_dir(spark, "request_outcome")
+    outcome.write.parquet(path)
+    return spark.read.parquet(path)

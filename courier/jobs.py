@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from courier.operators import channels as ch
+from courier.operators import datasets as ds
 from courier.operators import documents as dc
 from courier.operators import envelope_reports as er
 from courier.operators import overrides as ov
@@ -215,3 +216,57 @@ def request_outcome(spark, folder):
     path = work_dir(spark, "request_outcome")
     outcome.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def _catalog(spark, job):
+    import uuid
+    from courier.sources.datasets import DatasetCatalog
+    return DatasetCatalog(spark, work_dir(spark, job), f"courier_{uuid.uuid4().hex[:12]}")
+
+
+RAW_DATASET = "envelopes-raw"
+
+
+def dataset_put(spark, folder):
+    catalog = _catalog(spark, "dataset_put")
+    result = catalog.put(RAW_DATASET, Tables(spark, folder).envelopes)
+    return spark.createDataFrame(
+        [(RAW_DATASET, result["row_count"], result["column_count"])],
+        "name string, row_count bigint, column_count int")
+
+
+def dataset_get(spark, folder):
+    catalog = _catalog(spark, "dataset_get")
+    catalog.put(RAW_DATASET, Tables(spark, folder).envelopes)
+    return catalog.get(RAW_DATASET)
+
+
+def dataset_info(spark, folder):
+    catalog = _catalog(spark, "dataset_info")
+    catalog.put(RAW_DATASET, Tables(spark, folder).envelopes)
+    return catalog.info(RAW_DATASET)
+
+
+def dataset_catalog_replay(spark, folder):
+    t = Tables(spark, folder)
+    return ds.dataset_catalog_replay(t.dataset_actions, t.envelopes)
+
+
+def dataset_delete(spark, folder):
+    t = Tables(spark, folder)
+    result = ds.dataset_delete(t.dataset_actions, t.envelopes)
+    ds.store_catalog(spark, ds.final_catalog(t.dataset_actions, t.envelopes), t.envelopes,
+                     work_dir(spark, "dataset_delete"))
+    return result
+
+
+def dataset_list(spark, folder):
+    t = Tables(spark, folder)
+    return ds.store_catalog(spark, ds.final_catalog(t.dataset_actions, t.envelopes),
+                            t.envelopes, work_dir(spark, "dataset_list"))
+
+
+def upload_dataset_store(spark, folder):
+    t = Tables(spark, folder)
+    return ds.store_uploads(spark, ds.upload_dataset_store(t.envelopes), t.envelopes,
+                            work_dir(spark, "upload_dataset_store"))

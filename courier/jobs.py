@@ -16,6 +16,7 @@ from courier.operators import envelope_reports as er
 from courier.operators import overrides as ov
 from courier.operators import pods
 from courier.operators import status as st
+from courier.operators import uploads as up
 from courier.plans import render
 from courier.session import work_dir
 from courier.sources.tables import Tables
@@ -270,3 +271,25 @@ def upload_dataset_store(spark, folder):
     t = Tables(spark, folder)
     return ds.store_uploads(spark, ds.upload_dataset_store(t.envelopes), t.envelopes,
                             work_dir(spark, "upload_dataset_store"))
+
+
+def arrow_ipc_read(spark, folder):
+    return up.arrow_ipc_read(Tables(spark, folder).upload_blobs)
+
+
+def envelope_conform(spark, folder):
+    return up.envelope_conform(Tables(spark, folder).upload_blobs)
+
+
+def upload_rejection_summary(spark, folder):
+    return up.upload_rejection_summary(Tables(spark, folder).upload_blobs)
+
+
+def upload_ingest(spark, folder):
+    return up.upload_ingest(spark, Tables(spark, folder).upload_blobs,
+                            work_dir(spark, "upload_ingest"))
+
+
+def arrow_ipc_write(spark, folder):
+    return up.arrow_ipc_write(spark, Tables(spark, folder).envelopes,
+                              work_dir(spark, "arrow_ipc_write"), max_rows=10000)

@@ -15,6 +15,7 @@ from courier.operators import documents as dc
 from courier.operators import envelope_reports as er
 from courier.operators import overrides as ov
 from courier.operators import pods
+from courier.operators import requests as rq
 from courier.operators import status as st
 from courier.operators import uploads as up
 from courier.plans import render
@@ -293,3 +294,59 @@ def upload_ingest(spark, folder):
 def arrow_ipc_write(spark, folder):
     return up.arrow_ipc_write(spark, Tables(spark, folder).envelopes,
                               work_dir(spark, "arrow_ipc_write"), max_rows=10000)
+
+
+def fingerprint_reuse(spark, folder):
+    return rq.fingerprint_reuse(Tables(spark, folder).job_requests)
+
+
+def cache_file_groups(spark, folder):
+    return rq.cache_file_groups(spark, Tables(spark, folder).job_requests)
+
+
+def frequent_cache_files(spark, folder):
+    return rq.frequent_cache_files(Tables(spark, folder).job_requests)
+
+
+def app_run_history(spark, folder):
+    t = Tables(spark, folder)
+    return rq.app_run_history(t.job_requests, t.status_events)
+
+
+def request_upsert(spark, folder):
+    """Merge the requests in two pieces, newest piece first, then re-apply one."""
+    from pyspark.sql import functions as F
+    requests = Tables(spark, folder).job_requests
+    piece = F.pmod(F.xxhash64("request_id", "submitted_ts"), F.lit(2))
+    root = work_dir(spark, "request_upsert")
+    table = None
+    for i, part in enumerate([1, 0, 1]):
+        table = rq.upsert_requests(table, requests.where(piece == part))
+        table.write.parquet(f"{root}/v{i}")
+        table = spark.read.parquet(f"{root}/v{i}")
+    return rq.request_table_view(table)
+
+
+def channel_log_merge(spark, folder):
+    """Merge the envelope log in weekly increments, out of order, one twice."""
+    from pyspark.sql import functions as F
+    envelopes = Tables(spark, folder).envelopes
+    root = work_dir(spark, "channel_log_merge")
+    week = F.date_format(F.date_trunc("week", "received_ts"), "yyyyMMdd")
+    weeks = sorted(r[0] for r in envelopes.select(week.alias("w")).distinct().collect())
+    order = weeks[1::2] + weeks[0::2]
+    for w in order + order[:1]:
+        ch.merge_increment(spark, root, envelopes.where(week == w), w)
+    return ch.read_merged_log(spark, root)
+
+
+def config_validity_by_channel(spark, folder):
+    return ch.config_validity_by_channel(Tables(spark, folder).envelopes)
+
+
+def new_channel_launch(spark, folder):
+    t = Tables(spark, folder)
+    launches = ch.new_channel_launch(t.envelopes, t.known_channels)
+    path = work_dir(spark, "new_channel_launch")
+    launches.write.parquet(path)
+    return spark.read.schema(launches.schema).parquet(path)

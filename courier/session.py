@@ -47,3 +47,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/courier/{job}/{uuid.uuid4().hex}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint()`` usable.
+
+    The session's own checkpoint folder is used when it is set; only when
+    it is unset is a folder under the shared work root assigned.
+    """
+    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+    if jdir.isDefined():
+        return jdir.get()
+    folder = checkpoint_root(spark) + "/checkpoints"
+    spark.sparkContext.setCheckpointDir(folder)
+    return folder

@@ -20,6 +20,12 @@ from courier.operators import status as st
 from courier.operators import uploads as up
 from courier.plans import render
 from courier.session import work_dir
+from courier.streaming import channels as scs
+from courier.streaming import keyed_table
+from courier.streaming import pods as spo
+from courier.streaming import requests as srq
+from courier.streaming import status as sst
+from courier.streaming.sources import read_stream, start_batches, start_parquet, table_glob
 from courier.sources.tables import Tables
 
 
@@ -350,3 +356,98 @@ def new_channel_launch(spark, folder):
     path = work_dir(spark, "new_channel_launch")
     launches.write.parquet(path)
     return spark.read.schema(launches.schema).parquet(path)
+
+
+# -- continuous jobs, run over the whole table until it is consumed --------
+
+SUBSCRIBED_CHANNEL = "jobs-main"
+CONSUMERS = 4
+
+
+def _stream(spark, folder, name):
+    return read_stream(spark, table_glob(folder, name), name)
+
+
+def _finish(query):
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def channel_subscribe(spark, folder):
+    root = work_dir(spark, "channel_subscribe")
+    rows = scs.subscribe(_stream(spark, folder, "envelopes"), SUBSCRIBED_CHANNEL)
+    _finish(start_parquet(rows, root + "/out", root + "/checkpoint"))
+    return spark.read.schema(rows.schema).parquet(root + "/out")
+
+
+def channel_share(spark, folder):
+    root = work_dir(spark, "channel_share")
+    rows = scs.share(_stream(spark, folder, "envelopes"), SUBSCRIBED_CHANNEL, CONSUMERS)
+    _finish(start_parquet(rows, root + "/out", root + "/checkpoint",
+                          partition_by=["consumer"]))
+    return spark.read.schema(rows.schema).parquet(root + "/out")
+
+
+def channel_volume_stream(spark, folder):
+    root = work_dir(spark, "channel_volume_stream")
+    counts = scs.volume_windows(_stream(spark, folder, "envelopes"))
+    _finish(start_parquet(counts, root + "/out", root + "/checkpoint"))
+    return spark.read.schema(counts.schema).parquet(root + "/out")
+
+
+def new_channel_stream(spark, folder):
+    root = work_dir(spark, "new_channel_stream")
+    rows = scs.new_channels(_stream(spark, folder, "envelopes"),
+                            Tables(spark, folder).known_channels)
+    _finish(start_parquet(rows, root + "/out", root + "/checkpoint"))
+    return spark.read.schema(rows.schema).parquet(root + "/out")
+
+
+def job_outcome_stream(spark, folder):
+    root = work_dir(spark, "job_outcome_stream")
+    rows = sst.job_outcomes(_stream(spark, folder, "status_events"))
+    _finish(start_batches(rows, sst.outcome_batches(spark, root + "/table"),
+                          root + "/checkpoint"))
+    return keyed_table.read_appended(spark, root + "/table", sst.OUTCOME_SCHEMA)
+
+
+def status_window_stream(spark, folder):
+    root = work_dir(spark, "status_window_stream")
+    counts = sst.status_windows(_stream(spark, folder, "status_events"))
+    _finish(start_parquet(counts, root + "/out", root + "/checkpoint"))
+    return spark.read.schema(counts.schema).parquet(root + "/out")
+
+
+def job_state_upsert_stream(spark, folder):
+    root = work_dir(spark, "job_state_upsert_stream")
+    _finish(start_batches(_stream(spark, folder, "status_events"),
+                          sst.job_state_batches(spark, root + "/table"),
+                          root + "/checkpoint"))
+    table = keyed_table.read_current(spark, root + "/table", sst.JOB_STATE_SCHEMA)
+    return sst.job_state_view(table)
+
+
+def pod_phase_upsert_stream(spark, folder):
+    root = work_dir(spark, "pod_phase_upsert_stream")
+    _finish(start_batches(_stream(spark, folder, "pod_events"),
+                          sst.pod_phase_batches(spark, root + "/table"),
+                          root + "/checkpoint"))
+    return keyed_table.read_current(spark, root + "/table", sst.POD_STATE_SCHEMA)
+
+
+def phase_watch_stream(spark, folder):
+    root = work_dir(spark, "phase_watch_stream")
+    rows = spo.watch_outcomes(_stream(spark, folder, "watches"),
+                              _stream(spark, folder, "pod_events"))
+    _finish(start_parquet(rows, root + "/out", root + "/checkpoint"))
+    return spark.read.schema(rows.schema).parquet(root + "/out")
+
+
+def request_render_stream(spark, folder):
+    root = work_dir(spark, "request_render_stream")
+    templates = Tables(spark, folder).project_templates
+    _finish(start_batches(_stream(spark, folder, "job_requests"),
+                          srq.render_batches(spark, root + "/table", templates),
+                          root + "/checkpoint"))
+    return srq.read_rendered(spark, root + "/table")

@@ -13,6 +13,7 @@ from courier.operators import channels as ch
 from courier.operators import datasets as ds
 from courier.operators import documents as dc
 from courier.operators import envelope_reports as er
+from courier.operators import models
 from courier.operators import overrides as ov
 from courier.operators import pods
 from courier.operators import requests as rq
@@ -451,3 +452,30 @@ def request_render_stream(spark, folder):
                           srq.render_batches(spark, root + "/table", templates),
                           root + "/checkpoint"))
     return srq.read_rendered(spark, root + "/table")
+
+
+def _rendered_requests(spark, folder):
+    t = Tables(spark, folder)
+    path = work_dir(spark, "rendered_requests")
+    render.manifest_render(t.job_requests, t.project_templates).write.parquet(path)
+    return spark.read.schema(render.RENDER_SCHEMA).parquet(path)
+
+
+def job_failure_model(spark, folder):
+    t = Tables(spark, folder)
+    return models.job_failure_model(t.job_requests, _rendered_requests(spark, folder),
+                                    t.status_events)
+
+
+def job_duration_model(spark, folder):
+    t = Tables(spark, folder)
+    return models.job_duration_model(t.job_requests, _rendered_requests(spark, folder),
+                                     t.status_events)
+
+
+def upload_anomaly_scores(spark, folder):
+    return models.upload_anomaly_scores(Tables(spark, folder).envelopes)
+
+
+def channel_volume_forecast(spark, folder):
+    return models.channel_volume_forecast(Tables(spark, folder).envelopes)

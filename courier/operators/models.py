@@ -29,6 +29,7 @@ from courier.functions.routing import with_channel
 from courier.operators.overrides import unique_requests
 from courier.operators.status import job_durations
 from courier.plans.render import request_outcome
+from courier.session import ensure_checkpoint_dir
 
 REQUEST = ["request_id", "submitted_ts"]
 NUMERIC = ["cores_n", "instances_n", "leaf_count_n", "resources_n", "commands_n",
@@ -36,7 +37,12 @@ NUMERIC = ["cores_n", "instances_n", "leaf_count_n", "resources_n", "commands_n"
 
 
 def _time_split(df: DataFrame, holdout: float) -> DataFrame:
-    """Mark the latest ``holdout`` share of submissions as the test split."""
+    """Mark the latest ``holdout`` share of submissions as the test split.
+
+    Callers checkpoint the result: estimators pass over it many times, and
+    the checkpoint keeps them from re-running the feature plan each time.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
     cut = df.agg(F.percentile_approx(F.unix_micros("submitted_ts"), 1.0 - holdout, 10000)
                  .alias("cut")).scalar()
     return df.withColumn("split", F.when(F.unix_micros("submitted_ts") > cut, "test")
@@ -84,7 +90,7 @@ def job_failure_model(job_requests: DataFrame, rendered: DataFrame,
         F.col("outcome").isin("COMPLETED", "FAILED")).select(*REQUEST, "outcome")
     data = (request_features(job_requests, rendered).join(outcomes, REQUEST)
             .withColumn("label", (F.col("outcome") == "FAILED").cast("double")))
-    data = _time_split(data, holdout)
+    data = _time_split(data, holdout).checkpoint()
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50,
                             regParam=0.01)
     model = _pipeline(lr).fit(data.where(F.col("split") == "train"))
@@ -106,7 +112,7 @@ def job_duration_model(job_requests: DataFrame, rendered: DataFrame,
     durations = job_durations(status_events).select("namespace", "name", "duration_s")
     data = (request_features(job_requests, rendered)
             .join(durations, ["namespace", "name"]))
-    data = _time_split(data, holdout).withColumn("log_s", F.log1p("duration_s"))
+    data = _time_split(data, holdout).withColumn("log_s", F.log1p("duration_s")).checkpoint()
     gbt = GBTRegressor(featuresCol="features", labelCol="log_s", lossType="absolute",
                        maxIter=30, maxDepth=3, seed=7)
     model = _pipeline(gbt).fit(data.where(F.col("split") == "train"))

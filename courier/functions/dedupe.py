@@ -3,7 +3,9 @@
 ``earliest_by_key`` keeps, per key, the copy with the smallest ordering
 value.  It is an aggregation (``min_by``) rather than a window, so Spark
 combines copies map-side before the shuffle and a heavily repeated key
-never gathers all its copies in one task.
+never gathers all its copies in one task.  Copies tied on the ordering
+are broken by a hash of their content, so the same input always keeps the
+same copy, whatever the partitioning.
 """
 
 from __future__ import annotations
@@ -14,6 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _content_hash(columns: Sequence[str]):
+    return F.xxhash64(*[F.col(c) for c in columns]) if columns else F.lit(0)
+
+
 def earliest_by_key(df: DataFrame, keys: Sequence[str],
                     order: Sequence[str]) -> DataFrame:
     """One row per key: the copy smallest by ``order`` (ties: any one).
@@ -22,7 +28,7 @@ def earliest_by_key(df: DataFrame, keys: Sequence[str],
     """
     keys = list(keys)
     rest = [c for c in df.columns if c not in keys]
-    ordering = F.struct(*[F.col(c) for c in order])
+    ordering = F.struct(*[F.col(c) for c in order], _content_hash(rest).alias("_h"))
     picked = (df.groupBy(*keys)
               .agg(F.min_by(F.struct(*[F.col(c) for c in rest]), ordering)
                    .alias("_pick")))
@@ -35,7 +41,7 @@ def latest_by_key(df: DataFrame, keys: Sequence[str],
     """One row per key: the copy largest by ``order`` (ties: any one)."""
     keys = list(keys)
     rest = [c for c in df.columns if c not in keys]
-    ordering = F.struct(*[F.col(c) for c in order])
+    ordering = F.struct(*[F.col(c) for c in order], _content_hash(rest).alias("_h"))
     picked = (df.groupBy(*keys)
               .agg(F.max_by(F.struct(*[F.col(c) for c in rest]), ordering)
                    .alias("_pick")))

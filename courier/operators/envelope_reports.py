@@ -200,11 +200,11 @@ def envelope_type_mix(envelopes: DataFrame) -> DataFrame:
 ENVELOPE_TYPE_MIX_SQL = f"""
 WITH one AS (
   SELECT upload_id, batch_seq, row_seq,
-         arg_min(path[1], received_ts) AS channel, arg_min(type, received_ts) AS type
+         arg_min({{'channel': path[1], 'type': type}}, received_ts) AS c
   FROM envelopes WHERE {ROUTABLE} GROUP BY ALL
 )
-SELECT channel,
-       lower(regexp_replace(type, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')) AS type_norm,
+SELECT c.channel AS channel,
+       lower(regexp_replace(c.type, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')) AS type_norm,
        count(*) AS rows
 FROM one GROUP BY 1, 2
 """
@@ -253,13 +253,13 @@ def query_text_top(envelopes: DataFrame, top: int = 20) -> DataFrame:
 
 QUERY_TEXT_TOP_SQL = """
 WITH one AS (
-  SELECT upload_id, batch_seq, row_seq, arg_min(path, received_ts) AS path,
-         arg_min(query, received_ts) AS query
+  SELECT upload_id, batch_seq, row_seq,
+         arg_min({'path': path, 'query': query}, received_ts) AS c
   FROM envelopes GROUP BY ALL
 ), q AS (
-  SELECT query, count(*) AS rows,
-         count(DISTINCT CASE WHEN path[1] <> '' THEN path[1] END) AS channels
-  FROM one WHERE query IS NOT NULL GROUP BY 1
+  SELECT c.query AS query, count(*) AS rows,
+         count(DISTINCT CASE WHEN c.path[1] <> '' THEN c.path[1] END) AS channels
+  FROM one WHERE c.query IS NOT NULL GROUP BY 1
 )
 SELECT CAST(row_number() OVER (ORDER BY rows DESC, query) AS INTEGER) AS rank, query, rows, channels
 FROM q ORDER BY rows DESC, query LIMIT 20

@@ -55,7 +55,7 @@ class DatasetCatalog:
 
     def exists(self, name) -> bool:
         key = dataset_key(as_descriptor(name))
-        return self.spark.catalog.tableExists(key, self.database)
+        return self.spark.catalog.tableExists(f"`{self.database}`.`{key}`")
 
     def put(self, name, df: DataFrame) -> dict:
         """Store ``df`` under ``name``, replacing an earlier dataset."""

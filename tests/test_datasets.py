@@ -38,3 +38,22 @@ def test_put_keeps_nulls_and_types(spark, catalog, sf_dir):
     assert back.schema == env.schema
     assert back.exceptAll(env).count() == 0 and env.exceptAll(back).count() == 0
     assert os.path.isdir(catalog.root)
+
+
+def test_stored_uploads_read_back(spark, sf_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from courier.operators import datasets as ds
+    from courier.sources.tables import read_table
+    env = read_table(spark, sf_dir, "envelopes")
+    root = str(tmp_path / "store")
+    listing = ds.store_uploads(spark, ds.upload_dataset_store(env), env, root).collect()
+    assert listing
+    for entry in listing[:3]:
+        back = ds.read_dataset(spark, root + "/data", list(entry.descriptor))
+        src = env.where((F.col("upload_id") == entry.upload_id)
+                        & (F.col("path") == F.array(*[F.lit(d) for d in entry.descriptor])))
+        cols = ["upload_id", "batch_seq", "row_seq", "received_ts", "type", "query", "config"]
+        assert back.select(*cols).exceptAll(src.select(*cols)).count() == 0
+        assert src.select(*cols).exceptAll(back.select(*cols)).count() == 0
+        assert back.select("batch_seq", "row_seq").distinct().count() == entry.row_count

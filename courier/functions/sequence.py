@@ -16,19 +16,24 @@ from pyspark.sql import functions as F
 
 def last_before(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                 value: Column, time_col: str, out: str,
-                bucket: str = "hour") -> DataFrame:
+                bucket: str = "hour", after: bool = False) -> DataFrame:
     """Add ``out``: the last non-null ``value`` strictly before each row,
-    within its key, in ``order`` (which must start with ``time_col``)."""
+    within its key, in ``order`` (which must start with ``time_col``).
+
+    With ``after=True`` it is the first non-null value strictly after.
+    """
     keys = list(keys)
     b = "_bucket"
     d = df.withColumn(b, F.date_trunc(bucket, time_col)).withColumn("_v", value)
-    in_bucket = (Window.partitionBy(*keys, b).orderBy(*order)
+    ordering = [F.col(c).desc() if after else F.col(c) for c in order]
+    in_bucket = (Window.partitionBy(*keys, b).orderBy(*ordering)
                  .rowsBetween(Window.unboundedPreceding, -1))
     d = d.withColumn("_prev", F.last("_v", ignorenulls=True).over(in_bucket))
     order_struct = F.struct(*[F.col(c) for c in order])
+    pick = F.min_by if after else F.max_by
     per_bucket = (d.where(F.col("_v").isNotNull()).groupBy(*keys, b)
-                  .agg(F.max_by("_v", order_struct).alias("_last")))
-    across = (Window.partitionBy(*keys).orderBy(b)
+                  .agg(pick("_v", order_struct).alias("_last")))
+    across = (Window.partitionBy(*keys).orderBy(F.col(b).desc() if after else F.col(b))
               .rowsBetween(Window.unboundedPreceding, -1))
     # Buckets without a value still need the carry from earlier buckets.
     starts = d.select(*keys, b).distinct()

@@ -10,9 +10,10 @@ its window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courier.functions.sequence import last_before
 from courier.functions.status import counted_pod_event, pod_phase
 from courier.operators.status import JOB_OUTCOME_SQL, job_outcome
 
@@ -107,10 +108,11 @@ def pod_phase_durations(pod_events: DataFrame) -> DataFrame:
     """Seconds each pod spent in each phase, from consecutive counted events."""
     ev = pod_events.where(counted_pod_event()).select(
         *POD, "ts", "seq", pod_phase().alias("phase"))
-    w = Window.partitionBy(*POD).orderBy("ts", "seq")
-    nxt = F.lead("ts").over(w)
+    # The next event's time, split by hour so a very busy pod is not sorted
+    # in one task.
+    ev = last_before(ev, POD, ["ts", "seq"], F.col("ts"), "ts", "next_ts", after=True)
     spans = ev.withColumn(
-        "secs", F.coalesce((F.unix_micros(nxt) - F.unix_micros("ts")) / F.lit(1e6),
+        "secs", F.coalesce((F.unix_micros("next_ts") - F.unix_micros("ts")) / F.lit(1e6),
                            F.lit(0.0)))
     return (spans.groupBy(*POD, "phase")
             .agg(F.sum("secs").alias("seconds"), F.count(F.lit(1)).alias("events")))

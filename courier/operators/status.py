@@ -8,9 +8,10 @@ many observations is reduced before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courier.functions.sequence import last_before
 from courier.functions.status import application_state, is_terminal
 
 JOB = ["namespace", "name"]
@@ -153,11 +154,12 @@ def state_transition_counts(status_events: DataFrame) -> DataFrame:
 
     Copies of an observation share its (ts, seq) and state, so they sit
     next to each other in the ordering and never form a transition; the
-    copies need no separate de-duplication pass.
+    copies need no separate de-duplication pass.  The previous state comes
+    from ``last_before``, which splits a job with very many observations
+    by hour instead of sorting all of them in one task.
     """
     obs = with_state(status_events).select(*JOB, "ts", "seq", "state")
-    w = Window.partitionBy(*JOB).orderBy("ts", "seq")
-    pairs = (obs.withColumn("from_state", F.lag("state").over(w))
+    pairs = (last_before(obs, JOB, ["ts", "seq"], F.col("state"), "ts", "from_state")
              .where(F.col("from_state").isNotNull()
                     & (F.col("from_state") != F.col("state")))
              .select("namespace", "name", "from_state",

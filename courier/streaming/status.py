@@ -107,29 +107,46 @@ JOB_STATE_SCHEMA = T.StructType([
     T.StructField("state", T.StringType()),
     T.StructField("ts", T.TimestampType()),
     T.StructField("seq", T.LongType()),
-    T.StructField("seqs", T.ArrayType(T.LongType())),
+    T.StructField("observation_count", T.LongType()),
+])
+SEEN_SCHEMA = T.StructType([
+    T.StructField("namespace", T.StringType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("seq", T.LongType()),
 ])
 
 
-def merge_job_states(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Latest observation per job and the set of observation numbers seen."""
-    rows = (batch.select("namespace", "name", application_state("text").alias("state"),
-                         "ts", "seq")
-            .groupBy("namespace", "name")
-            .agg(F.max_by(F.struct("state", "ts", "seq"), F.struct("ts", "seq")).alias("l"),
-                 F.collect_set("seq").alias("seqs"))
-            .select("namespace", "name", "l.state", "l.ts", "l.seq", "seqs"))
-    if current is not None:
-        rows = current.unionByName(rows)
-    return (rows.groupBy("namespace", "name")
-            .agg(F.max_by(F.struct("state", "ts", "seq"), F.struct("ts", "seq")).alias("l"),
-                 F.array_distinct(F.flatten(F.collect_list("seqs"))).alias("seqs"))
-            .select("namespace", "name", "l.state", "l.ts", "l.seq", "seqs"))
+def merge_job_states(current: DataFrame | None, batch: DataFrame, history) -> dict:
+    """Latest observation per job, and its count of distinct seq.
+
+    Observation numbers already counted live in the ``seen`` part (one
+    row per (job, seq), appended per micro-batch), so a job's count never
+    needs its whole set in one row.
+    """
+    obs = batch.select("namespace", "name", application_state("text").alias("state"),
+                       "ts", "seq")
+    pairs = obs.select("namespace", "name", "seq").distinct()
+    seen = history(SEEN_SCHEMA, "seen")
+    fresh = pairs if seen is None else pairs.join(seen, ["namespace", "name", "seq"],
+                                                  "left_anti")
+    added = fresh.groupBy("namespace", "name").agg(F.count(F.lit(1)).alias("added"))
+    latest = (obs.groupBy("namespace", "name")
+              .agg(F.max_by(F.struct("state", "ts", "seq"), F.struct("ts", "seq")).alias("l"))
+              .select("namespace", "name", "l.state", "l.ts", "l.seq",
+                      F.lit(0).cast("bigint").alias("observation_count")))
+    rows = latest if current is None else current.unionByName(latest)
+    merged = (rows.groupBy("namespace", "name")
+              .agg(F.max_by(F.struct("state", "ts", "seq"), F.struct("ts", "seq")).alias("l"),
+                   F.sum("observation_count").alias("count"))
+              .join(added, ["namespace", "name"], "left")
+              .select("namespace", "name", "l.state", "l.ts", "l.seq",
+                      (F.col("count") + F.coalesce("added", F.lit(0))).cast("bigint")
+                      .alias("observation_count")))
+    return {"table": merged, "seen": fresh}
 
 
 def job_state_view(table: DataFrame) -> DataFrame:
-    return table.select("namespace", "name", "state", "ts", "seq",
-                        F.size("seqs").cast("bigint").alias("observation_count"))
+    return table.select("namespace", "name", "state", "ts", "seq", "observation_count")
 
 
 def job_state_batches(spark: SparkSession, root: str):

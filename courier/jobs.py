@@ -321,17 +321,15 @@ def app_run_history(spark, folder):
 
 
 def request_upsert(spark, folder):
-    """Merge the requests in two pieces, newest piece first, then re-apply one."""
+    """Merge the requests in two pieces, then merge one piece again."""
     from pyspark.sql import functions as F
     requests = Tables(spark, folder).job_requests
     piece = F.pmod(F.xxhash64("request_id", "submitted_ts"), F.lit(2))
     root = work_dir(spark, "request_upsert")
-    table = None
-    for i, part in enumerate([1, 0, 1]):
-        table = rq.upsert_requests(table, requests.where(piece == part))
-        table.write.parquet(f"{root}/v{i}")
-        table = spark.read.parquet(f"{root}/v{i}")
-    return rq.request_table_view(table)
+    for batch_id, part in enumerate([1, 0, 1]):
+        keyed_table.apply_batch(spark, root, rq.REQUEST_TABLE_SCHEMA,
+                                requests.where(piece == part), batch_id, rq.merge_requests)
+    return keyed_table.read_current(spark, root, rq.REQUEST_TABLE_SCHEMA)
 
 
 def channel_log_merge(spark, folder):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from courier.operators.status import job_outcome
 from courier.session import ensure_checkpoint_dir
@@ -100,30 +101,50 @@ HAVING count(*) >= 0.01 * (SELECT count(*) FROM job_requests)
 """
 
 
-def upsert_requests(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
+REQUEST_TABLE_SCHEMA = T.StructType([
+    T.StructField("request_id", T.StringType()),
+    T.StructField("app_name", T.StringType()),
+    T.StructField("uri", T.StringType()),
+    T.StructField("project_dir", T.StringType()),
+    T.StructField("submitted_ts", T.TimestampType()),
+    T.StructField("resources", T.ArrayType(T.StringType())),
+    T.StructField("submissions", T.LongType()),
+])
+SUBMISSION_SCHEMA = T.StructType([
+    T.StructField("request_id", T.StringType()),
+    T.StructField("submitted_ts", T.TimestampType()),
+])
+_REQUEST_FIELDS = ["app_name", "uri", "project_dir", "submitted_ts", "resources"]
+
+
+def merge_requests(current: DataFrame | None, incoming: DataFrame, history) -> dict:
     """Merge incoming request rows into the current-request table.
 
-    The table keeps, per request_id, the row with the latest submitted_ts
-    and the set of submission times seen, so merging the same rows again,
-    or in pieces in any order, gives the same table.
+    Per request_id the row with the latest submitted_ts wins (ties broken
+    by a content hash, so the result does not depend on arrival order),
+    and ``submissions`` counts distinct submission times.  Times already
+    counted live in the ``seen`` part, appended per merge, so merging the
+    same rows again, or in pieces in any order, gives the same table.
     """
-    rows = incoming.select("request_id", "app_name", "uri", "project_dir", "submitted_ts",
-                           "resources", F.array("submitted_ts").alias("submission_times"))
-    if current is not None:
-        rows = current.unionByName(rows)
-    merged = rows.groupBy("request_id").agg(
-        F.max_by(F.struct("app_name", "uri", "project_dir", "submitted_ts", "resources"),
-                 "submitted_ts").alias("r"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("submission_times"))))
-        .alias("submission_times"))
-    return merged.select("request_id", "r.app_name", "r.uri", "r.project_dir",
-                         "r.submitted_ts", "r.resources", "submission_times")
-
-
-def request_table_view(table: DataFrame) -> DataFrame:
-    return table.select("request_id", "app_name", "uri", "project_dir", "submitted_ts",
-                        "resources", F.size("submission_times").cast("bigint")
-                        .alias("submissions"))
+    order = F.struct("submitted_ts", F.xxhash64(*_REQUEST_FIELDS).alias("h"))
+    pairs = incoming.select("request_id", "submitted_ts").distinct()
+    seen = history(SUBMISSION_SCHEMA, "seen")
+    fresh = pairs if seen is None else pairs.join(seen, ["request_id", "submitted_ts"],
+                                                  "left_anti")
+    added = fresh.groupBy("request_id").agg(F.count(F.lit(1)).alias("added"))
+    latest = (incoming.groupBy("request_id")
+              .agg(F.max_by(F.struct(*_REQUEST_FIELDS), order).alias("r"))
+              .select("request_id", *[F.col("r." + c).alias(c) for c in _REQUEST_FIELDS],
+                      F.lit(0).cast("bigint").alias("submissions")))
+    rows = latest if current is None else current.unionByName(latest)
+    merged = (rows.groupBy("request_id")
+              .agg(F.max_by(F.struct(*_REQUEST_FIELDS), order).alias("r"),
+                   F.sum("submissions").alias("n"))
+              .join(added, "request_id", "left")
+              .select("request_id", *[F.col("r." + c).alias(c) for c in _REQUEST_FIELDS],
+                      (F.col("n") + F.coalesce("added", F.lit(0))).cast("bigint")
+                      .alias("submissions")))
+    return {"table": merged, "seen": fresh}
 
 
 def app_run_history(job_requests: DataFrame, status_events: DataFrame) -> DataFrame:

@@ -320,28 +320,33 @@ def app_run_history(spark, folder):
     return rq.app_run_history(t.job_requests, t.status_events)
 
 
-def request_upsert(spark, folder):
-    """Merge the requests in two pieces, then merge one piece again."""
-    from pyspark.sql import functions as F
-    requests = Tables(spark, folder).job_requests
-    piece = F.pmod(F.xxhash64("request_id", "submitted_ts"), F.lit(2))
-    root = work_dir(spark, "request_upsert")
-    for batch_id, part in enumerate([1, 0, 1]):
-        keyed_table.apply_batch(spark, root, rq.REQUEST_TABLE_SCHEMA,
-                                requests.where(piece == part), batch_id, rq.merge_requests)
+def request_upsert(spark, folder, table_root=None):
+    """Merge the folder's job requests into the current-request table.
+
+    ``table_root`` holds the durable, versioned table; every call publishes
+    one new version, so a table can be fed increment by increment.  Without
+    it the table starts empty in a fresh folder under the checkpoint root.
+    """
+    root = table_root or work_dir(spark, "request_upsert")
+    keyed_table.apply_batch(spark, root, rq.REQUEST_TABLE_SCHEMA,
+                            Tables(spark, folder).job_requests,
+                            keyed_table.next_version(spark, root), rq.merge_requests)
     return keyed_table.read_current(spark, root, rq.REQUEST_TABLE_SCHEMA)
 
 
-def channel_log_merge(spark, folder):
-    """Merge the envelope log in weekly increments, out of order, one twice."""
-    from pyspark.sql import functions as F
-    envelopes = Tables(spark, folder).envelopes
-    root = work_dir(spark, "channel_log_merge")
-    week = F.date_format(F.date_trunc("week", "received_ts"), "yyyyMMdd")
-    weeks = sorted(r[0] for r in envelopes.select(week.alias("w")).distinct().collect())
-    order = weeks[1::2] + weeks[0::2]
-    for w in order + order[:1]:
-        ch.merge_increment(spark, root, envelopes.where(week == w), w)
+def channel_log_merge(spark, folder, log_root=None, increment_id=None):
+    """Merge the folder's envelopes into the keyed channel log as one increment.
+
+    ``log_root`` holds the durable log (a fresh folder under the checkpoint
+    root when not given).  ``increment_id`` names the increment; merging an
+    id that is already in the log is a no-op.  It defaults to a digest of
+    the folder path, so re-running the job on the same folder changes
+    nothing.
+    """
+    import hashlib
+    root = log_root or work_dir(spark, "channel_log_merge")
+    ident = increment_id or hashlib.sha1(folder.encode("utf-8")).hexdigest()[:16]
+    ch.merge_increment(spark, root, Tables(spark, folder).envelopes, ident)
     return ch.read_merged_log(spark, root)
 
 

@@ -19,3 +19,50 @@ def test_matches_sql(spark, sf_dir, duck, name, job, sql):
     expected = rows_of(duck.execute(sql).df(), df.columns)
     actual = spark_rows(df)
     assert actual == expected, diff(expected, actual)
+
+
+def _envelope_rows():
+    from datetime import datetime, timedelta
+    t0 = datetime(2026, 3, 2, 8, 0, 0)
+    rows = []
+    for u in range(1, 5):
+        for b in range(3):
+            for r in range(2):
+                rows.append((u, b, r, [f"ch{u % 2}", "x"], t0 + timedelta(days=3 * b, minutes=u),
+                             "SQL", f"select {u}", None))
+    rows.append((1, 0, 0, ["ch1", "x"], t0 + timedelta(days=9), "SQL", "select 1", None))
+    rows.append((1, 0, 0, ["ch1", "x"], t0 + timedelta(days=9), "SQL", "other copy", None))
+    rows.append((9, 0, 0, None, t0, "SQL", "no path", None))
+    rows.append((9, 0, 1, ["", "x"], t0, "SQL", "empty channel", None))
+    rows.append((9, 1, 0, ["007"], None, None, None, None))
+    return rows
+
+
+def test_log_merge_ignores_split_order_and_replays(spark):
+    from pyspark.sql import functions as F
+
+    from courier.session import work_dir
+    from courier.sources.tables import ENVELOPE_SCHEMA
+    envelopes = spark.createDataFrame(_envelope_rows(), ENVELOPE_SCHEMA)
+    whole_root = work_dir(spark, "merge-whole")
+    ch.merge_increment(spark, whole_root, envelopes, "all")
+    expected = spark_rows(ch.read_merged_log(spark, whole_root))
+
+    piece = F.pmod(F.col("upload_id") + F.col("batch_seq"), F.lit(3))
+    split_root = work_dir(spark, "merge-split")
+    for part in [2, 0, 1, 0]:
+        ch.merge_increment(spark, split_root, envelopes.where(piece == part), f"p{part}")
+    assert ch.merge_increment(spark, split_root, envelopes.where(piece == 1), "p1") is False
+    assert spark_rows(ch.read_merged_log(spark, split_root)) == expected
+
+    rebuilt = spark_rows(ch.channel_log_build(spark, envelopes, work_dir(spark, "build")))
+    assert expected == rebuilt
+    assert len(expected) == 4 * 3 * 2 + 1
+
+
+def test_channel_log_merge_job_is_idempotent_per_folder(spark, small_dir):
+    from courier.session import work_dir
+    root = work_dir(spark, "merge-job")
+    first = spark_rows(jobs.channel_log_merge(spark, small_dir, log_root=root))
+    again = spark_rows(jobs.channel_log_merge(spark, small_dir, log_root=root))
+    assert first == again

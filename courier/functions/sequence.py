@@ -61,3 +61,35 @@ def running_sum_before(df: DataFrame, order: Sequence[str], value: str,
         .alias("_offset"))
     return (d.join(offsets, b).withColumn(out, F.col("_offset") + F.col("_inner"))
             .drop("_inner", "_offset", b))
+
+
+def extreme_beyond(df: DataFrame, keys: Sequence[str], order_col: str, value: str,
+                   out: str, pick: str = "min", higher: bool = True,
+                   block: int = 4096) -> DataFrame:
+    """Add ``out``: the min (``pick="min"``) or max of ``value`` over the rows
+    of the same key whose integer ``order_col`` is strictly higher (or, with
+    ``higher=False``, strictly lower).  ``order_col`` must be unique per key.
+
+    Rows are cut into blocks of ``block`` consecutive order values.  Inside a
+    block a window runs per (key, block); across blocks only one row per
+    (key, block) is carried, so a key with very many rows is spread over
+    many tasks.  Null keys form one group, as in a window.
+    """
+    keys = list(keys)
+    b = "_block"
+    fn = F.min if pick == "min" else F.max
+    both = F.least if pick == "min" else F.greatest
+    d = df.withColumn(b, F.floor(F.col(order_col) / F.lit(block)))
+    direction = F.col(order_col).desc() if higher else F.col(order_col)
+    in_block = (Window.partitionBy(*keys, b).orderBy(direction)
+                .rowsBetween(Window.unboundedPreceding, -1))
+    d = d.withColumn("_inner", fn(value).over(in_block))
+    across = (Window.partitionBy(*keys).orderBy(F.col(b).desc() if higher else F.col(b))
+              .rowsBetween(Window.unboundedPreceding, -1))
+    carry = (d.groupBy(*keys, b).agg(fn(value).alias("_blk"))
+             .select(*[F.col(k).alias(f"_c{i}") for i, k in enumerate([*keys, b])],
+                     fn("_blk").over(across).alias("_carry")))
+    on = [d[k].eqNullSafe(carry[f"_c{i}"]) for i, k in enumerate([*keys, b])]
+    joined = d.join(carry, on, "left")
+    return (joined.withColumn(out, both("_inner", "_carry"))
+            .drop("_inner", "_carry", b, *[f"_c{i}" for i in range(len(keys) + 1)]))

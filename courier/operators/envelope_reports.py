@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from courier.functions.dedupe import earliest_by_key
 from courier.functions.routing import unroutable_reason, with_channel
+from courier.functions.sequence import extreme_beyond
 from courier.functions.text import java_trim
 
 ROW_KEY = ["upload_id", "batch_seq", "row_seq"]
@@ -155,18 +156,25 @@ def _overtakers(pdf: pd.DataFrame) -> pd.DataFrame:
 def late_batches(envelopes: DataFrame) -> DataFrame:
     """Batches overtaken by a higher batch of the same upload.
 
-    Arrivals are reduced to one row per batch first; a window over each
-    upload's batches finds the earliest later-numbered arrival, and only
-    uploads that have a late batch go to the per-upload counting step.
+    Arrivals are reduced to one row per batch first.  Blocked scans over
+    each upload's batch numbers find, per batch, the earliest arrival among
+    higher batches and the latest among lower ones; a batch is late when
+    the first is earlier, and an overtaker when the second is later.  Every
+    batch that overtakes a late batch is an overtaker, so only those two
+    kinds go to the per-upload counting step: its input grows with the
+    disorder of an upload, not with its size.  Batches with a null upload,
+    number or arrival compare with nothing.
     """
-    arrivals = (envelopes.groupBy("upload_id", "batch_seq")
-                .agg(F.min("received_ts").alias("arrival")))
-    after = (Window.partitionBy("upload_id").orderBy(F.col("batch_seq").desc())
-             .rowsBetween(Window.unboundedPreceding, -1))
-    flagged = arrivals.withColumn("_first_higher", F.min("arrival").over(after))
-    late_uploads = (flagged.where(F.col("_first_higher") < F.col("arrival"))
-                    .select("upload_id").distinct())
-    candidates = (arrivals.join(late_uploads, "upload_id", "left_semi")
+    arrivals = (envelopes.where(F.col("upload_id").isNotNull() & F.col("batch_seq").isNotNull())
+                .groupBy("upload_id", "batch_seq")
+                .agg(F.min("received_ts").alias("arrival"))
+                .where(F.col("arrival").isNotNull()))
+    flagged = extreme_beyond(arrivals, ["upload_id"], "batch_seq", "arrival",
+                             "_first_higher", pick="min", higher=True)
+    flagged = extreme_beyond(flagged, ["upload_id"], "batch_seq", "arrival",
+                             "_last_lower", pick="max", higher=False)
+    candidates = (flagged.where((F.col("_first_higher") < F.col("arrival"))
+                                | (F.col("_last_lower") > F.col("arrival")))
                   .select("upload_id", "batch_seq",
                           F.unix_micros("arrival").alias("arrival_us")))
     counted = candidates.groupBy("upload_id").applyInPandas(

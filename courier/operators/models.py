@@ -22,10 +22,11 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courier.functions.routing import with_channel
+from courier.functions.sequence import extreme_beyond
 from courier.operators.overrides import unique_requests
 from courier.operators.status import job_durations
 from courier.plans.render import request_outcome
@@ -162,10 +163,10 @@ def upload_anomaly_scores(envelopes: DataFrame) -> DataFrame:
                       F.min("arrival").alias("arrival"),
                       F.sum(F.coalesce("qbytes", F.lit(0))).alias("qbytes"),
                       F.sum("no_config").alias("no_config")))
-    later = (Window.partitionBy("channel", "upload_id").orderBy(F.col("batch_seq").desc())
-             .rowsBetween(Window.unboundedPreceding, -1))
+    per_batch = extreme_beyond(per_batch, ["channel", "upload_id"], "batch_seq", "arrival",
+                               "_first_higher", pick="min", higher=True)
     per_batch = per_batch.withColumn(
-        "late", (F.min("arrival").over(later) < F.col("arrival")).cast("int"))
+        "late", (F.col("_first_higher") < F.col("arrival")).cast("int"))
     uploads = (per_batch.groupBy("channel", "upload_id").agg(
         F.sum("rows").cast("double").alias("rows"),
         F.count(F.lit(1)).cast("double").alias("batches"),

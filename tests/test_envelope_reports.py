@@ -53,3 +53,36 @@ def test_batch_size_quantiles_within_rank_bound(spark, sf_dir, duck):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks and min(abs(r - target) for r in ranks) <= max(1, 0.01 * n)
+
+
+def test_late_batches_brute_force(spark):
+    import datetime as dt
+    import random
+
+    from courier.sources.tables import ENVELOPE_SCHEMA
+    rng = random.Random(3)
+    base = dt.datetime(2026, 3, 2, 9, 0)
+    rows = []
+    for upload in (1, 2, 3):
+        for seq in range(300 if upload == 1 else 20):
+            jitter = rng.choice([0, 0, 0, 0, 5, -7, 40]) if upload != 3 else 0
+            when = base + dt.timedelta(seconds=10 * seq + jitter)
+            for copy in range(1 + (seq % 9 == 0)):
+                rows.append((upload, seq, 0, ["ch", "x"], when + dt.timedelta(seconds=copy),
+                             "SQL", "q", None))
+    rows.append((None, 1, 0, ["ch"], base, "SQL", "q", None))
+    rows.append((1, None, 0, ["ch"], base, "SQL", "q", None))
+    rows.append((1, 301, 0, ["ch"], None, "SQL", "q", None))
+    df = spark.createDataFrame(rows, ENVELOPE_SCHEMA)
+    arrival = {}
+    for u, b, _, _, t, *_ in rows:
+        if u is not None and b is not None and t is not None:
+            arrival[(u, b)] = min(arrival.get((u, b), t), t)
+    want = {}
+    for (u, b), t in arrival.items():
+        over = [t2 for (u2, b2), t2 in arrival.items() if u2 == u and b2 > b and t2 < t]
+        if over:
+            want[(u, b)] = (t, len(over), (t - min(over)).total_seconds())
+    got = {(r.upload_id, r.batch_seq): (r.arrival, r.overtaken_by, r.lag_s)
+           for r in er.late_batches(df).collect()}
+    assert want and got == want

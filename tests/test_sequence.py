@@ -3,7 +3,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from courier.functions.sequence import last_before, running_sum_before
+from courier.functions.sequence import extreme_beyond, last_before, running_sum_before
 
 
 def test_last_before_and_after_match_brute_force(spark):
@@ -43,3 +43,22 @@ def test_running_sum_before(spark):
     for ts, i, d in sorted(rows):
         assert got[i] == total
         total += d
+
+
+def test_extreme_beyond_matches_brute_force(spark):
+    rng = random.Random(11)
+    rows = []
+    for i in range(500):
+        key = "hot" if i % 4 else (None if i % 8 == 0 else f"k{i % 5}")
+        value = None if i % 17 == 0 else rng.randint(-50, 50)
+        rows.append((key, i * 3 + rng.randint(0, 2), value))
+    df = spark.createDataFrame(rows, "k string, seq long, v long")
+    for pick, higher in [("min", True), ("max", False), ("max", True), ("min", False)]:
+        got = {(r.k, r.seq): r.x for r in extreme_beyond(
+            df, ["k"], "seq", "v", "x", pick=pick, higher=higher, block=16).collect()}
+        assert len(got) == len(rows)
+        for k, seq, _ in rows:
+            beyond = [v for k2, s2, v in rows
+                      if k2 == k and (s2 > seq if higher else s2 < seq) and v is not None]
+            want = (min if pick == "min" else max)(beyond) if beyond else None
+            assert got[(k, seq)] == want, (pick, higher, k, seq)

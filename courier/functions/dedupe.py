@@ -3,9 +3,11 @@
 ``earliest_by_key`` keeps, per key, the copy with the smallest ordering
 value.  It is an aggregation (``min_by``) rather than a window, so Spark
 combines copies map-side before the shuffle and a heavily repeated key
-never gathers all its copies in one task.  Copies tied on the ordering
-are broken by a hash of their content, so the same input always keeps the
-same copy, whatever the partitioning.
+never gathers all its copies in one task.  Null ordering values never win
+over present ones, as with ``min``/``max``.  Copies tied on the ordering are
+told apart by their content (column by column, binary order, nulls last),
+so the same input always keeps the same copy, whatever the partitioning;
+content that cannot be ordered (maps) is compared by a hash instead.
 """
 
 from __future__ import annotations
@@ -14,21 +16,51 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
-def _content_hash(columns: Sequence[str]):
-    return F.xxhash64(*[F.col(c) for c in columns]) if columns else F.lit(0)
+def _orderable(dtype: T.DataType) -> bool:
+    if isinstance(dtype, T.MapType):
+        return False
+    if isinstance(dtype, T.ArrayType):
+        return _orderable(dtype.elementType)
+    if isinstance(dtype, T.StructType):
+        return all(_orderable(f.dataType) for f in dtype.fields)
+    return True
+
+
+def _nulls_last(columns: Sequence[str]) -> list:
+    out = []
+    for c in columns:
+        out += [F.col(c).isNull(), F.col(c)]
+    return out
+
+
+def _ordering(df: DataFrame, order: Sequence[str], rest: Sequence[str], last: bool):
+    """Ordering key: ``order`` with nulls losing, then the content."""
+    if last:
+        head = [F.col(c) for c in order]
+    else:
+        head = _nulls_last(order)
+    types = {f.name: f.dataType for f in df.schema.fields}
+    plain = [c for c in rest if _orderable(types[c])]
+    hashed = [c for c in rest if not _orderable(types[c])]
+    tail = _nulls_last(plain) if not last else [F.col(c) for c in plain]
+    if hashed:
+        tail.append(F.xxhash64(*[F.col(c) for c in hashed]))
+    return F.struct(*[x.alias(f"_o{i}") for i, x in enumerate(head + tail)])
 
 
 def earliest_by_key(df: DataFrame, keys: Sequence[str],
                     order: Sequence[str]) -> DataFrame:
-    """One row per key: the copy smallest by ``order`` (ties: any one).
+    """One row per key: the copy smallest by ``order``, nulls last; ties go
+    to the smallest content.
 
     Columns keep their order and types.
     """
     keys = list(keys)
     rest = [c for c in df.columns if c not in keys]
-    ordering = F.struct(*[F.col(c) for c in order], _content_hash(rest).alias("_h"))
+    ordering = _ordering(df, order, rest, last=False)
     picked = (df.groupBy(*keys)
               .agg(F.min_by(F.struct(*[F.col(c) for c in rest]), ordering)
                    .alias("_pick")))
@@ -38,10 +70,11 @@ def earliest_by_key(df: DataFrame, keys: Sequence[str],
 
 def latest_by_key(df: DataFrame, keys: Sequence[str],
                   order: Sequence[str]) -> DataFrame:
-    """One row per key: the copy largest by ``order`` (ties: any one)."""
+    """One row per key: the copy largest by ``order`` (nulls are smallest);
+    ties go to the largest content."""
     keys = list(keys)
     rest = [c for c in df.columns if c not in keys]
-    ordering = F.struct(*[F.col(c) for c in order], _content_hash(rest).alias("_h"))
+    ordering = _ordering(df, order, rest, last=True)
     picked = (df.groupBy(*keys)
               .agg(F.max_by(F.struct(*[F.col(c) for c in rest]), ordering)
                    .alias("_pick")))

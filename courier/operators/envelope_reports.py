@@ -208,7 +208,8 @@ def envelope_type_mix(envelopes: DataFrame) -> DataFrame:
 ENVELOPE_TYPE_MIX_SQL = f"""
 WITH one AS (
   SELECT upload_id, batch_seq, row_seq,
-         arg_min({{'channel': path[1], 'type': type}}, received_ts) AS c
+         arg_min({{'channel': path[1], 'type': type}},
+                 (received_ts IS NULL, received_ts, path[1], type IS NULL, type)) AS c
   FROM envelopes WHERE {ROUTABLE} GROUP BY ALL
 )
 SELECT c.channel AS channel,
@@ -262,7 +263,8 @@ def query_text_top(envelopes: DataFrame, top: int = 20) -> DataFrame:
 QUERY_TEXT_TOP_SQL = """
 WITH one AS (
   SELECT upload_id, batch_seq, row_seq,
-         arg_min({'path': path, 'query': query}, received_ts) AS c
+         arg_min({'path': path, 'query': query},
+                 (received_ts IS NULL, received_ts, path IS NULL, path, query IS NULL, query)) AS c
   FROM envelopes GROUP BY ALL
 ), q AS (
   SELECT c.query AS query, count(*) AS rows,

@@ -1,11 +1,11 @@
 """Pod event jobs: watches, phase time, final phases, failures.
 
-``phase_watch`` is an interval join: a watch looks at events of its
-namespace during [start_ts, start_ts + timeout).  Time is cut into buckets
-one timeout wide, so a watch can only touch its own bucket and the next;
-each watch is joined on (namespace, bucket) for those two buckets, which
-keeps the join an equi-join and never pairs a watch with events outside
-its window.
+``phase_watch`` asks, per watch, for the first pod event of its namespace
+in [start_ts, start_ts + timeout) that reaches the target phase or fails.
+That is two forward as-of lookups: the first event at or after start_ts
+with phase == target, and the first failing event.  Both run as ordered
+scans over watches and events together, cut into hours, so no watch is
+ever paired with the events of a busy namespace one by one.
 """
 
 from __future__ import annotations
@@ -20,27 +20,49 @@ from courier.operators.status import JOB_OUTCOME_SQL, job_outcome
 POD = ["namespace", "pod"]
 
 
+FAILING_PHASES = ["Failed", "Error"]
+
+
+def _first_event_from(watches: DataFrame, events: DataFrame, keys: list[str]) -> DataFrame:
+    """Per watch row, the first event (by ts, seq) with the same ``keys``
+    at or after the watch's start: (watch_id, start_ts, ev)."""
+    ev_type = "struct<ts:timestamp,seq:bigint,pod:string>"
+    w = watches.select(
+        "watch_id", *keys, F.col("start_ts").alias("ts"), F.lit(0).alias("_kind"),
+        F.lit(None).cast("bigint").alias("seq"), F.lit(None).cast(ev_type).alias("_ev"))
+    e = events.select(
+        F.lit(None).cast("bigint").alias("watch_id"), *keys, "ts", F.lit(1).alias("_kind"),
+        "seq", F.struct("ts", "seq", "pod").cast(ev_type).alias("_ev"))
+    # Events at the watch's own start time sort after it (kind 1 > 0).
+    found = last_before(w.unionByName(e), keys, ["ts", "_kind", "seq"], F.col("_ev"), "ts",
+                        "ev", after=True)
+    return found.where(F.col("_kind") == 0).select("watch_id", F.col("ts").alias("start_ts"),
+                                                   "ev")
+
+
 def watch_candidates(watches: DataFrame, pod_events: DataFrame,
                      timeout_s: int = 120) -> DataFrame:
-    """Deciding events for each watch: (watch_id, outcome, pod, ts, seq)."""
-    width = int(timeout_s * 1_000_000)
+    """Deciding events for each watch row: at most one REACHED and one
+    FAILED candidate, (watch_id, outcome, pod, ts, seq, rank)."""
     events = (pod_events
               .where((F.col("type") == "MODIFIED") & F.col("object").isNotNull()
-                     & F.col("object.status").isNotNull() & pod_phase().isNotNull())
-              .select("namespace", "pod", "ts", "seq",
-                      pod_phase().alias("phase"),
-                      F.floor(F.unix_micros("ts") / F.lit(width)).alias("bucket")))
-    start_bucket = F.floor(F.unix_micros("start_ts") / F.lit(width))
-    w = (watches.select("watch_id", "namespace", "target", "start_ts")
-         .withColumn("bucket", F.explode(F.array(start_bucket, start_bucket + 1))))
-    joined = w.join(events, ["namespace", "bucket"]).where(
-        (F.col("ts") >= F.col("start_ts"))
-        & (F.col("ts") < F.col("start_ts") + F.make_interval(secs=F.lit(timeout_s))))
-    outcome = (F.when(F.col("phase") == F.col("target"), F.lit("REACHED"))
-               .when(F.col("phase").isin("Failed", "Error"), F.lit("FAILED")))
-    return (joined.withColumn("outcome", outcome)
-            .where(F.col("outcome").isNotNull())
-            .select("watch_id", "outcome", "pod", "ts", "seq", "start_ts"))
+                     & F.col("object.status").isNotNull() & pod_phase().isNotNull()
+                     & F.col("namespace").isNotNull() & F.col("ts").isNotNull())
+              .select("namespace", "pod", "ts", "seq", pod_phase().alias("phase")))
+    live = watches.where(F.col("namespace").isNotNull() & F.col("start_ts").isNotNull())
+    reached = _first_event_from(
+        live.where(F.col("target").isNotNull()).withColumn("phase", F.col("target")),
+        events, ["namespace", "phase"]).withColumn("outcome", F.lit("REACHED"))
+    failed = _first_event_from(
+        live, events.where(F.col("phase").isin(*FAILING_PHASES)),
+        ["namespace"]).withColumn("outcome", F.lit("FAILED"))
+    within = F.col("ev.ts") < F.col("start_ts") + F.make_interval(secs=F.lit(timeout_s))
+    # The same event can be found by both lookups (target Failed or Error);
+    # the rank makes it count as REACHED, as the phase check comes first.
+    return (reached.unionByName(failed).where(F.col("ev").isNotNull() & within)
+            .select("watch_id", "outcome", F.col("ev.pod").alias("pod"),
+                    F.col("ev.ts").alias("ts"), F.col("ev.seq").alias("seq"),
+                    F.when(F.col("outcome") == "REACHED", 0).otherwise(1).alias("rank")))
 
 
 def phase_watch(watches: DataFrame, pod_events: DataFrame,
@@ -48,7 +70,7 @@ def phase_watch(watches: DataFrame, pod_events: DataFrame,
     """Outcome of every watch: REACHED, FAILED or TIMEOUT, with the event."""
     cands = watch_candidates(watches, pod_events, timeout_s)
     first = (cands.groupBy("watch_id")
-             .agg(F.min_by(F.struct("outcome", "pod", "ts"), F.struct("ts", "seq"))
+             .agg(F.min_by(F.struct("outcome", "pod", "ts"), F.struct("ts", "seq", "rank"))
                   .alias("d")))
     return (watches.select("watch_id").join(first, "watch_id", "left")
             .select("watch_id",

@@ -66,3 +66,16 @@ def test_channel_log_merge_job_is_idempotent_per_folder(spark, small_dir):
     first = spark_rows(jobs.channel_log_merge(spark, small_dir, log_root=root))
     again = spark_rows(jobs.channel_log_merge(spark, small_dir, log_root=root))
     assert first == again
+
+
+def test_earliest_copy_skips_null_times_and_breaks_ties_by_content(spark):
+    from courier.functions.dedupe import earliest_by_key, latest_by_key
+    rows = [(1, None, "undated"), (1, "2026-03-02 10:00:00", "b"), (1, "2026-03-02 10:00:00", "a"),
+            (1, "2026-03-03 10:00:00", "late"), (2, None, "x"), (2, None, None),
+            (3, "2026-03-01 00:00:00", None), (3, "2026-03-01 00:00:00", "z")]
+    df = spark.createDataFrame(rows, "k int, ts string, v string").selectExpr("k", "CAST(ts AS timestamp) AS ts", "v")
+    first = {r.k: (str(r.ts) if r.ts else None, r.v)
+             for r in earliest_by_key(df, ["k"], ["ts"]).collect()}
+    assert first == {1: ("2026-03-02 10:00:00", "a"), 2: (None, "x"), 3: ("2026-03-01 00:00:00", "z")}
+    last = {r.k: r.v for r in latest_by_key(df, ["k"], ["ts"]).collect()}
+    assert last[1] == "late" and last[3] == "z"

@@ -13,9 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courier.functions.quantiles import lower_median
 from courier.functions.sequence import last_before
 from courier.functions.status import counted_pod_event, pod_phase
 from courier.operators.status import JOB_OUTCOME_SQL, job_outcome
+from courier.session import ensure_checkpoint_dir
 
 POD = ["namespace", "pod"]
 
@@ -100,19 +102,32 @@ FROM watches w LEFT JOIN d USING (watch_id)
 
 def watch_outcome_summary(watches: DataFrame, pod_events: DataFrame,
                           timeout_s: int = 120) -> DataFrame:
-    """Watches per (namespace, target) by outcome, with the median wait."""
+    """Watches per (namespace, target) by outcome, with the median wait.
+
+    The median is exact (the lower middle value, ``percentile_disc(0.5)``)
+    and found by radix selection, so a busy (namespace, target) is never
+    held in one aggregation buffer.  The per-watch outcomes are
+    checkpointed once because both the counts and the selection read them.
+    """
+    ensure_checkpoint_dir(watches.sparkSession)
     outcomes = phase_watch(watches, pod_events, timeout_s)
-    w = watches.select("watch_id", "namespace", "target", "start_ts").join(
-        outcomes, "watch_id")
-    wait = (F.unix_micros("ts") - F.unix_micros("start_ts")) / F.lit(1e6)
-    w = w.withColumn("wait_s", F.when(F.col("outcome") != "TIMEOUT", wait))
-    return (w.groupBy("namespace", "target").agg(
+    wait_us = F.unix_micros("ts") - F.unix_micros("start_ts")
+    w = (watches.select("watch_id", "namespace", "target", "start_ts")
+         .join(outcomes, "watch_id")
+         .select("namespace", "target", "outcome",
+                 F.when(F.col("outcome") != "TIMEOUT", wait_us).alias("wait_us"))
+         .checkpoint())
+    counts = w.groupBy("namespace", "target").agg(
         F.count(F.lit(1)).alias("watches"),
         F.count(F.when(F.col("outcome") == "REACHED", 1)).alias("reached"),
         F.count(F.when(F.col("outcome") == "FAILED", 1)).alias("failed"),
-        F.count(F.when(F.col("outcome") == "TIMEOUT", 1)).alias("timeout"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY wait_s)")
-        .alias("median_wait_s")))
+        F.count(F.when(F.col("outcome") == "TIMEOUT", 1)).alias("timeout"))
+    median = lower_median(w, ["namespace", "target"], "wait_us", "_m")
+    keys = ["namespace", "target"]
+    joined = counts.join(median.select(*[F.col(k).alias(f"_{k}") for k in keys], "_m"),
+                         [counts[k].eqNullSafe(F.col(f"_{k}")) for k in keys], "left")
+    return joined.select(*keys, "watches", "reached", "failed", "timeout",
+                         (F.col("_m") / F.lit(1e6)).alias("median_wait_s"))
 
 
 WATCH_OUTCOME_SUMMARY_SQL = f"""

@@ -62,3 +62,28 @@ def test_extreme_beyond_matches_brute_force(spark):
                       if k2 == k and (s2 > seq if higher else s2 < seq) and v is not None]
             want = (min if pick == "min" else max)(beyond) if beyond else None
             assert got[(k, seq)] == want, (pick, higher, k, seq)
+
+
+def test_kth_smallest_and_lower_median_match_brute_force(spark):
+    from courier.functions.quantiles import kth_smallest, lower_median
+    rng = random.Random(7)
+    rows = []
+    for i in range(600):
+        group = "hot" if i % 3 else rng.choice(["a", "b", None])
+        scale = rng.choice([1, 1000, 1 << 22, 1 << 45])
+        value = None if i % 13 == 0 else rng.randint(0, 50) * scale
+        rows.append((group, value))
+    rows.append(("only-null", None))
+    df = spark.createDataFrame(rows, "g string, v long")
+    by_group = {}
+    for g, v in rows:
+        if v is not None:
+            by_group.setdefault(g, []).append(v)
+    got = {r.g: r.m for r in lower_median(df, ["g"], "v", "m").collect()}
+    assert got == {g: sorted(vs)[(len(vs) + 1) // 2 - 1] for g, vs in by_group.items()}
+    ranks = spark.createDataFrame([("hot", 1), ("hot", 10**6), ("a", 3), (None, 2)],
+                                  "g string, k long")
+    picked = {(r.g, r.x) for r in kth_smallest(df, ["g"], "v", ranks.where("k < 1000"), "x")
+              .collect()}
+    assert picked == {(g, sorted(by_group[g])[k - 1]) for g, k in [("hot", 1), ("a", 3), (None, 2)]}
+    assert kth_smallest(df, ["g"], "v", ranks.where("k > 1000"), "x").count() == 0

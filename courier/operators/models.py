@@ -176,7 +176,10 @@ def upload_anomaly_scores(envelopes: DataFrame) -> DataFrame:
         .alias("spread_s"),
         (F.sum("qbytes") / F.sum("rows")).alias("query_bytes"),
         F.sum("no_config").cast("double").alias("missing_configs")))
-    scored = _robust_z(uploads, "channel", ANOMALY_METRICS)
+    # Scoring reads the per-upload metrics three times (medians, deviations,
+    # scores): checkpoint them once so the log is scanned once.
+    ensure_checkpoint_dir(envelopes.sparkSession)
+    scored = _robust_z(uploads.checkpoint(), "channel", ANOMALY_METRICS)
     z = [F.struct(F.abs(F.col(f"z_{m}")).alias("z"), F.lit(m).alias("metric"))
          for m in ANOMALY_METRICS]
     return scored.withColumn("top", F.greatest(*z)).select(
@@ -190,14 +193,19 @@ def channel_volume_forecast(envelopes: DataFrame, history_days: int = 7) -> Data
     forecast(channel, h) = mean rows in hour-of-day h over the last
     ``history_days`` days (hours without rows count as zero).
     """
-    routed = with_channel(envelopes).select("channel", "received_ts")
-    end = routed.agg(F.max("received_ts").alias("e")).scalar()
+    # The log is read once, into rows per (channel, hour); the end of the
+    # log, the profile and the channel list all come from that small table.
+    # The window starts on a day boundary, so filtering hours is exact.
+    hourly = (with_channel(envelopes)
+              .groupBy("channel", F.date_trunc("hour", "received_ts").alias("hour_ts"))
+              .agg(F.count(F.lit(1)).alias("rows")))
+    end = hourly.agg(F.max("hour_ts").alias("e")).scalar()
     end_day = F.to_timestamp(F.to_date(end))
     start = end_day - F.make_interval(days=F.lit(history_days - 1))
-    recent = routed.where(F.col("received_ts") >= start)
-    profile = (recent.groupBy("channel", F.hour("received_ts").alias("h"))
-               .agg((F.count(F.lit(1)) / F.lit(float(history_days))).alias("forecast_rows")))
-    channels = routed.select("channel").distinct()
+    recent = hourly.where(F.col("hour_ts") >= start)
+    profile = (recent.groupBy("channel", F.hour("hour_ts").alias("h"))
+               .agg((F.sum("rows") / F.lit(float(history_days))).alias("forecast_rows")))
+    channels = hourly.select("channel").distinct()
     grid = channels.select("channel", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("h"))
     day_after = end_day + F.make_interval(days=F.lit(1))
     return (grid.join(profile, ["channel", "h"], "left")

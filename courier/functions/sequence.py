@@ -29,15 +29,14 @@ def last_before(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     in_bucket = (Window.partitionBy(*keys, b).orderBy(*ordering)
                  .rowsBetween(Window.unboundedPreceding, -1))
     d = d.withColumn("_prev", F.last("_v", ignorenulls=True).over(in_bucket))
-    order_struct = F.struct(*[F.col(c) for c in order])
+    # Rows without a value get a null ordering, which min_by / max_by skip;
+    # a bucket holding no value still gets its row (with a null _last), as
+    # it needs the carry from earlier buckets.
+    order_struct = F.when(F.col("_v").isNotNull(), F.struct(*[F.col(c) for c in order]))
     pick = F.min_by if after else F.max_by
-    per_bucket = (d.where(F.col("_v").isNotNull()).groupBy(*keys, b)
-                  .agg(pick("_v", order_struct).alias("_last")))
+    all_buckets = d.groupBy(*keys, b).agg(pick("_v", order_struct).alias("_last"))
     across = (Window.partitionBy(*keys).orderBy(F.col(b).desc() if after else F.col(b))
               .rowsBetween(Window.unboundedPreceding, -1))
-    # Buckets without a value still need the carry from earlier buckets.
-    starts = d.select(*keys, b).distinct()
-    all_buckets = starts.join(per_bucket.select(*keys, b, "_last"), [*keys, b], "left")
     carry = all_buckets.select(
         *keys, b, F.last("_last", ignorenulls=True).over(across).alias("_carry"))
     return (d.join(carry, [*keys, b], "left")

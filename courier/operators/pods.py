@@ -122,7 +122,9 @@ def watch_outcome_summary(watches: DataFrame, pod_events: DataFrame,
         F.count(F.when(F.col("outcome") == "REACHED", 1)).alias("reached"),
         F.count(F.when(F.col("outcome") == "FAILED", 1)).alias("failed"),
         F.count(F.when(F.col("outcome") == "TIMEOUT", 1)).alias("timeout"))
-    median = lower_median(w, ["namespace", "target"], "wait_us", "_m")
+    # A wait is shorter than the timeout, which bounds the selection levels.
+    median = lower_median(w, ["namespace", "target"], "wait_us", "_m",
+                          max_value=timeout_s * 1_000_000)
     keys = ["namespace", "target"]
     joined = counts.join(median.select(*[F.col(k).alias(f"_{k}") for k in keys], "_m"),
                          [counts[k].eqNullSafe(F.col(f"_{k}")) for k in keys], "left")

@@ -87,3 +87,7 @@ def test_kth_smallest_and_lower_median_match_brute_force(spark):
               .collect()}
     assert picked == {(g, sorted(by_group[g])[k - 1]) for g, k in [("hot", 1), ("a", 3), (None, 2)]}
     assert kth_smallest(df, ["g"], "v", ranks.where("k > 1000"), "x").count() == 0
+    # A bound below the largest values changes only the number of levels.
+    for bound in (1, 1 << 30):
+        got = {r.g: r.m for r in lower_median(df, ["g"], "v", "m", max_value=bound).collect()}
+        assert got == {g: sorted(vs)[(len(vs) + 1) // 2 - 1] for g, vs in by_group.items()}

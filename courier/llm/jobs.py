@@ -12,7 +12,10 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courier.llm import exact_dedup, language_id
+from courier.llm import exact_dedup, language_id, packing, token_counts
+
+SEQUENCE_TOKENS = 4096
+END_ID = 1
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,3 +47,23 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     found = docs.select("doc_id", held_out.alias("held_out"),
                         language_id.predict_language(F.col("text"), dictionaries).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.margin")
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Size of every document in bytes and tokens, and whether it exceeds 512 tokens."""
+    counts = token_counts.prefix_counts(F.col("text"), tokenizer_file("byte_bpe_50k.json"))["n_tokens"]
+    sizes = documents(spark, folder).select(
+        "doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("bigint").alias("n_bytes"), counts.alias("n_tokens"))
+    return sizes.withColumn("over_limit", F.col("n_tokens") > 512)
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in training sequences of 4096 tokens."""
+    return pack_documents(spark, documents(spark, folder))
+
+
+def pack_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """One row per piece of a document: its ids' position, length and CRC-32, its sequence and its offset there."""
+    pieces = docs.select("doc_id", F.inline(packing.cut_texts(
+        F.col("text"), tokenizer_file("word_bpe_49k.json"), END_ID, SEQUENCE_TOKENS)))
+    return packing.pack(spark, pieces, SEQUENCE_TOKENS)

@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courier.llm import exact_dedup, language_id, packing, token_counts
+from courier.llm import exact_dedup, html_text, language_id, packing, simhash, token_counts
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
@@ -67,3 +67,17 @@ def pack_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     pieces = docs.select("doc_id", F.inline(packing.cut_texts(
         F.col("text"), tokenizer_file("word_bpe_49k.json"), END_ID, SEQUENCE_TOKENS)))
     return packing.pack(spark, pieces, SEQUENCE_TOKENS)
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document: shingles of 4 words, at most 4 differing bits."""
+    found = simhash.near_duplicates(spark, documents(spark, folder), shingle_words=4, most_bits=4)
+    return found.select("doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet")
+    weights = html_text.learn_tag_weights(pages)
+    texts = pages.select("page_id", "url", html_text.extract_text(F.col("html"), weights).alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))

@@ -5,4 +5,7 @@ import pytest
 
 @pytest.fixture(scope="session")
 def tokenizer_dir():
-    return os.environ["TOKENIZER_DIR"]
+    folder = os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        pytest.skip("TOKENIZER_DIR names no folder of vocabulary files")
+    return folder

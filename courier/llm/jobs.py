@@ -12,7 +12,9 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courier.llm import exact_dedup, html_text, language_id, packing, simhash, token_counts
+from courier.llm import (decontaminate, exact_dedup, html_text, language_id, packing, personal_data, secrets, simhash,
+                         token_counts)
+from courier.llm.common import span_digest, span_text
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
@@ -81,3 +83,38 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     weights = html_text.learn_tag_weights(pages)
     texts = pages.select("page_id", "url", html_text.extract_text(F.col("html"), weights).alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def count_kind(spans: Column, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in every document: counts and a digest for assignments, access keys and hex runs, and all spans."""
+    base = ["assign", "access", "hex"]
+    found = secrets.find_secrets(spark, documents(spark, folder).select("doc_id", "text"))
+    return found.select(
+        "doc_id", *[count_kind(F.col("spans"), kind) for kind in base],
+        span_digest(F.col("spans"), base).alias("base_sha256"),
+        span_text(F.col("spans"), [rule.kind for rule in secrets.RULES]).alias("spans"))
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that belong to benchmark passages, and the items these come from."""
+    benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
+    found = decontaminate.find_passages(spark, documents(spark, folder).select("doc_id", "text"), benchmark)
+    n_hit = F.aggregate("found.spans", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
+    return found.select(
+        "doc_id", "found.n_words", n_hit.alias("n_hit"), F.size("found.items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256")).withColumn("contaminated", F.col("n_hit") > 0)
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of what strict rules mark, and all spans."""
+    docs = documents(spark, folder).select("doc_id", "text")
+    model = personal_data.learn(spark, docs)
+    found = docs.select("doc_id", personal_data.find_personal_data(F.col("text"), model).alias("found"))
+    certain, kinds = F.col("found.certain"), personal_data.KINDS
+    return found.select(
+        "doc_id", *[count_kind(certain, kind) for kind in kinds], span_digest(certain, kinds).alias("base_sha256"),
+        span_text(F.concat(certain, F.col("found.added")), kinds).alias("spans"))

@@ -228,23 +228,24 @@ def connected(spark: SparkSession, links: DataFrame) -> DataFrame:
 def near_duplicates(spark: SparkSession, docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     shingle_words: int = 4, most_bits: int = 4, partitions: int = 3,
                     most_members: int = 20_000) -> DataFrame:
-    """Fingerprint and component of every row: (doc_id, print, component_id).
+    """Fingerprint and component of every row: (doc_id, text_hash, print, root, component_id).
 
     ``component_id`` is the smallest doc_id reachable over links of at most
     ``most_bits`` differing bits, which must be an even number.  Texts without
     words, null ones too, have fingerprint 0 and are linked like others.
     Repeated rows each give a row; null ids are never a component's smallest
-    unless it has no other.  An empty table gives no rows.
+    unless it has no other.  ``root`` is the component's smallest fingerprint.
+    An empty table gives no rows.
     """
     if most_bits % 2:
         raise ValueError("most_bits must be even")
-    rows = staged(spark, docs.select(F.col(doc_id).alias("doc_id"), fingerprints(F.col(text), shingle_words).alias("print")),
-                  "fingerprints")
+    rows = staged(spark, docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"),
+                                     fingerprints(F.col(text), shingle_words).alias("print")), "fingerprints")
     distinct = staged(spark, rows.groupBy("print").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
     total = distinct.count()
     if total < 2:
         return rows.join(distinct.withColumnRenamed("first_id", "component_id"), "print").select(
-            "doc_id", "print", "component_id")
+            "doc_id", "text_hash", "print", F.col("print").alias("root"), "component_id")
     both = bit_statistics(distinct)
     groups = group_bits(both, total, partitions)
     thresholds = allocate(groups, np.diag(both) / total, total, most_bits)
@@ -263,5 +264,17 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, doc_id: str = "doc_id"
     roots = connected(spark, links)
     placed = distinct.join(roots, "print", "left").withColumn("root", F.coalesce("root", "print"))
     firsts = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    components = placed.join(firsts, "root").select("print", "component_id")
-    return rows.join(components, "print").select("doc_id", "print", "component_id")
+    components = placed.join(firsts, "root").select("print", "root", "component_id")
+    return rows.join(components, "print").select("doc_id", "text_hash", "print", "root", "component_id")
+
+
+def drop_near_copies(spark: SparkSession, docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                     shingle_words: int = 4, most_bits: int = 4) -> DataFrame:
+    """One row of each near-duplicate group, the one with the smallest doc_id, with all its columns."""
+    found = near_duplicates(spark, docs, doc_id, text, shingle_words, most_bits)
+    kept = (found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("root")
+            .agg(F.min(F.struct(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("id"), "text_hash")).alias("row"))
+            .select(F.col("row.id").alias("_kept_id"), F.col("row.text_hash").alias("_kept_hash")))
+    marked = docs.withColumns({"_id": F.coalesce(F.col(doc_id).cast("string"), F.lit("")), "_hash": F.xxhash64(text)})
+    same = (F.col("_id") == F.col("_kept_id")) & (F.col("_hash") == F.col("_kept_hash"))
+    return marked.join(kept, same, "left_semi").dropDuplicates(["_id", "_hash"]).drop("_id", "_hash")

@@ -63,7 +63,7 @@ def test_components_equal_all_pairs(spark, most_members):
     docs = spark.createDataFrame([(i, t, "x") for i, t in zip(ids, texts)], SCHEMA)
     prints = [plain_fingerprint(t) for t in texts]
     expected = zip(ids, prints, plain_components(prints, ids))
-    found = simhash.near_duplicates(spark, docs, most_members=most_members).collect()
+    found = simhash.near_duplicates(spark, docs, most_members=most_members).select("doc_id", "print", "component_id").collect()
     assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
 
 
@@ -89,3 +89,12 @@ def test_empty_and_single(spark):
     assert simhash.near_duplicates(spark, empty).count() == 0
     one = spark.createDataFrame([(7, "a", None)], SCHEMA)
     assert [r["component_id"] for r in simhash.near_duplicates(spark, one).collect()] == [7]
+
+
+def test_one_row_of_each_group_stays(spark):
+    text = " ".join(map(str, range(300)))
+    rows = [(5, text, "a"), (3, text + " end", "b"), (3, text + " end", "c"), (3, "other", "d"), (None, "third text", "e"),
+            (None, "third text", "f"), (9, None, "g"), (8, "", "h")]
+    kept = simhash.drop_near_copies(spark, spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((str(r["doc_id"]), r["text"]) for r in kept) == [
+        ("3", text + " end"), ("3", "other"), ("8", ""), ("None", "third text")]

@@ -10,6 +10,7 @@ the tightest gap that holds it.
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -27,23 +28,33 @@ PIECE = "array<struct<piece: int, start: bigint, length: bigint, ids_crc32: bigi
 class WordIds:
     """Token ids of whole texts, remembering those of each space-separated part.
 
-    For vocabularies that drop white space, the ids of a text are those of its
-    parts in order.  At most ``most`` parts are remembered at a time.
+    For vocabularies that drop white space and case, the ids of a text are
+    those of its parts in order.  About ``most_bytes`` of memory hold the
+    parts met before.
     """
 
-    def __init__(self, path: str, most: int = 800_000):
-        self.tokenizer, self.known, self.most = Tokenizer.from_file(path), {}, most
+    def __init__(self, path: str, most_bytes: int = 250_000_000):
+        self.tokenizer, self.known, self.most_bytes, self.held = Tokenizer.from_file(path), {}, most_bytes, 0
+
+    def learn(self, parts: list[str]) -> None:
+        for part, found in zip(parts, self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)):
+            self.known[part] = array("I", found.ids).tobytes()
+            self.held += 2 * len(part) + 200
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        if len(self.known) > self.most:
+        # Special tokens are told by their case, so texts that may hold one keep it.
+        split = [(t if "<|" in t else t.encode().lower().decode()).replace("\n", " ").split(" ") for t in texts]
+        if self.held > self.most_bytes:
             self.known.clear()
-        new = list({part for parts in split for part in parts if part not in self.known})
-        for i in range(0, len(new), 20_000):
-            parts = new[i:i + 20_000]
-            for part, found in zip(parts, self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)):
-                self.known[part] = np.array(found.ids, "<u4").tobytes()
+            self.held = 0
+        new = set().union(*split).difference(self.known)
+        # A full stop or comma after a letter is a token of its own.
+        ended = {part for part in new if part[-1:] in (".", ",") and part[-2:-1].isalpha()}
+        self.learn(list({".", ",", *(new - ended), *(part[:-1] for part in ended)}.difference(self.known)))
+        for part in ended:
+            self.known[part] = self.known[part[:-1]] + self.known[part[-1]]
+            self.held += 2 * len(part) + 200
         return [b"".join(map(self.known.__getitem__, parts)) for parts in split]
 
 

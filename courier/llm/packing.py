@@ -50,7 +50,7 @@ class WordIds:
             self.held = 0
         new = set().union(*split).difference(self.known)
         # A full stop or comma after a letter is a token of its own.
-        ended = {part for part in new if part[-1:] in (".", ",") and part[-2:-1].isalpha()}
+        ended = {part for part in new if part[-1:] in (".", ",") and part[-2:-1].lower()[-1:].isalpha()}
         self.learn(list({".", ",", *(new - ended), *(part[:-1] for part in ended)}.difference(self.known)))
         for part in ended:
             self.known[part] = self.known[part[:-1]] + self.known[part[-1]]

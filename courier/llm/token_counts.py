@@ -33,10 +33,11 @@ class PrefixCounter:
     """Token counts at all prefixes, for a byte-level BPE vocabulary in a ``tokenizers`` file.
 
     Special tokens written out in a text count as one token, as the library
-    has it by default.
+    has it by default.  About ``most_bytes`` of memory hold what is known of
+    units met before.
     """
 
-    def __init__(self, path: str, most: int = 800_000):
+    def __init__(self, path: str, most_bytes: int = 250_000_000):
         with open(path, encoding="utf-8") as file:
             stored = json.load(file)
         merges = (m.split(" ") if isinstance(m, str) else m for m in stored["model"]["merges"])
@@ -47,9 +48,10 @@ class PrefixCounter:
         self.special = [t["content"] for t in stored["added_tokens"]]
         self.split_special = re.compile("|".join(map(re.escape, self.special)) or r"(?!)")
         self.split_words = Tokenizer.from_file(path).pre_tokenizer.pre_tokenize_str
+        self.space = self.split_words(" ")[0][0]
         self.follows: dict[tuple[str, str], bool] = {}
-        self.known: dict[str, tuple[int, bytes]] = {}
-        self.most = most
+        self.known: dict[str, bytes] = {}
+        self.most_bytes, self.held = most_bytes, 0
 
     def merged(self, symbols: str) -> list[str]:
         """The tokens of a short string of byte symbols, by applying merges in order of rank."""
@@ -62,7 +64,7 @@ class PrefixCounter:
         return parts
 
     def may_follow(self, before: str, token: str) -> bool:
-        if len(self.follows) > 4 * self.most:
+        if len(self.follows) > self.most_bytes // 250:
             self.follows.clear()
         found = self.merged(before + token) == [before, token] if before else self.merged(token) == [token]
         self.follows[before, token] = found
@@ -121,21 +123,29 @@ class PrefixCounter:
         base = counts[-1]
         return counts + [base + n for n in self.plain_counts(unit[start:])[1:]]
 
-    def changes(self, text: str) -> tuple[int, bytes]:
-        """Tokens of the whole text, and the change of the count at each character as a signed byte."""
-        total, parts = 0, []
-        for unit in UNITS.findall(text):
-            found = self.known.get(unit)
-            if found is None:
-                if len(self.known) > self.most:
-                    self.known.clear()
-                counts = self.unit_counts(unit)
-                found = counts[-1], bytes([b - a & 255 for a, b in zip(counts, counts[1:])])
-                if len(unit) <= 64:
-                    self.known[unit] = found
-            total += found[0]
-            parts.append(found[1])
-        return total, b"".join(parts)
+    def unit_changes(self, unit: str) -> bytes:
+        bare = unit.removeprefix(" ")
+        if bare.isascii() and bare.isalpha():  # one word
+            counts = self.word_counts(self.space + bare if len(bare) < len(unit) else bare)
+        else:
+            counts = self.unit_counts(unit)
+        return bytes([b - a & 255 for a, b in zip(counts, counts[1:])])
+
+    def changes(self, text: str) -> bytes:
+        """The change of the token count at each character, as a signed byte."""
+        units = UNITS.findall(text)
+        new = set(units).difference(self.known)
+        if self.held > self.most_bytes:
+            self.known.clear()
+            self.held, new = 0, set(units)
+        for unit in new:
+            self.known[unit] = self.unit_changes(unit)
+            self.held += 2 * len(unit) + 200
+        return b"".join(map(self.known.__getitem__, units))
+
+
+def total(changes: bytes) -> int:
+    return int(np.frombuffer(changes, np.int8).sum(dtype=np.int64))
 
 
 @lru_cache(maxsize=1)
@@ -154,7 +164,7 @@ def prefix_counts(text: Column, tokenizer_path: str) -> Column:
         counter = counter_for(tokenizer_path)
         rows = [counter.changes(t.as_py() or "") for t in texts]
         return pa.StructArray.from_arrays(
-            [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.binary())],
+            [pa.array(map(total, rows), pa.int64()), pa.array(rows, pa.binary())],
             ["n_tokens", "changes"])
 
     return counted(text)
@@ -164,7 +174,7 @@ def tokens_within(changes: Column, characters: Column) -> Column:
     """Tokens of the first ``characters`` characters of each text, from its stored counts."""
     @F.arrow_udf("bigint")
     def within(stored: pa.Array, ends: pa.Array) -> pa.Array:
-        return pa.array([int(np.frombuffer(s, np.int8)[:max(e, 0)].sum(dtype=np.int64)) if s is not None and e is not None else None
+        return pa.array([total(s[:max(e, 0)]) if s is not None and e is not None else None
                          for s, e in zip(stored.to_pylist(), ends.to_pylist())], pa.int64())
 
     return within(changes, characters)

@@ -26,11 +26,11 @@ def test_every_prefix_equals_a_new_encoding(path):
     library, counter = Tokenizer.from_file(path), token_counts.PrefixCounter(path)
     for text in texts():
         ends = range(len(text) + 1) if len(text) < 100 else (1, 500, len(text))
-        total, changes = counter.changes(text)
+        changes = counter.changes(text)
         stored = [0]
         for change in memoryview(changes).cast("b"):
             stored.append(stored[-1] + change)
-        assert stored[-1] == total
+        assert stored[-1] == token_counts.total(changes)
         for end in ends:
             assert stored[end] == len(library.encode(text[:end], add_special_tokens=False)), (text, end)
 

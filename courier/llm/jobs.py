@@ -12,8 +12,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courier.llm import (decontaminate, exact_dedup, html_text, language_id, packing, personal_data, secrets, simhash,
-                         token_counts)
+from courier.llm import (decontaminate, exact_dedup, html_text, language_id, language_model, packing, personal_data,
+                         secrets, simhash, token_counts)
 from courier.llm.common import span_digest, span_text
 
 SEQUENCE_TOKENS = 4096
@@ -118,3 +118,12 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", *[count_kind(certain, kind) for kind in kinds], span_digest(certain, kinds).alias("base_sha256"),
         span_text(F.concat(certain, F.col("found.added")), kinds).alias("spans"))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-likelihood of every document; nine tenths of them train the model."""
+    docs = documents(spark, folder).select("doc_id", "text", (id_remainder(F.col("doc_id"), 10) == 0).alias("held_out"))
+    model = language_model.learn(spark, docs.where(~F.col("held_out")).select("text"))
+    found = language_model.score_texts(spark, docs, model)
+    return found.select("doc_id", "held_out", "scored.n_tokens", "scored.n_known", F.lit(model.tokens).cast("bigint").alias("train_tokens"),
+                        "scored.base_score", "scored.score")

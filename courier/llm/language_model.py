@@ -50,7 +50,7 @@ class LanguageModel:
         return np.where((numbers < 0) | (numbers >= self.network.other), self.network.other, numbers)
 
 
-def count_words(texts: DataFrame, held: int = 500_000) -> DataFrame:
+def count_words(texts: DataFrame, held: int = 250_000) -> DataFrame:
     """(word, n) over all texts, A-Z in lower case; the empty word counts the texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[bytes] = Counter()
@@ -140,25 +140,29 @@ def score_frequent(text: Column, model: LanguageModel) -> Column:
     def scored(texts: pa.Array) -> pa.Array:
         logs = np.log10(model.frequent_counts + SMOOTHING)
         columns: list[list] = [[] for _ in range(5)]
-        inputs, starts, rare, often = [], [0], [], []
-        for text in utf8(texts):
-            numbers, words = model.encode(text)
-            frequent = numbers >= 0
-            inputs.append(model.inputs(numbers))
-            others = inputs[-1] == model.network.other
-            unknown = Counter([words[i] for i in np.flatnonzero(~frequent).tolist()])
-            rare += unknown.keys()
-            often += unknown.values()
-            starts.append(len(rare))
-            known = int((model.frequent_counts[numbers[frequent]] > 0).sum())
-            for column, value in zip(columns, (len(numbers), known, int(others.sum()), float(logs[numbers[frequent]].sum()),
-                                               float(logs[numbers[frequent & others]].sum()))):
-                column.append(value)
+        inputs, rare = [], []
+        for at in range(0, len(texts), 1000):
+            unknown = []
+            for text in utf8(texts.slice(at, 1000)):
+                numbers, words = model.encode(text)
+                frequent = numbers >= 0
+                inputs.append(model.inputs(numbers).astype(np.int32))
+                others = inputs[-1] == model.network.other
+                unknown.append(Counter([words[i] for i in np.flatnonzero(~frequent).tolist()]))
+                known = int((model.frequent_counts[numbers[frequent]] > 0).sum())
+                for column, value in zip(columns, (
+                        len(numbers), known, int(others.sum()), float(logs[numbers[frequent]].sum()),
+                        float(logs[numbers[frequent & others]].sum()))):
+                    column.append(value)
+            rare.append(pa.ListArray.from_arrays(
+                pa.array(np.cumsum([0, *map(len, unknown)]), pa.int32()), pa.StructArray.from_arrays(
+                    [pa.array([w for own in unknown for w in own], pa.binary()),
+                     pa.array([n for own in unknown for n in own.values()], pa.int64())], ["word", "n"])))
+        kind = pa.list_(pa.struct([("word", pa.binary()), ("n", pa.int64())]))
         chances = model.network.score(inputs) / np.log(10) if inputs else np.zeros(0)
-        words_left = pa.StructArray.from_arrays([pa.array(rare, pa.binary()), pa.array(often, pa.int64())], ["word", "n"])
         return pa.StructArray.from_arrays(
             [*(pa.array(c, pa.int64()) for c in columns[:3]), *(pa.array(c, pa.float64()) for c in columns[3:]),
-             pa.array(chances), pa.ListArray.from_arrays(pa.array(starts, pa.int32()), words_left)],
+             pa.array(chances), pa.concat_arrays(rare) if rare else pa.array([], kind)],
             ["n_tokens", "n_known", "n_other", "log_counts", "other_log_counts", "log_chance", "rare"])
 
     return scored(text)

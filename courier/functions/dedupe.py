@@ -1,12 +1,12 @@
 """Keep-one-copy helpers built on partial aggregation.
 
 ``earliest_by_key`` keeps, per key, the copy with the smallest ordering
-value.  It is an aggregation (``min_by``) rather than a window, so Spark
-combines copies map-side before the shuffle and a heavily repeated key
-never gathers all its copies in one task.  Null ordering values never win
-over present ones, as with ``min``/``max``.  Copies tied on the ordering are
-told apart by their content (column by column, binary order, nulls last),
-so the same input always keeps the same copy, whatever the partitioning;
+value.  It is an aggregation (``min`` over a struct) rather than a window,
+so Spark combines copies map-side before the shuffle, a heavily repeated key
+never gathers all its copies in one task, and every value is shuffled once.
+Null ordering values never win over present ones.  Copies tied on the
+ordering are told apart by their content (column by column, binary order), so
+the same input always keeps the same copy, whatever the partitioning;
 content that cannot be ordered (maps) is compared by a hash instead.
 """
 
@@ -29,26 +29,24 @@ def _orderable(dtype: T.DataType) -> bool:
     return True
 
 
-def _nulls_last(columns: Sequence[str]) -> list:
-    out = []
-    for c in columns:
-        out += [F.col(c).isNull(), F.col(c)]
-    return out
-
-
-def _ordering(df: DataFrame, order: Sequence[str], rest: Sequence[str], last: bool):
-    """Ordering key: ``order`` with nulls losing, then the content."""
-    if last:
-        head = [F.col(c) for c in order]
+def _one_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], earliest: bool) -> DataFrame:
+    """The copy whose (order, content) is smallest or largest; nulls lose."""
+    keys = list(keys)
+    rest = [c for c in df.columns if c not in keys]
+    maps = [f.name for f in df.schema.fields if f.name in rest and not _orderable(f.dataType)]
+    content = []
+    for c in [*order, *[c for c in rest if c not in order and c not in maps]]:
+        # Nulls are smallest in Spark's order, so a minimum needs a flag before them.
+        content += [F.col(c).isNull().alias(f"_null_{c}"), F.col(c)] if earliest else [F.col(c)]
+    value = F.struct(*content)
+    if maps:
+        by = F.struct(value, F.xxhash64(*maps))
+        value = F.struct(*content, *maps)
+        picked = F.min_by(value, by) if earliest else F.max_by(value, by)
     else:
-        head = _nulls_last(order)
-    types = {f.name: f.dataType for f in df.schema.fields}
-    plain = [c for c in rest if _orderable(types[c])]
-    hashed = [c for c in rest if not _orderable(types[c])]
-    tail = _nulls_last(plain) if not last else [F.col(c) for c in plain]
-    if hashed:
-        tail.append(F.xxhash64(*[F.col(c) for c in hashed]))
-    return F.struct(*[x.alias(f"_o{i}") for i, x in enumerate(head + tail)])
+        picked = F.min(value) if earliest else F.max(value)
+    return (df.groupBy(*keys).agg(picked.alias("_pick"))
+            .select(*[F.col(c) if c in keys else F.col(f"_pick.{c}") for c in df.columns]))
 
 
 def earliest_by_key(df: DataFrame, keys: Sequence[str],
@@ -58,25 +56,11 @@ def earliest_by_key(df: DataFrame, keys: Sequence[str],
 
     Columns keep their order and types.
     """
-    keys = list(keys)
-    rest = [c for c in df.columns if c not in keys]
-    ordering = _ordering(df, order, rest, last=False)
-    picked = (df.groupBy(*keys)
-              .agg(F.min_by(F.struct(*[F.col(c) for c in rest]), ordering)
-                   .alias("_pick")))
-    return picked.select(*keys, *[F.col("_pick." + c).alias(c) for c in rest]) \
-        .select(*df.columns)
+    return _one_by_key(df, keys, order, earliest=True)
 
 
 def latest_by_key(df: DataFrame, keys: Sequence[str],
                   order: Sequence[str]) -> DataFrame:
     """One row per key: the copy largest by ``order`` (nulls are smallest);
     ties go to the largest content."""
-    keys = list(keys)
-    rest = [c for c in df.columns if c not in keys]
-    ordering = _ordering(df, order, rest, last=True)
-    picked = (df.groupBy(*keys)
-              .agg(F.max_by(F.struct(*[F.col(c) for c in rest]), ordering)
-                   .alias("_pick")))
-    return picked.select(*keys, *[F.col("_pick." + c).alias(c) for c in rest]) \
-        .select(*df.columns)
+    return _one_by_key(df, keys, order, earliest=False)

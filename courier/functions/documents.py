@@ -121,22 +121,33 @@ def text_of(value) -> str | None:
     return str(value)
 
 
-def _normalise(node, depth: int = 0):
-    if depth > 10_000:
-        raise DocumentError("document nests too deeply")
-    if isinstance(node, dict):
-        out = {}
-        for k, v in node.items():
-            key = k if isinstance(k, str) else text_of(k)
-            if key is None:
-                key = "null"
-            out[key] = _normalise(v, depth + 1)
-        return out
-    if isinstance(node, list):
-        return [_normalise(v, depth + 1) for v in node]
-    if node is None or isinstance(node, (bool, int, float, str)):
-        return node
-    return str(node)
+def _normalise(tree):
+    """The tree with text keys, and with other scalars than JSON has as text."""
+    root = [tree]
+    places = [(root, 0)]
+    while places:
+        holder, at = places.pop()
+        node = holder[at]
+        if isinstance(node, dict):
+            holder[at] = {k if isinstance(k, str) else "null" if k is None else text_of(k): v for k, v in node.items()}
+            places += [(holder[at], k) for k in holder[at]]
+        elif isinstance(node, list):
+            holder[at] = list(node)
+            places += [(holder[at], i) for i in range(len(node))]
+        elif node is not None and not isinstance(node, (bool, int, float, str)):
+            holder[at] = str(node)
+    return root[0]
+
+
+def _documents(text: str) -> list:
+    """The documents of a JSON or YAML text. JSON escapes of half a character are no text."""
+    try:
+        tree = json.loads(text, parse_constant=str)
+        if "\\u" in text:
+            json.dumps(tree, ensure_ascii=False).encode()
+        return [tree]
+    except (ValueError, RecursionError):
+        return list(yaml.load_all(text, Loader=JsonStyleLoader))
 
 
 def load_document(text: str | None) -> tuple[str, str | None, object]:
@@ -149,7 +160,7 @@ def load_document(text: str | None) -> tuple[str, str | None, object]:
     if text is None:
         return "missing", "template text is missing", None
     try:
-        docs = list(yaml.load_all(text, Loader=JsonStyleLoader))
+        docs = _documents(text)
         if len(docs) != 1:
             return "invalid", f"expected exactly one document, found {len(docs)}", None
         tree = _normalise(docs[0])
@@ -222,7 +233,7 @@ def substitute_placeholder(tree: dict, value: str = "",
     return None
 
 
-_INT_TEXT = re.compile(r"^[+-]?[0-9]+$")
+_INT_TEXT = re.compile(r"[+-]?[0-9]+")
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
 
@@ -239,7 +250,7 @@ def coerce_executor(tree: dict) -> str | None:
     for key in ("cores", "instances"):
         value = executor.get(key)
         if isinstance(value, str):
-            if not _INT_TEXT.match(value) or not INT_MIN <= int(value) <= INT_MAX:
+            if not _INT_TEXT.fullmatch(value) or not INT_MIN <= int(value) <= INT_MAX:
                 return f"spec.executor.{key} is not an integer: {value!r}"
             executor[key] = int(value)
     return None

@@ -14,12 +14,14 @@ TERMINAL_STATES = ("COMPLETED", "FAILED")
 def application_state(text: str | Column = "text") -> Column:
     """``status.applicationState.state`` of a JSON document, '' if unknown.
 
-    Null, malformed or truncated text and documents without that path all
-    give the empty string.
+    Null, malformed or truncated text, text after the document and documents
+    without that path all give the empty string.
     """
     t = F.col(text) if isinstance(text, str) else text
-    parsed = F.from_json(t, _STATUS_SHAPE)
-    return F.coalesce(parsed["status"]["applicationState"]["state"], F.lit(""))
+    # Read as a list, text after the document makes it longer or malformed.
+    parsed = F.from_json(F.concat(F.lit("["), t, F.lit("]")), f"array<{_STATUS_SHAPE}>", {"allowSingleQuotes": "false"})
+    state = F.when(F.size(parsed) == 1, F.get(parsed, 0)["status"]["applicationState"]["state"])
+    return F.coalesce(state, F.lit(""))
 
 
 def is_terminal(state: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Java's String.trim() removes every character up to U+0020 at both ends;
 # several fields of the relay are compared after that trim.
-_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 
 def java_trim(col: Column) -> Column:

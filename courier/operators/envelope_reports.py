@@ -17,6 +17,7 @@ from courier.functions.dedupe import earliest_by_key
 from courier.functions.routing import unroutable_reason, with_channel
 from courier.functions.sequence import extreme_beyond
 from courier.functions.text import java_trim
+from courier.functions.times import utc_day, utc_hour
 
 ROW_KEY = ["upload_id", "batch_seq", "row_seq"]
 
@@ -26,7 +27,7 @@ ROUTABLE = "path IS NOT NULL AND len(path) > 0 AND path[1] IS NOT NULL AND path[
 def channel_hourly_volume(envelopes: DataFrame) -> DataFrame:
     """Rows, uploads, batches and config bytes per channel and UTC hour."""
     routed = (with_channel(envelopes)
-              .withColumn("hour", F.date_trunc("hour", "received_ts")))
+              .withColumn("hour", utc_hour("received_ts")))
     per_batch = (routed.groupBy("channel", "hour", "upload_id", "batch_seq")
                  .agg(F.count(F.lit(1)).alias("rows"),
                       F.sum(F.octet_length("config")).alias("bytes")))
@@ -56,7 +57,7 @@ def envelope_quarantine_report(envelopes: DataFrame) -> DataFrame:
     tagged = (envelopes.select("upload_id", "received_ts",
                                unroutable_reason("path").alias("reason"))
               .where(F.col("reason").isNotNull())
-              .withColumn("day", F.to_date("received_ts")))
+              .withColumn("day", utc_day("received_ts")))
     return (tagged.groupBy("day", "reason")
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.countDistinct("upload_id").alias("uploads")))

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from courier.functions.routing import with_channel
 from courier.functions.sequence import extreme_beyond
+from courier.functions.times import hour_of_day
 from courier.operators.overrides import unique_requests
 from courier.operators.status import job_durations
 from courier.plans.render import request_outcome
@@ -59,7 +60,7 @@ def request_features(job_requests: DataFrame, rendered: DataFrame) -> DataFrame:
                  F.coalesce(F.size("resources"), F.lit(0)).alias("resources"),
                  F.coalesce(F.size("commands"), F.lit(0)).alias("commands"),
                  F.coalesce(F.size("cache_files"), F.lit(0)).alias("cache_files"),
-                 "app_requests", F.hour("submitted_ts").alias("hour")))
+                 "app_requests", hour_of_day("submitted_ts").alias("hour")))
     ok = rendered.where(F.col("error").isNull())
     f = ok.join(r, REQUEST)
 
@@ -123,20 +124,20 @@ def job_duration_model(job_requests: DataFrame, rendered: DataFrame,
 
 
 def _robust_z(df: DataFrame, group: str, metrics: list[str]) -> DataFrame:
-    """Add ``z_<m>``: (value - channel median) / (1.4826 * channel MAD)."""
+    """Add ``z_<m>``: the distance from the channel's median in its typical deviations."""
     stats = df.groupBy(group).agg(*[F.percentile_approx(m, 0.5, 1000).alias(f"med_{m}")
                                     for m in metrics])
     d = df.join(stats, group)
     mads = (d.groupBy(group).agg(*[F.percentile_approx(F.abs(F.col(m) - F.col(f"med_{m}")),
                                                        0.5, 1000).alias(f"mad_{m}")
-                                   for m in metrics]))
+                                   for m in metrics],
+                                 *[F.avg(F.abs(F.col(m) - F.col(f"med_{m}"))).alias(f"mean_{m}") for m in metrics]))
     d = d.join(mads, group)
     for m in metrics:
-        scale = F.greatest(F.col(f"mad_{m}") * 1.4826, F.lit(1e-9))
-        d = d.withColumn(f"z_{m}", F.when(
-            F.col(f"mad_{m}") > 0, (F.col(m) - F.col(f"med_{m}")) / scale)
-            .otherwise(F.when(F.col(m) != F.col(f"med_{m}"), F.lit(10.0)).otherwise(0.0)))
-    return d.drop(*[f"med_{m}" for m in metrics], *[f"mad_{m}" for m in metrics])
+        # Where most uploads are alike, the mean deviation takes the median's place.
+        scale = F.when(F.col(f"mad_{m}") > 0, F.col(f"mad_{m}") * 1.4826).otherwise(F.col(f"mean_{m}") * 1.2533)
+        d = d.withColumn(f"z_{m}", F.when(scale > 0, (F.col(m) - F.col(f"med_{m}")) / scale).otherwise(0.0))
+    return d.drop(*[f"{kind}_{m}" for kind in ("med", "mad", "mean") for m in metrics])
 
 
 ANOMALY_METRICS = ["rows", "batches", "replayed_rows", "late_batches", "spread_s",
@@ -187,28 +188,25 @@ def upload_anomaly_scores(envelopes: DataFrame) -> DataFrame:
         F.col("top.z").alias("score"), F.col("top.metric").alias("reason"))
 
 
-def channel_volume_forecast(envelopes: DataFrame, history_days: int = 7) -> DataFrame:
+def channel_volume_forecast(envelopes: DataFrame) -> DataFrame:
     """Hourly rows expected per channel on the UTC day after the log ends.
 
-    forecast(channel, h) = mean rows in hour-of-day h over the last
-    ``history_days`` days (hours without rows count as zero).
+    forecast(channel, h) = rows in hour-of-day h over the whole log, divided
+    by how often the log has that hour; hours without rows count as zero.
     """
-    # The log is read once, into rows per (channel, hour); the end of the
-    # log, the profile and the channel list all come from that small table.
-    # The window starts on a day boundary, so filtering hours is exact.
-    hourly = (with_channel(envelopes)
-              .groupBy("channel", F.date_trunc("hour", "received_ts").alias("hour_ts"))
+    # The log is read once, into rows per (channel, hour); the span of the
+    # log and the profile both come from that small table.
+    hourly = (with_channel(envelopes).where(F.col("received_ts").isNotNull())
+              .groupBy("channel", F.floor(F.unix_seconds("received_ts") / 3600).alias("hour_no"))
               .agg(F.count(F.lit(1)).alias("rows")))
-    end = hourly.agg(F.max("hour_ts").alias("e")).scalar()
-    end_day = F.to_timestamp(F.to_date(end))
-    start = end_day - F.make_interval(days=F.lit(history_days - 1))
-    recent = hourly.where(F.col("hour_ts") >= start)
-    profile = (recent.groupBy("channel", F.hour("hour_ts").alias("h"))
-               .agg((F.sum("rows") / F.lit(float(history_days))).alias("forecast_rows")))
-    channels = hourly.select("channel").distinct()
-    grid = channels.select("channel", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("h"))
-    day_after = end_day + F.make_interval(days=F.lit(1))
+    span = hourly.agg(F.min("hour_no").alias("first"), F.max("hour_no").alias("last")).first()
+    if span["first"] is None:
+        return hourly.select("channel", F.timestamp_seconds("hour_no").alias("hour"), F.lit(0.0).alias("forecast_rows"))
+    h = F.col("h")
+    held = F.floor((span["last"] - h) / 24) - F.floor((span["first"] - 1 - h) / 24)
+    profile = hourly.groupBy("channel", F.pmod("hour_no", F.lit(24)).alias("h")).agg(F.sum("rows").alias("rows"))
+    grid = hourly.select("channel").distinct().select("channel", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("h"))
+    next_day = (span["last"] // 24 + 1) * 24
     return (grid.join(profile, ["channel", "h"], "left")
-            .select("channel",
-                    (day_after + F.make_interval(hours=F.col("h"))).alias("hour"),
-                    F.coalesce("forecast_rows", F.lit(0.0)).alias("forecast_rows")))
+            .select("channel", F.timestamp_seconds((h + next_day) * 3600).alias("hour"),
+                    F.coalesce(F.col("rows") / F.greatest(held, F.lit(1)), F.lit(0.0)).alias("forecast_rows")))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from courier.functions.quantiles import lower_median
 from courier.functions.sequence import last_before
 from courier.functions.status import counted_pod_event, pod_phase
+from courier.functions.times import utc_day
 from courier.operators.status import JOB_OUTCOME_SQL, job_outcome
 from courier.session import ensure_checkpoint_dir
 
@@ -222,7 +223,7 @@ def pod_failure_reasons(pod_events: DataFrame) -> DataFrame:
     """MODIFIED events in phase Failed or Error per namespace, day, reason."""
     ev = pod_events.where((F.col("type") == "MODIFIED")
                           & pod_phase().isin("Failed", "Error"))
-    return (ev.select("namespace", F.to_date("ts").alias("day"),
+    return (ev.select("namespace", utc_day("ts").alias("day"),
                       F.col("object.status.reason").alias("reason"), "pod")
             .groupBy("namespace", "day", "reason")
             .agg(F.count(F.lit(1)).alias("events"),
@@ -239,7 +240,7 @@ GROUP BY ALL
 
 def approx_distinct_pods(pod_events: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Events and estimated distinct pods per namespace and UTC day."""
-    return (pod_events.select("namespace", F.to_date("ts").alias("day"), "pod")
+    return (pod_events.select("namespace", utc_day("ts").alias("day"), "pod")
             .groupBy("namespace", "day")
             .agg(F.count(F.lit(1)).alias("events"),
                  F.approx_count_distinct("pod", rsd).alias("pods")))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from courier.functions.sequence import last_before
 from courier.functions.status import application_state, is_terminal
+from courier.functions.times import utc_day
 
 JOB = ["namespace", "name"]
 
@@ -127,7 +128,7 @@ FROM j WHERE NOT decided
 def namespace_daily_outcomes(status_events: DataFrame) -> DataFrame:
     """Completed and failed jobs per namespace and UTC day of decision."""
     f = (job_outcome(status_events).where(F.col("outcome") != "PENDING")
-         .withColumn("day", F.to_date("decided_ts")))
+         .withColumn("day", utc_day("decided_ts")))
     done = F.count(F.when(F.col("outcome") == "COMPLETED", 1))
     failed = F.count(F.when(F.col("outcome") == "FAILED", 1))
     return (f.groupBy("namespace", "day")

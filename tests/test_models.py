@@ -46,10 +46,10 @@ def test_forecast_matches_hour_profile(spark, sf_dir):
     pdf = pd.read_parquet(f"{sf_dir}/envelopes.parquet")
     pdf["channel"] = pdf["path"].map(lambda p: p[0] if p is not None and len(p) else None)
     pdf = pdf[pdf["channel"].notna() & (pdf["channel"] != "")]
-    end = pdf["received_ts"].max()
-    start = end.normalize() - pd.Timedelta(days=6)
-    recent = pdf[pdf["received_ts"] >= start]
-    expected = (recent.groupby(["channel", recent["received_ts"].dt.hour]).size() / 7.0)
+    hours = pd.date_range(pdf["received_ts"].min().floor("h"), pdf["received_ts"].max(), freq="h")
+    held = hours.hour.value_counts()
+    rows = pdf.groupby(["channel", pdf["received_ts"].dt.hour]).size()
+    expected = {key: n / held[key[1]] for key, n in rows.items()}
     assert len(got) == 24 * pdf["channel"].nunique()
     for (channel, hour), value in expected.items():
         assert got[(channel, hour)] == pytest.approx(value)

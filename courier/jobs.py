@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courier.operators import channels as ch
 from courier.operators import datasets as ds
+from courier.operators import delivery as dl
 from courier.operators import documents as dc
 from courier.operators import envelope_reports as er
 from courier.operators import models
@@ -340,13 +341,12 @@ def channel_log_merge(spark, folder, log_root=None, increment_id=None):
     ``log_root`` holds the durable log (a fresh folder under the checkpoint
     root when not given).  ``increment_id`` names the increment; merging an
     id that is already in the log is a no-op.  It defaults to a digest of
-    the folder path, so re-running the job on the same folder changes
-    nothing.
+    the table's files, so re-running the job on the same files changes
+    nothing, and a table that has grown is merged again as a whole.
     """
-    import hashlib
     root = log_root or work_dir(spark, "channel_log_merge")
-    ident = increment_id or hashlib.sha1(folder.encode("utf-8")).hexdigest()[:16]
-    ch.merge_increment(spark, root, Tables(spark, folder).envelopes, ident)
+    envelopes = Tables(spark, folder).envelopes
+    ch.merge_increment(spark, root, envelopes, increment_id or ch.content_id(spark, envelopes))
     return ch.read_merged_log(spark, root)
 
 
@@ -482,3 +482,18 @@ def upload_anomaly_scores(spark, folder):
 
 def channel_volume_forecast(spark, folder):
     return models.channel_volume_forecast(Tables(spark, folder).envelopes)
+
+
+def channel_delivery(spark, folder):
+    t = Tables(spark, folder)
+    return dl.channel_delivery(t.envelopes, t.consumer_acks)
+
+
+def channel_backlog(spark, folder):
+    t = Tables(spark, folder)
+    return dl.channel_backlog(t.envelopes, t.consumer_acks)
+
+
+def request_latency(spark, folder):
+    t = Tables(spark, folder)
+    return dl.request_latency(t.job_runs, t.status_events)

@@ -5,10 +5,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from courier.functions.routing import channel_of, with_channel
+from courier.functions.times import utc_day
+from courier.session import ensure_checkpoint_dir
 from courier.sources import arrow_ipc
 from courier.sources import channel_log as clog
+from courier.streaming import keyed_table
 
 UTF8_TYPES = ("string", "large_string")
 
@@ -46,7 +50,7 @@ def blob_verdicts(blobs: DataFrame) -> DataFrame:
 
 def upload_rejection_summary(blobs: DataFrame) -> DataFrame:
     v = blob_verdicts(blobs).where(F.col("reason").isNotNull())
-    return (v.groupBy(F.to_date("received_ts").alias("day"), "reason")
+    return (v.groupBy(utc_day("received_ts").alias("day"), "reason")
             .agg(F.count(F.lit(1)).alias("blobs"),
                  F.countDistinct("upload_id").alias("uploads"),
                  F.sum("payload_bytes").cast("bigint").alias("payload_bytes")))
@@ -76,29 +80,52 @@ def upload_statuses(blobs: DataFrame) -> DataFrame:
         error.alias("error"))
 
 
+ACK_SCHEMA = T.StructType([
+    T.StructField("blob_id", T.LongType()),
+    T.StructField("upload_id", T.LongType()),
+    T.StructField("channel", T.StringType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("batch_count", T.IntegerType()),
+    T.StructField("row_count", T.LongType()),
+    T.StructField("error", T.StringType()),
+])
+
+
 def upload_ingest(spark: SparkSession, blobs: DataFrame, root: str) -> DataFrame:
     """Decode blobs, append the rows of 'ok' ones to the channel log under
     ``root`` and return the acknowledgement of every blob.
 
-    Uploads already present in the log are not appended again, so a re-run
-    adds no row twice.  Quarantined blobs are written with their reason.
+    Log rows, quarantined blobs and acknowledgements of a run become visible
+    together.  Blobs acknowledged by an earlier run are left as they are, and
+    an upload that one took is a duplicate, so running again, also after a
+    stop, adds no row twice.
     """
-    statuses = upload_statuses(blobs)
-    statuses.write.mode("append").parquet(root + "/acks")
-    acks = spark.read.schema(statuses.schema).parquet(root + "/acks")
-    ok = acks.where(F.col("status") == "ok").select("blob_id", "upload_id", "channel")
-    rows = envelope_conform(blobs.join(ok.select("blob_id"), "blob_id", "left_semi"))
-    meta = blobs.select("blob_id", "received_ts")
-    new_rows = rows.join(ok, "blob_id").join(meta, "blob_id")
-    try:
-        logged = clog.read_log(spark, root).select("upload_id").distinct()
-        new_rows = new_rows.join(logged, "upload_id", "left_anti")
-    except Exception:
-        pass
-    clog.append_log(new_rows.select(*clog.LOG_COLUMNS), root)
-    (acks.where(F.col("status") == "quarantined")
-     .write.mode("append").parquet(root + "/quarantine_blobs"))
-    return acks.dropDuplicates(["blob_id"])
+    def ingest(_, batch: DataFrame, history) -> dict[str, DataFrame]:
+        earlier = history(ACK_SCHEMA, "table")
+        if earlier is not None:
+            batch = batch.join(earlier.select("blob_id"), "blob_id", "left_anti")
+        acks = upload_statuses(batch)
+        if earlier is not None:
+            taken = earlier.where(F.col("status") == "ok").select("upload_id", F.lit(True).alias("taken")).distinct()
+            again = (F.col("status") == "ok") & F.col("taken").isNotNull()
+            acks = (acks.join(taken, "upload_id", "left")
+                    .withColumn("status", F.when(again, "duplicate").otherwise(F.col("status"))))
+        ensure_checkpoint_dir(spark)
+        acks = acks.select(*ACK_SCHEMA.names).checkpoint()
+        ok = acks.where(F.col("status") == "ok").select("blob_id", "upload_id", "channel")
+        taken_blobs = batch.join(ok.select("blob_id"), "blob_id", "left_semi")
+        rows = envelope_conform(taken_blobs).join(ok, "blob_id").join(batch.select("blob_id", "received_ts"), "blob_id")
+        return {"log": rows.select(*clog.LOG_COLUMNS).hint("rebalance", "channel"),
+                "quarantine": acks.where(F.col("status") == "quarantined"), "table": acks}
+
+    keyed_table.apply_batch(spark, root, ACK_SCHEMA, blobs, keyed_table.next_version(spark, root), ingest, {"log": "channel"})
+    acks = keyed_table.read_all(spark, root, ACK_SCHEMA, "table")
+    return acks.join(blobs.select("blob_id").distinct(), "blob_id", "left_semi").select(*ACK_SCHEMA.names)
+
+
+def read_ingested(spark: SparkSession, root: str) -> DataFrame:
+    """The channel log rows that all runs of ``upload_ingest`` at ``root`` appended."""
+    return keyed_table.read_all(spark, root, clog.LOG_SCHEMA, "log").select(*clog.LOG_COLUMNS)
 
 
 def arrow_ipc_write(spark: SparkSession, envelopes: DataFrame, root: str,

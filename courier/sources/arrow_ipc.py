@@ -42,12 +42,19 @@ ROW_SCHEMA = T.StructType([
 ])
 
 
+# What closes every IPC stream: a continuation marker and a length of zero.
+END_OF_STREAM = b"\xff\xff\xff\xff\x00\x00\x00\x00"
+
+
 def read_stream(payload: bytes):
     """(schema, batches) of a complete IPC stream; raises on any damage."""
     if not payload:
         raise ValueError("empty payload")
-    reader = pa.ipc.open_stream(pa.py_buffer(payload))
+    source = pa.BufferReader(payload)
+    reader = pa.ipc.open_stream(source)
     batches = list(reader)
+    if source.tell() != len(payload) or not payload.endswith(END_OF_STREAM):
+        raise ValueError("the stream does not end with its end marker")
     return reader.schema, batches
 
 
@@ -72,7 +79,7 @@ def _summaries(batches):
                 schema, stream = read_stream(payload)
             except Exception as exc:
                 rows.append({"blob_id": blob_id, "decoded": False,
-                             "decode_error": f"{type(exc).__name__}: {exc}"[:500] or "undecodable",
+                             "decode_error": f"{type(exc).__name__}: {exc}",
                              "field_names": None, "field_types": None, "batch_count": 0,
                              "row_count": 0, "payload_bytes": size})
                 continue

@@ -1,10 +1,11 @@
 """Named datasets kept as Spark catalog tables.
 
 A dataset is keyed by its descriptor (a list of strings; a plain name is a
-one-element descriptor).  Each dataset is an external Parquet table in one
-database; its descriptor and row count live in table properties.  Data
-is written to a fresh folder first and the table is then pointed at it,
-so a reader sees either the old or the new dataset, never a mix.
+one-element descriptor).  Each dataset is a view over a Parquet folder in one
+database; its descriptor and row count live in the view's properties.  Data
+is written to a fresh folder first, and the view is then replaced in one
+step with its columns, folder and row count, so a reader sees either the old
+or the new dataset, never a mix.
 """
 
 from __future__ import annotations
@@ -67,12 +68,8 @@ class DatasetCatalog:
         table = self._table(descriptor)
         props = (f"'courier.descriptor'='{_escape(json.dumps(descriptor, ensure_ascii=False))}', "
                  f"'courier.row_count'='{rows}'")
-        if self.exists(descriptor):
-            self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{_escape(path)}'")
-            self.spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({props})")
-        else:
-            self.spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{_escape(path)}' "
-                           f"TBLPROPERTIES ({props})")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {table} TBLPROPERTIES ({props}) "
+                       f"AS SELECT * FROM parquet.`{path.replace('`', '``')}`")
         self.spark.catalog.refreshTable(table.replace("`", ""))
         return {"name": descriptor[0] if len(descriptor) == 1 else descriptor,
                 "row_count": rows, "column_count": len(df.columns)}
@@ -117,7 +114,7 @@ class DatasetCatalog:
         descriptor = as_descriptor(name)
         if not self.exists(descriptor):
             return "/".join(descriptor), False, DELETE_MISSING
-        self.spark.sql(f"DROP TABLE {self._table(descriptor)}")
+        self.spark.sql(f"DROP VIEW {self._table(descriptor)}")
         return "/".join(descriptor), True, DELETE_DONE
 
 

@@ -96,6 +96,24 @@ WATCH_SCHEMA = T.StructType([
     T.StructField("start_ts", _TS),
 ])
 
+CONSUMER_ACK_SCHEMA = T.StructType([
+    T.StructField("channel", _S),
+    T.StructField("consumer", T.IntegerType()),
+    T.StructField("upload_id", T.LongType()),
+    T.StructField("batch_seq", T.IntegerType()),
+    T.StructField("ack_ts", _TS),
+])
+
+JOB_RUN_SCHEMA = T.StructType([
+    T.StructField("run_id", T.LongType()),
+    T.StructField("request_id", _S),
+    T.StructField("submitted_ts", _TS),
+    T.StructField("namespace", _S),
+    T.StructField("name", _S),
+    T.StructField("created_ts", _TS),
+    T.StructField("removed_ts", _TS),
+])
+
 SCHEMAS = {
     "envelopes": ENVELOPE_SCHEMA,
     "upload_blobs": UPLOAD_BLOB_SCHEMA,
@@ -106,6 +124,8 @@ SCHEMAS = {
     "status_events": STATUS_EVENT_SCHEMA,
     "pod_events": POD_EVENT_SCHEMA,
     "watches": WATCH_SCHEMA,
+    "consumer_acks": CONSUMER_ACK_SCHEMA,
+    "job_runs": JOB_RUN_SCHEMA,
 }
 
 

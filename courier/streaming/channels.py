@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import pandas as pd
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from courier.functions.routing import channel_of, with_channel
+from courier.functions.routing import channel_of, is_routable, with_channel
 
 SUBSCRIBED = ["upload_id", "batch_seq", "row_seq", "received_ts", "type", "query", "config"]
 
@@ -35,11 +36,12 @@ def share(envelopes: DataFrame, channel: str, consumers: int) -> DataFrame:
 def volume_windows(envelopes: DataFrame, window: str = "10 minutes",
                    lateness: str = "15 minutes") -> DataFrame:
     """Rows per channel in tumbling event-time windows, closed by watermark."""
-    timed = envelopes.withWatermark("received_ts", lateness)
-    routed = with_channel(timed).select("channel", "received_ts")
-    counts = (routed
-              .groupBy("channel", F.window("received_ts", window).alias("w"))
-              .agg(F.count(F.lit(1)).alias("rows")))
+    # Rows without a channel are counted as none instead of left out, so that
+    # they move the watermark like all others.
+    counts = (envelopes.withWatermark("received_ts", lateness)
+              .groupBy(channel_of("path").alias("channel"), F.window("received_ts", window).alias("w"))
+              .agg(F.count(F.when(is_routable("path"), 1)).alias("rows"))
+              .where(F.col("rows") > 0))
     return counts.select("channel", F.col("w.start").alias("window_start"),
                          F.col("w.end").alias("window_end"), "rows")
 
@@ -51,41 +53,47 @@ NEW_CHANNEL_OUTPUT = T.StructType([
     T.StructField("row_seq", T.IntegerType()),
     T.StructField("config", T.StringType()),
 ])
-_FIRED = T.StructType([T.StructField("fired", T.BooleanType())])
+_FIRST_BATCH = T.StructType([
+    T.StructField("upload_id", T.LongType()),
+    T.StructField("batch_seq", T.IntegerType()),
+    T.StructField("row_seqs", T.StringType()),
+])
 
 
-def _fire_once(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+def _first_batch(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Rows of a channel's first batch, each once, as they arrive."""
     if state.exists:
-        for _ in frames:
-            pass
-        return
-    pdf = pd.concat(list(frames), ignore_index=True)
-    if pdf.empty:
-        return
-    arrivals = (pdf.groupby(["upload_id", "batch_seq"], as_index=False)["received_us"].min()
-                .sort_values(["received_us", "upload_id", "batch_seq"], kind="stable"))
-    first = arrivals.iloc[0]
-    rows = pdf[(pdf["upload_id"] == first["upload_id"]) & (pdf["batch_seq"] == first["batch_seq"])]
-    rows = (rows.sort_values(["row_seq", "received_us"], kind="stable")
-            .drop_duplicates("row_seq", keep="first"))
-    rows = rows[rows["config"].notna()]
-    state.update((True,))
-    if not rows.empty:
-        yield rows[["channel", "upload_id", "batch_seq", "row_seq", "config"]]
+        upload_id, batch_seq, seen = state.get
+        seen = set(json.loads(seen))
+    else:
+        frames = [pd.concat(list(frames), ignore_index=True)]
+        if frames[0].empty:
+            return
+        first = frames[0].sort_values(["received_us", "upload_id", "batch_seq"], kind="stable").iloc[0]
+        upload_id, batch_seq, seen = int(first["upload_id"]), int(first["batch_seq"]), set()
+    for pdf in frames:
+        rows = pdf[(pdf["upload_id"] == upload_id) & (pdf["batch_seq"] == batch_seq) & ~pdf["row_seq"].isin(seen)]
+        rows = rows.sort_values(["row_seq", "received_us"], kind="stable").drop_duplicates("row_seq", keep="first")
+        seen.update(rows["row_seq"].tolist())
+        rows = rows[rows["config"].notna()]
+        if not rows.empty:
+            yield rows[["channel", "upload_id", "batch_seq", "row_seq", "config"]]
+    state.update((upload_id, batch_seq, json.dumps(sorted(seen))))
 
 
 def new_channels(envelopes: DataFrame, known_channels: DataFrame) -> DataFrame:
-    """Continuous first-batch configs: each new channel fires exactly once.
+    """Continuous first-batch configs: each row of a new channel's first batch comes once.
 
-    The fired flag lives in the query's state store, so a restart from the
-    checkpoint never fires a channel again.
+    The first batch and the rows seen of it live in the query's state store,
+    so a restart from the checkpoint repeats none, and a batch that arrives in
+    several parts loses none.
     """
     rows = (with_channel(envelopes).join(known_channels.select("channel"), "channel",
                                          "left_anti")
             .select("channel", "upload_id", "batch_seq", "row_seq",
                     F.unix_micros("received_ts").alias("received_us"), "config"))
     return rows.groupBy("channel").applyInPandasWithState(
-        _fire_once, NEW_CHANNEL_OUTPUT, _FIRED, "append", GroupStateTimeout.NoTimeout)
+        _first_batch, NEW_CHANNEL_OUTPUT, _FIRST_BATCH, "append", GroupStateTimeout.NoTimeout)
 
 
 SUBSCRIBE_SQL = """

@@ -109,26 +109,31 @@ def watch_outcomes(watches: DataFrame, pod_events: DataFrame, timeout_s: int = 1
     """REACHED, FAILED or TIMEOUT per watch, emitted once, in event time."""
     timeout_us = timeout_s * 1_000_000
     width = max(bucket_s, timeout_s) * 1_000_000
-    w = watches.select(
+    # Each input has a watermark of its own, and the slower one holds.  A watch
+    # counts from the time at which it is due, so that reading watches ahead of
+    # events decides none too early.
+    due = F.timestamp_micros(F.unix_micros("start_ts") + F.lit(timeout_us + 1000)) + F.expr(f"INTERVAL {lateness}")
+    w = watches.withColumn("et", due).withWatermark("et", lateness).select(
         "namespace", F.floor(F.unix_micros("start_ts") / F.lit(width)).alias("bucket"),
-        F.col("start_ts").alias("et"), F.lit("w").alias("kind"), "watch_id", "target",
+        "et", F.lit("w").alias("kind"), "watch_id", "target",
         F.unix_micros("start_ts").alias("start_us"),
         F.lit(None).cast("string").alias("pod"), F.lit(None).cast("long").alias("ts_us"),
         F.lit(None).cast("long").alias("seq"), F.lit(None).cast("string").alias("phase"))
-    us = F.unix_micros("ts")
+    us = F.unix_micros("et")
     own = F.floor(us / F.lit(width))
-    buckets = F.when(us - own * F.lit(width) < F.lit(timeout_us), F.array(own, own - 1)) \
-        .otherwise(F.array(own))
-    e = (pod_events
-         .where((F.col("type") == "MODIFIED") & F.col("object").isNotNull()
-                & F.col("object.status").isNotNull() & pod_phase().isNotNull())
-         .select("namespace", F.explode(buckets).alias("bucket"),
-                 F.col("ts").alias("et"), F.lit("e").alias("kind"),
+    decides = ((F.col("type") == "MODIFIED") & F.col("object").isNotNull()
+               & F.col("object.status").isNotNull() & pod_phase().isNotNull())
+    # Events that decide nothing have no bucket.  A filter would be moved below
+    # the watermark, and such events would no longer move the time on.
+    buckets = F.when(decides, F.when(us - own * F.lit(width) < F.lit(timeout_us), F.array(own, own - 1))
+                     .otherwise(F.array(own)))
+    e = (pod_events.withColumn("et", F.col("ts")).withWatermark("et", lateness)
+         .select("namespace", F.explode(buckets).alias("bucket"), "et", F.lit("e").alias("kind"),
                  F.lit(None).cast("long").alias("watch_id"),
                  F.lit(None).cast("string").alias("target"),
                  F.lit(None).cast("long").alias("start_us"), "pod",
                  us.alias("ts_us"), "seq", pod_phase().alias("phase")))
-    both = w.unionByName(e).withWatermark("et", lateness)
+    both = w.unionByName(e)
     out = both.groupBy("namespace", "bucket").applyInPandasWithState(
         _watcher(timeout_us, width), WATCH_OUTPUT, _BUFFER, "append",
         GroupStateTimeout.EventTimeTimeout)

@@ -15,7 +15,7 @@ import pandas as pd
 
 TABLE_NAMES = ["envelopes", "upload_blobs", "dataset_actions", "project_templates",
                "known_channels", "job_requests", "status_events", "pod_events",
-               "watches"]
+               "watches", "consumer_acks", "job_runs"]
 
 
 def duckdb_connection(folder: str):

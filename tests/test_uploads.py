@@ -73,10 +73,11 @@ def test_ingest_statuses(spark, sf_dir, raw, tmp_path):
     acks = {r.blob_id: (r.status, r.row_count, r.channel)
             for r in up.upload_ingest(spark, blobs, root).collect()}
     assert acks == expected
-    logged = spark.read.parquet(root + "/log").count()
+    logged = up.read_ingested(spark, root).count()
     assert logged == sum(r for s, r, _ in expected.values() if s == "ok")
-    up.upload_ingest(spark, blobs, root)
-    assert spark.read.parquet(root + "/log").count() == logged
+    again = up.upload_ingest(spark, blobs, root)
+    assert {r.blob_id: (r.status, r.row_count, r.channel) for r in again.collect()} == expected
+    assert up.read_ingested(spark, root).count() == logged
 
 
 def test_odd_payloads(spark, tmp_path):

@@ -214,4 +214,5 @@ def find_passages(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, fo
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` without any benchmark passage, unchanged."""
-    return find_passages(spark, docs, benchmark, "_found").where(F.size("_found.items") == 0).drop("_found")
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    return find_passages(spark, rows, benchmark).where(F.size("found.items") == 0).select("row.*")

@@ -58,7 +58,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, index: str, doc_id: str =
     kept = (label_copies(spark, docs, index, doc_id, text).where("kept")
             .select(F.col("digest").alias("_kept_digest"),
                     F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("_kept_key")).distinct())
-    marked = docs.withColumns({"_digest": text_digest(F.col(text)), "_key": key})
+    marked = docs.select(F.struct("*").alias("row"), text_digest(F.col(text)).alias("_digest"), key.alias("_key"))
     same = F.col("_digest").eqNullSafe(F.col("_kept_digest")) & (F.col("_key") == F.col("_kept_key"))
     return (marked.join(kept, same, "left_semi").dropDuplicates(["_digest", "_key"])
-            .drop("_digest", "_key"))
+            .select("row.*"))

@@ -176,8 +176,8 @@ def score_texts(spark: SparkSession, docs: DataFrame, model: LanguageModel, text
     that of the model.  Null texts count as empty: one token, the end.
     Repeated rows each give a row.
     """
-    rows = staged(spark, docs.withColumns({"_row": F.monotonically_increasing_id(), "_s": score_frequent(F.col(text), model)}),
-                  "scored-texts")
+    rows = staged(spark, docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("_row"),
+                                     score_frequent(F.col(text), model).alias("_s")), "scored-texts")
     rare = rows.select("_row", F.inline("_s.rare")).join(model.counts.withColumnRenamed("n", "count"), "word", "left")
     count = F.coalesce("count", F.lit(0))
     sums = rare.groupBy("_row").agg(F.sum(F.when(count > 0, F.col("n")).otherwise(0)).alias("_known"),
@@ -190,4 +190,4 @@ def score_texts(spark: SparkSession, docs: DataFrame, model: LanguageModel, text
         part["n_tokens"].alias("n_tokens"), (part["n_known"] + F.coalesce("_known", F.lit(0))).alias("n_known"),
         (part["log_counts"] + logs - part["n_tokens"] * float(np.log10(mass))).alias("base_score"),
         (part["log_chance"] + part["other_log_counts"] + logs - part["n_other"] * float(np.log10(other_mass))).alias("score"))
-    return rows.join(sums, "_row", "left").select(*[F.col(f"`{c}`") for c in docs.columns], result.alias(scored))
+    return rows.join(sums, "_row", "left").select("doc.*", result.alias(scored))

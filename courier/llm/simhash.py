@@ -275,6 +275,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, doc_id: str = "doc_id
     kept = (found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("root")
             .agg(F.min(F.struct(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("id"), "text_hash")).alias("row"))
             .select(F.col("row.id").alias("_kept_id"), F.col("row.text_hash").alias("_kept_hash")))
-    marked = docs.withColumns({"_id": F.coalesce(F.col(doc_id).cast("string"), F.lit("")), "_hash": F.xxhash64(text)})
+    marked = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(doc_id).cast("string"), F.lit("")).alias("_id"),
+                         F.xxhash64(text).alias("_hash"))
     same = (F.col("_id") == F.col("_kept_id")) & (F.col("_hash") == F.col("_kept_hash"))
-    return marked.join(kept, same, "left_semi").dropDuplicates(["_id", "_hash"]).drop("_id", "_hash")
+    return marked.join(kept, same, "left_semi").dropDuplicates(["_id", "_hash"]).select("row.*")

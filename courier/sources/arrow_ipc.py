@@ -152,13 +152,24 @@ MANIFEST_NAME = "_files.json"
 
 
 class _FilesWritten(WriterCommitMessage):
-    def __init__(self, files):
-        self.files = files
+    """The files of one task, all in one folder."""
 
+    def __init__(self, folder, files):
+        self.folder, self.files = folder, files
 
-def _fs(path: str):
+
+def _fs(location: str):
+    """The file system of a full location, and the path in it."""
     from pyarrow import fs
-    return fs.FileSystem.from_uri(path) if "://" in path else (fs.LocalFileSystem(), path)
+    if location.startswith("file:"):
+        return fs.LocalFileSystem(), "/" + location.removeprefix("file:").lstrip("/")
+    return fs.FileSystem.from_uri(location)
+
+
+def full_location(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme; without one it is in Spark's default file system."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(place).toString()
 
 
 class ArrowIpcWriter(DataSourceArrowWriter):
@@ -180,15 +191,14 @@ class ArrowIpcWriter(DataSourceArrowWriter):
             if state["writer"] is not None:
                 state["writer"].close()
                 state["sink"].close()
-                files.append({"key": state["key"], "temp": state["name"],
-                              "final": f"{uuid.uuid4().hex}.arrows",
+                files.append({"key": state["key"], "name": state["name"],
                               "rows": state["rows"], "batches": state["batches"]})
             state.update(writer=None, sink=None, rows=0, batches=0)
 
         def open_for(key):
             state["key"] = key
-            state["name"] = f"{staging}/{uuid.uuid4().hex}.arrows"
-            state["sink"] = filesystem.open_output_stream(state["name"])
+            state["name"] = f"{len(files):06d}.arrows"
+            state["sink"] = filesystem.open_output_stream(f"{staging}/{state['name']}")
             state["writer"] = pa.ipc.new_stream(state["sink"], EXPORT_SCHEMA)
 
         for batch in iterator:
@@ -214,17 +224,18 @@ class ArrowIpcWriter(DataSourceArrowWriter):
                     pos += take
                 start = end
         close()
-        return _FilesWritten(files)
+        return _FilesWritten(attempt, files)
 
     def commit(self, messages) -> None:
         filesystem, root = _fs(self.path)
         listing = []
         for message in messages:
-            for f in message.files:
-                final = f"{root}/{f['final']}"
-                filesystem.move(f["temp"], final)
-                listing.append({"key": f["key"], "file": final, "rows": f["rows"],
-                                "batches": f["batches"]})
+            if message is None or not message.files:
+                continue
+            # One move publishes all files of a task.
+            filesystem.move(f"{root}/_temporary/{message.folder}", f"{root}/{message.folder}")
+            listing += [{"key": f["key"], "file": f"{self.path}/{message.folder}/{f['name']}",
+                         "rows": f["rows"], "batches": f["batches"]} for f in message.files]
         with filesystem.open_output_stream(f"{root}/{MANIFEST_NAME}") as out:
             out.write(json.dumps(listing, ensure_ascii=False).encode("utf-8"))
 
@@ -253,6 +264,7 @@ def write_ipc(df: DataFrame, path: str, key: str = "channel", max_rows: int = 10
     Returns the published file list (key, file, rows, batches).
     """
     register(df.sparkSession)
+    path = full_location(df.sparkSession, path)
     (df.hint("rebalance", key).sortWithinPartitions(key)
      .write.format("courier_arrow_ipc").mode("append")
      .option("key", key).option("max_rows", str(max_rows)).save(path))

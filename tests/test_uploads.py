@@ -107,7 +107,7 @@ def test_odd_payloads(spark, tmp_path):
 
 def test_export_round_trip(spark, sf_dir, tmp_path):
     env = read_table(spark, sf_dir, "envelopes")
-    root = str(tmp_path / "export")
+    root = f"file:{tmp_path}/export"
     files = up.arrow_ipc_write(spark, env, root, max_rows=300).collect()
     assert files and all(0 < f.row_count <= 300 for f in files)
     got = Counter()
@@ -124,5 +124,5 @@ def test_export_round_trip(spark, sf_dir, tmp_path):
                         r["received_ts"].replace(tzinfo=None), r["type"], r["query"], r["config"])
                        for r in src if r["path"] and r["path"][0])
     assert got == expected
-    decoded = read_ipc_files(spark, root + "/*.arrows").count()
+    decoded = read_ipc_files(spark, root + "/*/*.arrows").count()
     assert decoded == sum(expected.values())

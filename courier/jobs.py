@@ -497,3 +497,8 @@ def channel_backlog(spark, folder):
 def request_latency(spark, folder):
     t = Tables(spark, folder)
     return dl.request_latency(t.job_runs, t.status_events)
+
+
+def namespace_core_hours(spark, folder):
+    t = Tables(spark, folder)
+    return dl.namespace_core_hours(t.job_runs, render.manifest_render(t.job_requests, t.project_templates), t.status_events)

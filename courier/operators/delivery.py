@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from courier.functions.quantiles import kth_smallest
 from courier.functions.routing import with_channel
 from courier.functions.sequence import last_before
+from courier.functions.status import application_state, is_terminal
 from courier.functions.times import HOUR_S, utc_day
 
 BATCH = ["channel", "upload_id", "batch_seq"]
@@ -89,23 +90,30 @@ GROUP BY ALL
 """
 
 
-def request_latency(job_runs: DataFrame, status_events: DataFrame) -> DataFrame:
-    """Time from a request's submission to the first observation of its run,
-    per namespace and UTC day of submission.
+def first_observation(job_runs: DataFrame, events: DataFrame) -> DataFrame:
+    """``job_runs`` with ``first_ts``: the earliest of ``events`` (namespace, name, ts) that belongs to each run.
 
-    The first observation is looked up forward from the run's creation, so
-    runs of a reused name aren't paired with all its observations.  Median and
-    95th percentile are exact.
+    It is looked up forward from the run's creation, so runs of a reused name
+    aren't paired with all its observations.
     """
-    runs = job_runs.select("namespace", "name", F.col("created_ts").alias("ts"), F.lit(0).alias("kind"), "submitted_ts", "removed_ts")
-    seen = status_events.where(F.col("namespace").isNotNull() & F.col("name").isNotNull()).select(
+    runs = job_runs.select(F.struct("*").alias("run"), "namespace", "name", F.col("created_ts").alias("ts"), F.lit(0).alias("kind"))
+    seen = events.where(F.col("namespace").isNotNull() & F.col("name").isNotNull()).select(
         "namespace", "name", "ts", F.lit(1).alias("kind"))
     found = last_before(runs.unionByName(seen, allowMissingColumns=True), ["namespace", "name"], ["ts", "kind"],
                         F.when(F.col("kind") == 1, F.col("ts")), "ts", "first_ts", after=True).where("kind = 0")
-    own = F.col("removed_ts").isNull() | (F.col("first_ts") < F.col("removed_ts"))
+    own = F.col("run.removed_ts").isNull() | (F.col("first_ts") < F.col("run.removed_ts"))
+    return found.select("run.*", F.when(own, F.col("first_ts")).alias("first_ts"))
+
+
+def request_latency(job_runs: DataFrame, status_events: DataFrame) -> DataFrame:
+    """Time from a request's submission to the first observation of its run,
+    per namespace and UTC day of submission.
+
+    Median and 95th percentile are exact.
+    """
     groups = ["namespace", "day"]
-    waits = found.select("namespace", utc_day("submitted_ts").alias("day"), F.when(
-        own, F.unix_micros("first_ts") - F.unix_micros("submitted_ts")).alias("wait"))
+    wait = F.unix_micros("first_ts") - F.unix_micros("submitted_ts")
+    waits = first_observation(job_runs, status_events).select("namespace", utc_day("submitted_ts").alias("day"), wait.alias("wait"))
     totals = waits.groupBy(*groups).agg(F.count(F.lit(1)).alias("runs"), F.count("wait").alias("observed"),
                                         (F.avg("wait") / 1e6).alias("mean_s"))
     # The selection takes no negative values: clocks may differ, so all are moved up alike.
@@ -130,3 +138,24 @@ SELECT namespace, day, count(*) AS runs, count(wait) AS observed, avg(wait) / 1e
        quantile_disc(wait, 0.5) / 1e6 AS median_s, quantile_disc(wait, 0.95) / 1e6 AS p95_s
 FROM f GROUP BY ALL
 """
+
+
+def namespace_core_hours(job_runs: DataFrame, rendered: DataFrame, status_events: DataFrame) -> DataFrame:
+    """Executor core-hours of each namespace's runs per UTC day of creation.
+
+    Sizes come from the ``rendered`` manifests.  A run ends with its first
+    deciding observation, else when it was removed, else with the status log.
+    Runs whose size is not a plain number are counted apart.
+    """
+    decided = status_events.where(is_terminal(application_state("text")))
+    log_end = status_events.agg(F.max("ts")).first()[0]
+    sizes = rendered.select("request_id", "submitted_ts", "cores", "instances")
+    end = F.coalesce("first_ts", "removed_ts", F.lit(log_end).cast("timestamp"))
+    hours = F.greatest(F.unix_micros(end) - F.unix_micros("created_ts"), F.lit(0)) / 3.6e9
+    number = r"^[0-9]+(\.[0-9]+)?\z"
+    sized = F.coalesce(F.col("cores").rlike(number) & F.col("instances").rlike(number), F.lit(False))
+    used = F.when(sized, F.col("cores").try_cast("double") * F.col("instances").try_cast("double") * hours)
+    return (first_observation(job_runs, decided).join(sizes, ["request_id", "submitted_ts"], "left")
+            .groupBy("namespace", utc_day("created_ts").alias("day"))
+            .agg(F.count(F.lit(1)).alias("runs"), F.count(F.when(~sized, 1)).alias("unsized_runs"),
+                 F.coalesce(F.sum(used), F.lit(0.0)).alias("core_hours")))

@@ -1,7 +1,10 @@
+import datetime as dt
+
 import pytest
 
 from courier import jobs
 from courier.operators import delivery
+from courier.sources.tables import SCHEMAS
 from courier.testing import diff, rows_of, spark_rows
 
 CASES = [
@@ -16,3 +19,21 @@ def test_matches_sql(spark, sf_dir, duck, job, sql):
     found = job(spark, sf_dir)
     expected, actual = rows_of(duck.execute(sql).df(), found.columns), spark_rows(found)
     assert actual == expected, diff(expected, actual)
+
+
+def test_core_hours_of_reused_names(spark):
+    def at(hours):
+        return dt.datetime(2026, 3, 2) + dt.timedelta(hours=hours)
+
+    def seen(hours, state):
+        return ("n", "a", at(hours), 0, '{"status":{"applicationState":{"state":"%s"}}}' % state)
+
+    runs = [(1, "r1", at(0), "n", "a", at(1), at(5)), (2, "r2", at(0), "n", "a", at(6), None), (3, "r3", at(0), "n", "b", at(7), None),
+            (4, "gone", at(0), "n", "c", at(7), at(6))]
+    events = [seen(2, "RUNNING"), seen(3, "COMPLETED"), seen(3, "COMPLETED"), seen(5, "FAILED"), seen(10, "RUNNING")]
+    rendered = spark.createDataFrame([("r1", at(0), "2", "3"), ("r2", at(0), "1.5", "1"), ("r3", at(0), "4\n", "1")],
+                                     "request_id string, submitted_ts timestamp, cores string, instances string")
+    found = delivery.namespace_core_hours(spark.createDataFrame(runs, SCHEMAS["job_runs"]), rendered,
+                                          spark.createDataFrame(events, SCHEMAS["status_events"])).collect()
+    # Two hours on six cores, then four hours to the end of the log on one and a half.
+    assert [(r.namespace, str(r.day), r.runs, r.unsized_runs, r.core_hours) for r in found] == [("n", "2026-03-02", 4, 2, 18.0)]

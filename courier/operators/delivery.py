@@ -11,6 +11,7 @@ from courier.functions.routing import with_channel
 from courier.functions.sequence import last_before
 from courier.functions.status import application_state, is_terminal
 from courier.functions.times import HOUR_S, utc_day
+from courier.session import ensure_checkpoint_dir
 
 BATCH = ["channel", "upload_id", "batch_seq"]
 
@@ -113,7 +114,10 @@ def request_latency(job_runs: DataFrame, status_events: DataFrame) -> DataFrame:
     """
     groups = ["namespace", "day"]
     wait = F.unix_micros("first_ts") - F.unix_micros("submitted_ts")
-    waits = first_observation(job_runs, status_events).select("namespace", utc_day("submitted_ts").alias("day"), wait.alias("wait"))
+    # Counts and both percentiles read the waits, which are computed once.
+    ensure_checkpoint_dir(job_runs.sparkSession)
+    waits = first_observation(job_runs, status_events).select(
+        "namespace", utc_day("submitted_ts").alias("day"), wait.alias("wait")).checkpoint()
     totals = waits.groupBy(*groups).agg(F.count(F.lit(1)).alias("runs"), F.count("wait").alias("observed"),
                                         (F.avg("wait") / 1e6).alias("mean_s"))
     # The selection takes no negative values: clocks may differ, so all are moved up alike.

@@ -22,12 +22,12 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courier.functions.routing import with_channel
 from courier.functions.sequence import extreme_beyond
-from courier.functions.times import hour_of_day
+from courier.functions.times import hour_of_day, utc_day
 from courier.operators.overrides import unique_requests
 from courier.operators.status import job_durations
 from courier.plans.render import request_outcome
@@ -52,10 +52,12 @@ def _time_split(df: DataFrame, holdout: float) -> DataFrame:
 
 
 def request_features(job_requests: DataFrame, rendered: DataFrame) -> DataFrame:
-    """Numeric and categorical features of each rendered request."""
-    requests = unique_requests(job_requests)
-    app_load = requests.groupBy("app_name").agg(F.count(F.lit(1)).alias("app_requests"))
-    r = (requests.join(app_load, "app_name")
+    """Numeric and categorical features of each rendered request, all known when it is submitted."""
+    requests = unique_requests(job_requests).withColumn("day", utc_day("submitted_ts"))
+    earlier = Window.partitionBy("app_name").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    app_load = (requests.groupBy("app_name", "day").agg(F.count(F.lit(1)).alias("n"))
+                .select("app_name", "day", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("app_requests")))
+    r = (requests.join(app_load, ["app_name", "day"], "left")
          .select(*REQUEST, "app_name",
                  F.coalesce(F.size("resources"), F.lit(0)).alias("resources"),
                  F.coalesce(F.size("commands"), F.lit(0)).alias("commands"),

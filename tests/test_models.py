@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from courier.operators import models
 from courier.plans import render
-from courier.sources.tables import ENVELOPE_SCHEMA, read_table
+from courier.sources.tables import ENVELOPE_SCHEMA, SCHEMAS, read_table
 
 
 @pytest.fixture(scope="module")
@@ -68,3 +68,15 @@ def test_anomaly_flags_injected_upload(spark):
     scores = models.upload_anomaly_scores(df).orderBy(F.col("score").desc()).collect()
     assert scores[0].upload_id == 99 and scores[0].score > 3
     assert all(s.score < 3 for s in scores[1:])
+
+
+def test_features_count_only_earlier_days(spark):
+    requests = [(f"r{i}", "app", None, "p", dt.datetime(2026, 3, day, 12), None, None, None, None, None)
+                for i, day in enumerate([1, 1, 2, 4])]
+    fields = [f.name for f in SCHEMAS["job_requests"].fields]
+    table = spark.createDataFrame([dict(zip(["request_id", "app_name", "uri", "project_dir", "submitted_ts"], r)) | {
+        f: None for f in fields[5:]} for r in requests], SCHEMAS["job_requests"])
+    rendered = table.selectExpr("request_id", "submitted_ts", "'n' AS namespace", "'a' AS name", "'1' AS cores",
+                                "'1' AS instances", "3 AS leaf_count", "CAST(null AS string) AS error")
+    found = {r.request_id: r.app_requests_n for r in models.request_features(table, rendered).collect()}
+    assert found == {"r0": 0, "r1": 0, "r2": 2, "r3": 3}

@@ -35,14 +35,16 @@ def upload_counts(spark: SparkSession, folder: str) -> DataFrame:
     return ch.upload_counts(Tables(spark, folder).envelopes)
 
 
-def channel_put(spark: SparkSession, folder: str) -> DataFrame:
+def channel_put(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Append to the channel log at ``root``; without one, to a new log."""
     return ch.channel_put(spark, Tables(spark, folder).envelopes,
-                          work_dir(spark, "channel_put"))
+                          root or work_dir(spark, "channel_put"))
 
 
-def channel_log_build(spark: SparkSession, folder: str) -> DataFrame:
+def channel_log_build(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Replace the clean log at ``root``; without one, build a new log."""
     return ch.channel_log_build(spark, Tables(spark, folder).envelopes,
-                                work_dir(spark, "channel_log_build"))
+                                root or work_dir(spark, "channel_log_build"))
 
 
 def new_channel_configs(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,12 +52,10 @@ def new_channel_configs(spark: SparkSession, folder: str) -> DataFrame:
     return ch.new_channel_configs(t.envelopes, t.known_channels)
 
 
-def channel_registry_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def channel_registry_upsert(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Update the channel registry at ``root``; without one, start a new registry."""
     t = Tables(spark, folder)
-    registry = ch.channel_registry_upsert(t.known_channels, t.envelopes)
-    path = work_dir(spark, "channel_registry")
-    ch.write_registry(registry, path)
-    return spark.read.schema(registry.schema).parquet(path)
+    return ch.update_registry(spark, t.known_channels, t.envelopes, root or work_dir(spark, "channel_registry"))
 
 
 
@@ -294,9 +294,10 @@ def upload_rejection_summary(spark, folder):
     return up.upload_rejection_summary(Tables(spark, folder).upload_blobs)
 
 
-def upload_ingest(spark, folder):
+def upload_ingest(spark, folder, root=None):
+    """Ingest into the log at ``root``; without one, into a new log."""
     return up.upload_ingest(spark, Tables(spark, folder).upload_blobs,
-                            work_dir(spark, "upload_ingest"))
+                            root or work_dir(spark, "upload_ingest"))
 
 
 def arrow_ipc_write(spark, folder):

@@ -68,6 +68,16 @@ def test_grown_table_is_merged_as_a_whole(spark, tmp_path):
             assert jobs.channel_log_merge(spark, folder, log_root=root).count() == upload
 
 
+def test_registry_grows_from_run_to_run(spark, tmp_path):
+    known = spark.createDataFrame([("old", START)], SCHEMAS["known_channels"])
+    seen = []
+    for names in (["old", "b"], ["b", "c"]):
+        rows = spark.createDataFrame([envelope(1, 0, i, 60, (name,)) for i, name in enumerate(names)], SCHEMAS["envelopes"])
+        seen.append({r.channel: r.is_new for r in ch.update_registry(spark, known, rows, str(tmp_path)).collect()})
+    assert seen == [{"old": False, "b": True}, {"old": False, "b": False, "c": True}]
+
+
+# The streams here are made up for the tests; some are damaged on purpose.
 def stream_of(batches):
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, pa.schema([(c, pa.string()) for c in "abc"])) as writer:

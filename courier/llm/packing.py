@@ -13,6 +13,7 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -49,8 +50,8 @@ class WordIds:
             self.known.clear()
             self.held = 0
         new = set().union(*split).difference(self.known)
-        # A full stop or comma after a letter is a token of its own.
-        ended = {part for part in new if part[-1:] in (".", ",") and part[-2:-1].lower()[-1:].isalpha()}
+        # A full stop or comma after a letter is a token of its own. Some letters are taken apart and end in a mark.
+        ended = {part for part in new if part[-1:] in (".", ",") and normalize("NFC", part[-2:-1].lower())[-1:].isalpha()}
         self.learn(list({".", ",", *(new - ended), *(part[:-1] for part in ended)}.difference(self.known)))
         for part in ended:
             self.known[part] = self.known[part[:-1]] + self.known[part[-1]]

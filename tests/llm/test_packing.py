@@ -16,7 +16,7 @@ def test_pieces_hold_the_ids_that_the_library_gives(spark, tokenizer_dir):
     path = os.path.join(tokenizer_dir, "word_bpe_49k.json")
     library, capacity = Tokenizer.from_file(path), 16
     draw = random.Random(3)
-    parts = ["The", " ", "\n", "\t", "word's", "É", "é", "12", "<|endoftext|>", "...", "\x1c", " ", "Σ", "語", "İ", ".", ","]
+    parts = ["The", " ", "\n", "\t", "word's", "É", "é", "12", "<|endoftext|>", "...", "\x1c", " ", "Σ", "語", "İ", "\ufb2f", "\u0f52", ".", ","]
     texts = [None, "", " ", "x " * 900] + ["".join(draw.choice(parts) for _ in range(30)) for _ in range(200)]
     rows = spark.createDataFrame([(t,) for t in texts], "text string")
     found = rows.select("text", packing.cut_texts(F.col("text"), path, 1, capacity).alias("p")).collect()

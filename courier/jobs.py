@@ -23,7 +23,6 @@ from courier.operators import uploads as up
 from courier.plans import render
 from courier.session import work_dir
 from courier.streaming import channels as scs
-from courier.streaming import keyed_table
 from courier.streaming import pods as spo
 from courier.streaming import requests as srq
 from courier.streaming import status as sst
@@ -330,10 +329,8 @@ def request_upsert(spark, folder, table_root=None):
     it the table starts empty in a fresh folder under the checkpoint root.
     """
     root = table_root or work_dir(spark, "request_upsert")
-    keyed_table.apply_batch(spark, root, rq.REQUEST_TABLE_SCHEMA,
-                            Tables(spark, folder).job_requests,
-                            keyed_table.next_version(spark, root), rq.merge_requests)
-    return keyed_table.read_current(spark, root, rq.REQUEST_TABLE_SCHEMA)
+    rq.merge_requests(spark, root, Tables(spark, folder).job_requests)
+    return rq.read_requests(spark, root)
 
 
 def channel_log_merge(spark, folder, log_root=None, increment_id=None):
@@ -414,7 +411,7 @@ def job_outcome_stream(spark, folder):
     rows = sst.job_outcomes(_stream(spark, folder, "status_events"))
     _finish(start_batches(rows, sst.outcome_batches(spark, root + "/table"),
                           root + "/checkpoint"))
-    return keyed_table.read_appended(spark, root + "/table", sst.OUTCOME_SCHEMA)
+    return sst.read_outcomes(spark, root + "/table")
 
 
 def status_window_stream(spark, folder):
@@ -429,8 +426,7 @@ def job_state_upsert_stream(spark, folder):
     _finish(start_batches(_stream(spark, folder, "status_events"),
                           sst.job_state_batches(spark, root + "/table"),
                           root + "/checkpoint"))
-    table = keyed_table.read_current(spark, root + "/table", sst.JOB_STATE_SCHEMA)
-    return sst.job_state_view(table)
+    return sst.read_job_states(spark, root + "/table")
 
 
 def pod_phase_upsert_stream(spark, folder):
@@ -438,7 +434,7 @@ def pod_phase_upsert_stream(spark, folder):
     _finish(start_batches(_stream(spark, folder, "pod_events"),
                           sst.pod_phase_batches(spark, root + "/table"),
                           root + "/checkpoint"))
-    return keyed_table.read_current(spark, root + "/table", sst.POD_STATE_SCHEMA)
+    return sst.read_pod_phases(spark, root + "/table")
 
 
 def phase_watch_stream(spark, folder):
@@ -452,7 +448,7 @@ def phase_watch_stream(spark, folder):
 def request_render_stream(spark, folder):
     root = work_dir(spark, "request_render_stream")
     templates = Tables(spark, folder).project_templates
-    _finish(start_batches(_stream(spark, folder, "job_requests"),
+    _finish(start_batches(srq.new_submissions(_stream(spark, folder, "job_requests")),
                           srq.render_batches(spark, root + "/table", templates),
                           root + "/checkpoint"))
     return srq.read_rendered(spark, root + "/table")

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from courier.operators.status import job_outcome
 from courier.session import ensure_checkpoint_dir
+from courier.streaming import keyed_table
 
 REQUEST = ["request_id", "submitted_ts"]
 
@@ -101,50 +102,39 @@ HAVING count(*) >= 0.01 * (SELECT count(*) FROM job_requests)
 """
 
 
-REQUEST_TABLE_SCHEMA = T.StructType([
+SUBMISSION_SCHEMA = T.StructType([
     T.StructField("request_id", T.StringType()),
+    T.StructField("submitted_ts", T.TimestampType()),
     T.StructField("app_name", T.StringType()),
     T.StructField("uri", T.StringType()),
     T.StructField("project_dir", T.StringType()),
-    T.StructField("submitted_ts", T.TimestampType()),
     T.StructField("resources", T.ArrayType(T.StringType())),
-    T.StructField("submissions", T.LongType()),
 ])
-SUBMISSION_SCHEMA = T.StructType([
-    T.StructField("request_id", T.StringType()),
-    T.StructField("submitted_ts", T.TimestampType()),
-])
-_REQUEST_FIELDS = ["app_name", "uri", "project_dir", "submitted_ts", "resources"]
+_REQUEST_FIELDS = ["app_name", "uri", "project_dir", "resources"]
+
+
+def distinct_submissions(submissions: DataFrame) -> DataFrame:
+    """One row per request and submission time; of several, the one that sorts last."""
+    return (submissions.groupBy("request_id", "submitted_ts").agg(F.max(F.struct(*_REQUEST_FIELDS)).alias("r"))
+            .select("request_id", "submitted_ts", "r.*"))
 
 
-def merge_requests(current: DataFrame | None, incoming: DataFrame, history) -> dict:
-    """Merge incoming request rows into the current-request table.
+def merge_requests(spark: SparkSession, root: str, job_requests: DataFrame) -> None:
+    """Merge request rows into the table at ``root``.
 
-    Per request_id the row with the latest submitted_ts wins (ties broken
-    by a content hash, so the result does not depend on arrival order),
-    and ``submissions`` counts distinct submission times.  Times already
-    counted live in the ``seen`` part, appended per merge, so merging the
-    same rows again, or in pieces in any order, gives the same table.
+    Merging the same rows again, or in pieces in any order, gives the same
+    table.
     """
-    order = F.struct("submitted_ts", F.xxhash64(*_REQUEST_FIELDS).alias("h"))
-    pairs = incoming.select("request_id", "submitted_ts").distinct()
-    seen = history(SUBMISSION_SCHEMA, "seen")
-    fresh = pairs if seen is None else pairs.join(seen, ["request_id", "submitted_ts"],
-                                                  "left_anti")
-    added = fresh.groupBy("request_id").agg(F.count(F.lit(1)).alias("added"))
-    latest = (incoming.groupBy("request_id")
-              .agg(F.max_by(F.struct(*_REQUEST_FIELDS), order).alias("r"))
-              .select("request_id", *[F.col("r." + c).alias(c) for c in _REQUEST_FIELDS],
-                      F.lit(0).cast("bigint").alias("submissions")))
-    rows = latest if current is None else current.unionByName(latest)
-    merged = (rows.groupBy("request_id")
-              .agg(F.max_by(F.struct(*_REQUEST_FIELDS), order).alias("r"),
-                   F.sum("submissions").alias("n"))
-              .join(added, "request_id", "left")
-              .select("request_id", *[F.col("r." + c).alias(c) for c in _REQUEST_FIELDS],
-                      (F.col("n") + F.coalesce("added", F.lit(0))).cast("bigint")
-                      .alias("submissions")))
-    return {"table": merged, "seen": fresh}
+    keyed_table.append_changes(spark, root, SUBMISSION_SCHEMA, job_requests.select(*SUBMISSION_SCHEMA.names),
+                               keyed_table.next_version(spark, root), distinct_submissions)
+
+
+def read_requests(spark: SparkSession, root: str) -> DataFrame:
+    """The latest submission of each request, and how many times it was submitted."""
+    submissions = keyed_table.read_reduced(spark, root, SUBMISSION_SCHEMA, distinct_submissions)
+    return (submissions.groupBy("request_id")
+            .agg(F.max(F.struct("submitted_ts", *_REQUEST_FIELDS)).alias("r"), F.count("submitted_ts").alias("submissions"))
+            .select("request_id", "r.app_name", "r.uri", "r.project_dir", "r.submitted_ts", "r.resources", "submissions"))
 
 
 def app_run_history(job_requests: DataFrame, status_events: DataFrame) -> DataFrame:

@@ -83,10 +83,23 @@ OUTCOME_SCHEMA = T.StructType([
 ])
 
 
+def first_outcomes(outcomes: DataFrame) -> DataFrame:
+    """The first outcome of each job."""
+    return (outcomes.groupBy("namespace", "name")
+            .agg(F.min(F.struct("decided_ts", "decided_seq", "outcome")).alias("first"))
+            .select("namespace", "name", "first.outcome", "first.decided_ts", "first.decided_seq"))
+
+
 def outcome_batches(spark: SparkSession, root: str):
     """Sink for ``job_outcomes``: a job already in the table never returns,
     even after its state-store marker has expired."""
-    return keyed_table.append_new(spark, root, OUTCOME_SCHEMA, ["namespace", "name"])
+    def run(batch: DataFrame, batch_id: int) -> None:
+        keyed_table.append_changes(spark, root, OUTCOME_SCHEMA, batch, batch_id, first_outcomes)
+    return run
+
+
+def read_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    return keyed_table.read_reduced(spark, root, OUTCOME_SCHEMA, first_outcomes)
 
 
 def status_windows(status_events: DataFrame, window: str = "1 hour",
@@ -101,61 +114,37 @@ def status_windows(status_events: DataFrame, window: str = "1 hour",
                          F.col("w.end").alias("window_end"), "observations", "terminal")
 
 
-JOB_STATE_SCHEMA = T.StructType([
-    T.StructField("namespace", T.StringType()),
-    T.StructField("name", T.StringType()),
-    T.StructField("state", T.StringType()),
-    T.StructField("ts", T.TimestampType()),
-    T.StructField("seq", T.LongType()),
-    T.StructField("observation_count", T.LongType()),
-])
-SEEN_SCHEMA = T.StructType([
+OBSERVATION_SCHEMA = T.StructType([
     T.StructField("namespace", T.StringType()),
     T.StructField("name", T.StringType()),
     T.StructField("seq", T.LongType()),
+    T.StructField("ts", T.TimestampType()),
+    T.StructField("state", T.StringType()),
 ])
 
 
-def merge_job_states(current: DataFrame | None, batch: DataFrame, history) -> dict:
-    """Latest observation per job, and its count of distinct seq.
-
-    Observation numbers already counted live in the ``seen`` part (one
-    row per (job, seq), appended per micro-batch), so a job's count never
-    needs its whole set in one row.
-    """
-    obs = batch.select("namespace", "name", application_state("text").alias("state"),
-                       "ts", "seq")
-    pairs = obs.select("namespace", "name", "seq").distinct()
-    seen = history(SEEN_SCHEMA, "seen")
-    fresh = pairs if seen is None else pairs.join(seen, ["namespace", "name", "seq"],
-                                                  "left_anti")
-    added = fresh.groupBy("namespace", "name").agg(F.count(F.lit(1)).alias("added"))
-    latest = (obs.groupBy("namespace", "name")
-              .agg(F.max_by(F.struct("state", "ts", "seq"), F.struct("ts", "seq")).alias("l"))
-              .select("namespace", "name", "l.state", "l.ts", "l.seq",
-                      F.lit(0).cast("bigint").alias("observation_count")))
-    rows = latest if current is None else current.unionByName(latest)
-    merged = (rows.groupBy("namespace", "name")
-              .agg(F.max_by(F.struct("state", "ts", "seq"), F.struct("ts", "seq")).alias("l"),
-                   F.sum("observation_count").alias("count"))
-              .join(added, ["namespace", "name"], "left")
-              .select("namespace", "name", "l.state", "l.ts", "l.seq",
-                      (F.col("count") + F.coalesce("added", F.lit(0))).cast("bigint")
-                      .alias("observation_count")))
-    return {"table": merged, "seen": fresh}
-
-
-def job_state_view(table: DataFrame) -> DataFrame:
-    return table.select("namespace", "name", "state", "ts", "seq", "observation_count")
+def distinct_observations(observations: DataFrame) -> DataFrame:
+    """One row per job and observation number, the latest."""
+    return (observations.groupBy("namespace", "name", "seq").agg(F.max(F.struct("ts", "state")).alias("last"))
+            .select("namespace", "name", "seq", "last.ts", "last.state"))
 
 
 def job_state_batches(spark: SparkSession, root: str):
+    """Sink for status events, which keeps what ``read_job_states`` needs of them."""
     def run(batch: DataFrame, batch_id: int) -> None:
-        keyed_table.apply_batch(spark, root, JOB_STATE_SCHEMA, batch, batch_id,
-                                merge_job_states)
+        observations = batch.select("namespace", "name", "seq", "ts", application_state("text").alias("state"))
+        keyed_table.append_changes(spark, root, OBSERVATION_SCHEMA, observations, batch_id, distinct_observations)
     return run
 
 
+def read_job_states(spark: SparkSession, root: str) -> DataFrame:
+    """Latest observation of each job, and how many numbers its observations have."""
+    observations = keyed_table.read_reduced(spark, root, OBSERVATION_SCHEMA, distinct_observations)
+    return (observations.groupBy("namespace", "name")
+            .agg(F.max(F.struct("ts", "seq", "state")).alias("last"), F.count("seq").alias("observation_count"))
+            .select("namespace", "name", "last.state", "last.ts", "last.seq", "observation_count"))
+
+
 POD_STATE_SCHEMA = T.StructType([
     T.StructField("namespace", T.StringType()),
     T.StructField("pod", T.StringType()),
@@ -167,28 +156,28 @@ POD_STATE_SCHEMA = T.StructType([
 ])
 
 
-def merge_pod_phases(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Latest counted event per pod; other events never change a row."""
-    counted = batch.where(F.col("type").isin("ADDED", "MODIFIED") & pod_phase().isNotNull())
-    rows = counted.select("namespace", "pod", pod_phase().alias("phase"),
-                          F.col("object.status.reason").alias("reason"), "ts", "seq",
-                          F.col("object.app_name").alias("app_name"))
-    if current is not None:
-        rows = current.unionByName(rows)
-    order = F.struct("ts", "seq")
-    return (rows.groupBy("namespace", "pod")
-            .agg(F.max_by(F.struct("phase", "reason", "ts", "seq", "app_name"), order)
-                 .alias("l"))
-            .select("namespace", "pod", "l.phase", "l.reason", "l.ts", "l.seq", "l.app_name"))
+def latest_phases(phases: DataFrame) -> DataFrame:
+    """The latest row of each pod."""
+    return (phases.groupBy("namespace", "pod")
+            .agg(F.max(F.struct("ts", "seq", "phase", "reason", "app_name")).alias("last"))
+            .select("namespace", "pod", "last.phase", "last.reason", "last.ts", "last.seq", "last.app_name"))
 
 
 def pod_phase_batches(spark: SparkSession, root: str):
+    """Sink for pod events; those without a phase to count never change a row."""
     def run(batch: DataFrame, batch_id: int) -> None:
-        keyed_table.apply_batch(spark, root, POD_STATE_SCHEMA, batch, batch_id,
-                                merge_pod_phases)
+        counted = batch.where(F.col("type").isin("ADDED", "MODIFIED") & pod_phase().isNotNull())
+        phases = counted.select("namespace", "pod", pod_phase().alias("phase"),
+                                F.col("object.status.reason").alias("reason"), "ts", "seq",
+                                F.col("object.app_name").alias("app_name"))
+        keyed_table.append_changes(spark, root, POD_STATE_SCHEMA, phases, batch_id, latest_phases)
     return run
 
 
+def read_pod_phases(spark: SparkSession, root: str) -> DataFrame:
+    return keyed_table.read_reduced(spark, root, POD_STATE_SCHEMA, latest_phases)
+
+
 STATE_SQL = ("CASE WHEN text IS NOT NULL AND json_valid(text) THEN "
              "coalesce(json_extract_string(text, '$.status.applicationState.state'), '') "
              "ELSE '' END")

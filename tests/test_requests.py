@@ -11,13 +11,13 @@ from courier.testing import spark_rows
 
 def _apply(spark, root, requests, order):
     piece = F.pmod(F.xxhash64("request_id", "submitted_ts"), F.lit(3))
-    for batch_id, part in enumerate(order):
-        keyed_table.apply_batch(spark, root, rq.REQUEST_TABLE_SCHEMA,
-                                requests.where(piece == part), batch_id, rq.merge_requests)
-    return spark_rows(keyed_table.read_current(spark, root, rq.REQUEST_TABLE_SCHEMA))
+    for part in order:
+        rq.merge_requests(spark, root, requests.where(piece == part))
+    return spark_rows(rq.read_requests(spark, root))
 
 
-def test_upsert_is_order_and_replay_independent(spark, sf_dir, tmp_path):
+def test_upsert_is_order_and_replay_independent(spark, sf_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "WHOLE_EVERY", 3)
     requests = read_table(spark, sf_dir, "job_requests")
     a = _apply(spark, str(tmp_path / "a"), requests, [0, 1, 2])
     b = _apply(spark, str(tmp_path / "b"), requests, [2, 1, 1, 0, 2])

@@ -491,6 +491,14 @@ def channel_backlog(spark, folder):
     return dl.channel_backlog(t.envelopes, t.consumer_acks)
 
 
+def channel_log_trim(spark, folder, root=None):
+    """Append the folder's envelopes to the delivery log at ``root``, or to a new one, and clear it of taken batches."""
+    t = Tables(spark, folder)
+    root = root or work_dir(spark, "channel_log_trim")
+    dl.append_envelopes(spark, t.envelopes, root)
+    return dl.trim_log(spark, t.consumer_acks, root)
+
+
 def request_latency(spark, folder):
     t = Tables(spark, folder)
     return dl.request_latency(t.job_runs, t.status_events)

@@ -3,7 +3,7 @@ taken by consumers, envelopes still waiting, and the time until a job starts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courier.functions.quantiles import kth_smallest
@@ -12,6 +12,8 @@ from courier.functions.sequence import last_before
 from courier.functions.status import application_state, is_terminal
 from courier.functions.times import HOUR_S, utc_day
 from courier.session import ensure_checkpoint_dir
+from courier.sources.channel_log import LOG_COLUMNS, LOG_SCHEMA, split_routable
+from courier.streaming import keyed_table
 
 BATCH = ["channel", "upload_id", "batch_seq"]
 
@@ -91,6 +93,32 @@ GROUP BY ALL
 """
 
 
+def append_envelopes(spark: SparkSession, envelopes: DataFrame, root: str) -> None:
+    """Add the envelopes that have a channel to the delivery log at ``root``, repeats included."""
+    routed, _ = split_routable(envelopes)
+    keyed_table.append_changes(spark, root, LOG_SCHEMA, routed, keyed_table.next_version(spark, root), lambda rows: rows)
+
+
+def trim_log(spark: SparkSession, consumer_acks: DataFrame, root: str) -> DataFrame:
+    """Take the batches that any consumer acknowledged out of the log at ``root``; returns what it still holds.
+
+    All rows of such a batch go, also copies that came after the
+    acknowledgement.  Trimming again changes nothing.
+    """
+    taken = consumer_acks.select(*BATCH).distinct()
+    keyed_table.rewrite(spark, root, LOG_SCHEMA, lambda rows: rows.join(taken, BATCH, "left_anti"))
+    return keyed_table.read_stored(spark, root, LOG_SCHEMA).select(*LOG_COLUMNS)
+
+
+CHANNEL_LOG_TRIM_SQL = """
+SELECT path[1] AS channel, upload_id, batch_seq, row_seq, received_ts, type, query, config
+FROM envelopes e
+WHERE path[1] <> '' AND NOT EXISTS (
+  SELECT 1 FROM consumer_acks a
+  WHERE a.channel = e.path[1] AND a.upload_id = e.upload_id AND a.batch_seq = e.batch_seq)
+"""
+
+
 def first_observation(job_runs: DataFrame, events: DataFrame) -> DataFrame:
     """``job_runs`` with ``first_ts``: the earliest of ``events`` (namespace, name, ts) that belongs to each run.
 

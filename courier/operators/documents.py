@@ -110,11 +110,11 @@ def manifest_key_frequency(project_templates: DataFrame) -> DataFrame:
     leaves = a.select("project_dir", F.explode("leaves").alias("l")).select(
         "project_dir", F.col("l.pattern").alias("pattern"), F.col("l.kind").alias("kind"))
     per_template = (leaves.groupBy("pattern", "project_dir")
-                    .agg(F.count(F.lit(1)).alias("n"), F.collect_set("kind").alias("k")))
+                    .agg(F.count(F.lit(1)).alias("n"), F.array_sort(F.collect_set("kind")).alias("k")))
     return (per_template.groupBy("pattern")
             .agg(F.count(F.lit(1)).alias("templates"),
                  F.sum("n").cast("bigint").alias("leaves"),
-                 F.array_sort(F.array_distinct(F.flatten(F.collect_list("k"))))
+                 F.array_sort(F.array_distinct(F.flatten(F.collect_set("k"))))
                  .alias("kinds")))
 
 

@@ -4,12 +4,15 @@ import pytest
 
 from courier import jobs
 from courier.operators import delivery
+from courier.sources.channel_log import LOG_SCHEMA
 from courier.sources.tables import SCHEMAS
+from courier.streaming import keyed_table
 from courier.testing import diff, rows_of, spark_rows
 
 CASES = [
     (jobs.channel_delivery, delivery.CHANNEL_DELIVERY_SQL),
     (jobs.channel_backlog, delivery.CHANNEL_BACKLOG_SQL),
+    (jobs.channel_log_trim, delivery.CHANNEL_LOG_TRIM_SQL),
     (jobs.request_latency, delivery.REQUEST_LATENCY_SQL),
 ]
 
@@ -21,6 +24,32 @@ def test_matches_sql(spark, sf_dir, duck, job, sql):
     assert actual == expected, diff(expected, actual)
 
 
+def test_trimmed_log_is_smaller_and_survives_a_stop(spark, tmp_path, monkeypatch):
+    def envelopes(*uploads):
+        return spark.createDataFrame([(u, 0, r, ["c"], dt.datetime(2026, 3, 2), "t", "q", None) for u in uploads for r in (0, 1)],
+                                     SCHEMAS["envelopes"])
+
+    def held():
+        return sorted(r.upload_id for r in keyed_table.read_stored(spark, root, LOG_SCHEMA).collect())
+
+    root = str(tmp_path / "log")
+    acks = spark.createDataFrame([("c", 1, 7, 0, None), ("c", 2, 7, 0, None), ("C", 1, 8, 0, None)], SCHEMAS["consumer_acks"])
+    delivery.append_envelopes(spark, envelopes(7, 8, 8), root)
+    delivery.append_envelopes(spark, envelopes(7, 9), root)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(keyed_table, "_commit", lambda *_: (_ for _ in ()).throw(KeyboardInterrupt()))
+        with pytest.raises(KeyboardInterrupt):
+            delivery.trim_log(spark, acks, root)
+    assert held() == [7, 7, 7, 7, 8, 8, 8, 8, 9, 9]
+    for _ in range(2):
+        delivery.trim_log(spark, acks, root)
+        assert held() == [8, 8, 8, 8, 9, 9]
+    delivery.append_envelopes(spark, envelopes(10), root)
+    assert held() == [8, 8, 8, 8, 9, 9, 10, 10]
+    complete = [f for f in tmp_path.glob("log/v=*") if (f / "_COMMITTED").exists()]
+    assert len(complete) == 2  # the trimmed rows and those appended since
+
+
 def test_core_hours_of_reused_names(spark):
     def at(hours):
         return dt.datetime(2026, 3, 2) + dt.timedelta(hours=hours)

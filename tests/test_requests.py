@@ -17,7 +17,7 @@ def _apply(spark, root, requests, order):
 
 
 def test_upsert_is_order_and_replay_independent(spark, sf_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed_table, "WHOLE_EVERY", 3)
+    monkeypatch.setattr(keyed_table, "WHOLE_EVERY", 2)
     requests = read_table(spark, sf_dir, "job_requests")
     a = _apply(spark, str(tmp_path / "a"), requests, [0, 1, 2])
     b = _apply(spark, str(tmp_path / "b"), requests, [2, 1, 1, 0, 2])

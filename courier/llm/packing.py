@@ -9,6 +9,7 @@ the tightest gap that holds it.
 
 from __future__ import annotations
 
+import os
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -35,12 +36,29 @@ class WordIds:
     """
 
     def __init__(self, path: str, most_bytes: int = 250_000_000):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks keep the cores busy already
         self.tokenizer, self.known, self.most_bytes, self.held = Tokenizer.from_file(path), {}, most_bytes, 0
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
-    def learn(self, parts: list[str]) -> None:
-        for part, found in zip(parts, self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)):
+    def learn(self, new: set[str]) -> None:
+        # A full stop or comma after a letter is a token of its own. Some letters are taken apart and end in a mark.
+        ended = {part for part in new if part[-1:] in (".", ",") and normalize("NFC", part[-2:-1].lower())[-1:].isalpha()}
+        whole = {".", ",", *(new - ended), *(part[:-1] for part in ended)}.difference(self.known)
+        # Plain words, of Western European letters, are encoded some at a time: each ends with a token that says so.
+        plain = [part for part in whole if part.isalpha() and max(part) < "\u0130"]
+        groups = [" ".join(plain[i:i + 32]) for i in range(0, len(plain), 32)]
+        ids = np.array([i for e in self.tokenizer.encode_batch_fast(groups, add_special_tokens=False) for i in e.ids], "<u4")
+        ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
+        joined = ids.tobytes()
+        self.known.update(zip(plain, (joined[start:end] for start, end in zip([0, *ends], ends)), strict=True))
+        others = list(whole.difference(plain))
+        for part, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
             self.known[part] = array("I", found.ids).tobytes()
-            self.held += 2 * len(part) + 200
+        for part in ended:
+            self.known[part] = self.known[part[:-1]] + self.known[part[-1]]
+        self.held += sum(2 * len(part) + 200 for words in (whole, ended) for part in words)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
@@ -49,14 +67,13 @@ class WordIds:
         if self.held > self.most_bytes:
             self.known.clear()
             self.held = 0
-        new = set().union(*split).difference(self.known)
-        # A full stop or comma after a letter is a token of its own. Some letters are taken apart and end in a mark.
-        ended = {part for part in new if part[-1:] in (".", ",") and normalize("NFC", part[-2:-1].lower())[-1:].isalpha()}
-        self.learn(list({".", ",", *(new - ended), *(part[:-1] for part in ended)}.difference(self.known)))
-        for part in ended:
-            self.known[part] = self.known[part[:-1]] + self.known[part[-1]]
-            self.held += 2 * len(part) + 200
-        return [b"".join(map(self.known.__getitem__, parts)) for parts in split]
+        found = [list(map(self.known.get, parts)) for parts in split]
+        gaps = [[i for i, ids in enumerate(own) if ids is None] for own in found]
+        self.learn({parts[i] for parts, own in zip(split, gaps) for i in own})
+        for parts, own, places in zip(split, found, gaps):
+            for i in places:
+                own[i] = self.known[parts[i]]
+        return [b"".join(own) for own in found]
 
 
 @lru_cache(maxsize=1)

@@ -1,6 +1,6 @@
 """A gated recurrent network over word numbers, with a softmax in two steps: first the class, then the word in it.
 
-Words are numbered by frequency; word 0 ends every text.  Each 64 form a class,
+Words are numbered by frequency; word 0 ends every text.  Each 128 form a class,
 and all words without a number share the last one.  The network starts as the
 plain word frequencies and learns what the words before add to them.
 """
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 
-CLASS = 64
+CLASS = 128
 END = 0
 
 
@@ -92,38 +92,50 @@ class GatedModel:
             scores[own] = sums
         return scores
 
-    def learn(self, texts: list[np.ndarray], memory: list[list[np.ndarray]], window: int = 16, rows: int = 64,
+    def learn(self, texts: list[np.ndarray], memory: list[list[np.ndarray]], window: int = 16,
               rate: float = 0.01) -> None:
-        """Truncated backpropagation over the texts, laid end to end in ``rows`` streams.
+        """Truncated backpropagation over the texts, laid end to end in 64 to 512 streams.
 
         Slopes reach back one window; states are carried on and start anew with
         every text.  ``memory`` holds the running means of the slopes between calls.
+        A window changes only the words and classes that it holds, so its cost
+        doesn't grow with the number of words known.
         """
         words = np.concatenate(texts)
+        rows = min(512, max(64, len(words) // (50 * window)))  # some 50 steps or more
+        rate *= (rows / 64) ** 0.5
         words = np.r_[words, np.full(-len(words) % rows, END)].reshape(rows, -1).T
         before = np.r_[np.full((1, rows), END), words[:-1]]
         if not memory:
-            memory += [[np.zeros_like(w) for w in self.weights] for _ in range(2)] + [[np.zeros(1)]]
+            memory += [[np.zeros_like(w) for w in self.weights] for _ in range(3)] + [[np.zeros(1)]]
+        means, squares, slopes, (count,) = memory
         state = np.zeros((rows, self.size), np.float32)
         for begin in range(0, len(words), window):
-            given, slopes, steps = before[begin:begin + window], [np.zeros_like(w) for w in self.weights], []
+            given, targets, steps = before[begin:begin + window], words[begin:begin + window].ravel(), []
             for word in given:
                 steps.append(self.step(state * (word != END)[:, None], word))
                 state = steps[-1][0]
-            _, back = self.log_chances(np.concatenate([s[0] for s in steps]), words[begin:begin + window].ravel(), slopes)
-            back, later = back.reshape(len(steps), rows, -1), np.float32(0)
+            _, back = self.log_chances(np.concatenate([s[0] for s in steps]), targets, slopes)
+            back, later, to_given = back.reshape(len(steps), rows, -1), np.float32(0), []
             for word, (_, old, reset, keep, new, held), own in zip(given[::-1], steps[::-1], back[::-1]):
                 own = own + later
                 to_new = own * (1 - keep) * (1 - new * new)
                 gates = [to_new * held * reset * (1 - reset), own * (old - new) * keep * (1 - keep)]
                 to_held = np.concatenate([*gates, to_new * reset], axis=1)
-                np.add.at(slopes[0], word, np.concatenate([*gates, to_new], axis=1))
+                to_given.append(np.concatenate([*gates, to_new], axis=1))
                 slopes[1] += old.T @ to_held
                 later = (own * keep + to_held @ self.weights[1].T) * (word != END)[:, None]
-            memory[2][0] += 1
-            for weight, slope, mean, square in zip(self.weights, slopes, *memory[:2]):
-                slope /= given.size
-                mean += 0.1 * (slope - mean)
-                square += 0.01 * (slope * slope - square)
-                weight -= rate * (mean / (1 - 0.9 ** memory[2][0][0])) / (
-                    np.sqrt(square / (1 - 0.99 ** memory[2][0][0])) + 1e-6)
+            order = np.argsort(given[::-1], axis=None, kind="stable")
+            held, first = np.unique(given[::-1].ravel()[order], return_index=True)
+            slopes[0][held] = np.add.reduceat(np.concatenate(to_given)[order], first)
+            classes = np.unique(targets // CLASS)
+            classes = classes[classes < len(self.weights[4])]
+            count += 1
+            first_share, second_share = 1 - 0.9 ** float(count[0]), 1 - 0.99 ** float(count[0])
+            for weight, slope, mean, square, at in zip(
+                    self.weights, slopes, means, squares, (held, ..., ..., ..., classes, classes)):
+                own = slope[at] / given.size
+                slope[at] = 0
+                mean[at] = new_mean = 0.9 * mean[at] + 0.1 * own
+                square[at] = new_square = 0.99 * square[at] + 0.01 * own * own
+                weight[at] -= rate / first_share * new_mean / (np.sqrt(new_square / second_share) + 1e-6)

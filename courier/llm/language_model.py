@@ -2,8 +2,8 @@
 
 Word counts cover every training text and stay in a Spark table.  The most
 frequent words are few by arithmetic and go to every task; the network
-predicts the first of them by number, and all other words as one group whose
-members are told apart by their counts.
+predicts the first of them by number, and all other words as one group whose members are
+told apart by their counts.
 """
 
 from __future__ import annotations
@@ -72,15 +72,16 @@ def count_words(texts: DataFrame, held: int = 250_000) -> DataFrame:
 
 
 def learn(spark: SparkSession, texts: DataFrame, network_words: int = 2048, least_share: float = 1e-5,
-          fraction: float = 0.1, rounds: int = 2) -> LanguageModel:
+          fraction: float = 1.0, rounds: int = 1) -> LanguageModel:
     """Count the words of ``texts`` (one column) and train the network.
 
     Frequent are words with at least ``least_share`` of all tokens and at most
     64 bytes, so there are never more than 1 / ``least_share``.  The network
-    learns from the share ``fraction`` of the texts, drawn by a hash: in each
-    round every task trains on its own texts from a common start, and the
-    weights are averaged by the tokens behind them.  Without texts all words
-    are equally unknown.
+    knows the first ``network_words`` and learns from every
+    text: in each round every task trains on its own texts from a common
+    start, and the weights are averaged by the tokens behind them.  A
+    ``fraction`` below 1 draws different texts by a hash, each with all its
+    copies.  Without texts all words are equally unknown.
     """
     text = F.col(texts.columns[0])
     counts = staged(spark, count_words(texts), "word-counts")
@@ -94,13 +95,14 @@ def learn(spark: SparkSession, texts: DataFrame, network_words: int = 2048, leas
     mass = tokens + SMOOTHING * (totals["types"] + 1)
     model = LanguageModel(counts, tokens, totals["types"], {word: i for i, (word, _) in enumerate(ranked)}, numbers,
                           GatedModel(inside, max(mass - inside.sum(), SMOOTHING)))
-    sample = texts.where(F.pmod(F.xxhash64(text), F.lit(10_000)) < fraction * 10_000)
+    sample = texts if fraction >= 1 else texts.where(F.pmod(F.xxhash64(text), F.lit(10_000)) < fraction * 10_000)
     for _ in range(rounds):
-        sums = sample.mapInArrow(train_on(model), "i int, total double, tokens bigint").groupBy("i").agg(
-            F.sum("total").alias("total"), F.sum("tokens").alias("tokens")).toArrow()
+        sums = sample.mapInArrow(train_on(model), "i int, total float").groupBy("i").agg(
+            F.sum("total").alias("total")).toArrow()
         if len(sums):
-            flat = np.empty(len(sums), np.float32)
-            flat[sums["i"].to_numpy()] = sums["total"].to_numpy() / sums["tokens"].to_numpy()
+            flat = np.empty(len(sums))
+            flat[sums["i"].to_numpy()] = sums["total"].to_numpy()
+            flat = (flat[:-1] / flat[-1]).astype(np.float32)
             sizes = np.cumsum([w.size for w in model.network.weights])[:-1]
             model.network.weights = [part.reshape(w.shape) for part, w in zip(np.split(flat, sizes), model.network.weights)]
     return model
@@ -112,7 +114,7 @@ def plain(model: LanguageModel) -> LanguageModel:
 
 
 def train_on(model: LanguageModel):
-    """For tasks: train on all texts given, then return every weight times the tokens seen."""
+    """For tasks: train on all texts given, then return every weight times the tokens seen, and last these tokens."""
     model = plain(model)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,10 +126,10 @@ def train_on(model: LanguageModel):
                 model.network.learn(texts, memory)
                 tokens += sum(map(len, texts))
         if tokens:
-            flat = np.concatenate([w.ravel() for w in model.network.weights]).astype(float)
+            flat = np.concatenate([*(w.ravel() for w in model.network.weights), [1]])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(len(flat), dtype=np.int32)), pa.array(flat * tokens),
-                 pa.array(np.full(len(flat), tokens))], ["i", "total", "tokens"])
+                [pa.array(np.arange(len(flat), dtype=np.int32)), pa.array((flat * tokens).astype(np.float32))],
+                ["i", "total"])
 
     return train
 

@@ -68,6 +68,13 @@ def test_counts_are_exact_and_the_network_beats_them(spark):
     assert score > 0.9 * base
 
 
+def test_every_text_trains_the_network(spark):
+    for words in ("one two", "red green", "left right", "up down"):
+        docs = spark.createDataFrame([(f"{words} " * 50,)] * 200, "text string")
+        row = language_model.score_texts(spark, docs.limit(1), language_model.learn(spark, docs)).first()
+        assert row["scored"]["score"] > 0.98 * row["scored"]["base_score"], words
+
+
 def test_untrained_network_equals_the_counts(spark):
     docs = spark.createDataFrame([(t,) for t in made_up_texts(200, 3)], "text string")
     model = language_model.learn(spark, docs, network_words=20, least_share=1e-2, rounds=0)

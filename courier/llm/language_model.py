@@ -2,7 +2,7 @@
 
 Word counts cover every training text and stay in a Spark table.  The most
 frequent words are few by arithmetic and go to every task; the network
-predicts the first of them by number, and all other words as one group whose members are
+predicts them by number, and all rarer words as one group whose members are
 told apart by their counts.
 """
 
@@ -71,13 +71,13 @@ def count_words(texts: DataFrame, held: int = 250_000) -> DataFrame:
     return texts.mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def learn(spark: SparkSession, texts: DataFrame, network_words: int = 2048, least_share: float = 1e-5,
+def learn(spark: SparkSession, texts: DataFrame, network_words: int | None = None, least_share: float = 1e-5,
           fraction: float = 1.0, rounds: int = 1) -> LanguageModel:
     """Count the words of ``texts`` (one column) and train the network.
 
     Frequent are words with at least ``least_share`` of all tokens and at most
     64 bytes, so there are never more than 1 / ``least_share``.  The network
-    knows the first ``network_words`` and learns from every
+    knows all of them, or the first ``network_words``, and learns from every
     text: in each round every task trains on its own texts from a common
     start, and the weights are averaged by the tokens behind them.  A
     ``fraction`` below 1 draws different texts by a hash, each with all its
@@ -91,7 +91,7 @@ def learn(spark: SparkSession, texts: DataFrame, network_words: int = 2048, leas
     end = counts.where(F.length("word") == 0).first()
     ranked = [(b"", end["n"] if end else 0), *sorted(((bytes(r["word"]), r["n"]) for r in known), key=lambda r: (-r[1], r[0]))]
     numbers = np.array([n for _, n in ranked], float)
-    inside = numbers[:-(-network_words // CLASS) * CLASS] + SMOOTHING
+    inside = numbers[:-(-(network_words or len(numbers)) // CLASS) * CLASS] + SMOOTHING
     mass = tokens + SMOOTHING * (totals["types"] + 1)
     model = LanguageModel(counts, tokens, totals["types"], {word: i for i, (word, _) in enumerate(ranked)}, numbers,
                           GatedModel(inside, max(mass - inside.sum(), SMOOTHING)))

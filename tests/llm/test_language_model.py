@@ -75,6 +75,14 @@ def test_every_text_trains_the_network(spark):
         assert row["scored"]["score"] > 0.98 * row["scored"]["base_score"], words
 
 
+def test_the_network_knows_every_frequent_word(spark):
+    docs = spark.createDataFrame([(" ".join(f"w{i}" for i in range(3000)),)] * 4, "text string")
+    model = language_model.learn(spark, docs)
+    numbers, _ = model.encode(b"w0 w1500 w2999")
+    assert len(model.frequent) == 3001
+    assert len(set(model.inputs(numbers))) == 4 and model.inputs(numbers).max() < model.network.other
+
+
 def test_untrained_network_equals_the_counts(spark):
     docs = spark.createDataFrame([(t,) for t in made_up_texts(200, 3)], "text string")
     model = language_model.learn(spark, docs, network_words=20, least_share=1e-2, rounds=0)

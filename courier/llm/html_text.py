@@ -43,6 +43,9 @@ OTHER_NAMES = set(
     "signup login search form share sharing social related recommended "
     "comment comments disqus respond reply replies discussion".split())
 ARTICLE = {"article", "main"}
+# What a word inside a marked article counts, against 1 elsewhere; and what a stretch pays to cross an article's edge.
+ARTICLE_WORD = 1.5
+ARTICLE_EDGE = 20.0
 
 
 def is_other(tag: str, rest: str, in_article: bool) -> bool:
@@ -115,22 +118,26 @@ def read_blocks(page: str) -> Iterator[tuple[str, list[tuple[str, bool]], bool,
 def main_text(page: str, weights: dict[str, float], other_tag: float = -1.0) -> str:
     """The blocks of the best-scoring stretch, joined by line breaks.
 
-    Where a page marks an article, only text inside it can score, and tags
-    inside it cost next to nothing.
+    Words inside a marked article count more than others, and a stretch seldom
+    crosses an article's edge.  So a marked article wins over somewhat longer
+    text beside it, but short teasers marked as articles don't hide the story.
     """
     blocks = list(read_blocks(page))
-    marked = any(ok and inside and text for text, _, ok, inside in blocks)
+    was_inside = False
     best = total = 0.0
     first = start = stop = 0
     for i, (text, tags, ok, inside) in enumerate(blocks):
-        total += sum(-0.01 if inside else weights.get(tag, other_tag) for tag, other in tags if not other)
+        total += sum(weights.get(tag, other_tag) for tag, other in tags if not other)
+        if inside != was_inside:
+            total -= ARTICLE_EDGE
+            was_inside = inside
         if total <= 0:
             total, first = 0.0, i
-        if ok and (inside or not marked):
-            total += len(text.split())
+        if ok:
+            total += len(text.split()) * (ARTICLE_WORD if inside else 1)
         if total > best:
             best, start, stop = total, first, i + 1
-    return "\n".join(text for text, _, ok, inside in blocks[start:stop] if text and ok and (inside or not marked))
+    return "\n".join(text for text, _, ok, _ in blocks[start:stop] if text and ok)
 
 
 def learn_tag_weights(pages: DataFrame, page: str = "html", sample: int = 2000) -> dict[str, float]:

@@ -24,6 +24,14 @@ def test_page_without_marked_article():
     assert html_text.main_text(page, WEIGHTS) == "One two three four five six.\nSeven eight nine ten."
 
 
+def test_story_beside_teasers_marked_as_articles():
+    story = "\n".join(f"Part {i} of the story has these nine words." for i in range(8))
+    cards = "".join(f"<article><h3><a>Teaser {i}</a></h3><p>Read more of this.</p></article>" for i in range(4))
+    told = "".join(f"<p>{line}</p>" for line in story.split("\n"))
+    for page in (f"<div>{told}</div><div>{cards}</div>", f"<div>{cards}</div><div>{told}</div>"):
+        assert html_text.main_text(page, WEIGHTS) == story
+
+
 def test_odd_pages(spark):
     pages = [None, "", "plain words", "<p", "<p>a < b & c", "<script>x", "<article></article>", "<b>&#233;&eacute;&amp",
              "<div class=\"x>open quote", "<p>" + "w " * 100_000, "<" * 50_000]

@@ -4,7 +4,9 @@ A page is read as a row of text blocks with tags between them.  Words score
 positive and tags negative; one linear scan finds the contiguous stretch with
 the highest sum.  The weights of the tags come from pages that mark their
 article themselves: a tag that stands outside articles costs more.  Menus,
-adverts, comments and the like are left out wherever they stand.
+forms and the like are left out wherever they stand.  Parts that only their
+names call adverts, comments and so on count against a stretch, unless they
+hold an article, or most of the page's words under a name that says more.
 """
 
 from __future__ import annotations
@@ -34,7 +36,7 @@ INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i i
              "samp small span strike strong sub sup time tt u var wbr".split())
 # Elements that hold no article text.
 OTHER_PARTS = set("head nav footer aside form menu dialog button select".split())
-# Words in an element's class, id or role that tell the same.
+# Words in an element's class, id or role that hint at the same.
 OTHER_NAMES = set(
     "ad ads adv advert adverts advertisement advertising banner sponsor sponsored promo promotion promoted "
     "nav navbar navigation menu breadcrumb breadcrumbs pagination pager toc "
@@ -46,30 +48,61 @@ ARTICLE = {"article", "main"}
 # What a word inside a marked article counts, against 1 elsewhere; and what a stretch pays to cross an article's edge.
 ARTICLE_WORD = 1.5
 ARTICLE_EDGE = 20.0
+# What a word counts in a part that its name calls something else.
+NAMED_WORD = -0.1
 
 
-def is_other(tag: str, rest: str, in_article: bool) -> bool:
+# The parts around a place that may be left out: OTHER for one by its tag, and a number for each with a telling name,
+# below OTHER if its names say nothing else.
+Parts = frozenset[int]
+OTHER = -1
+
+
+def is_other(tag: str, in_article: bool) -> bool:
     """Whether an element holds something else than article text. A header inside an article belongs to it."""
-    if tag in OTHER_PARTS or tag == "header" and not in_article:
-        return True
-    if tag in ("html", "body") or "=" not in rest:
-        return False
-    names = " ".join("".join(m) for m in NAMES.findall(rest)).lower()
-    return not OTHER_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
+    return tag in OTHER_PARTS or tag == "header" and not in_article
+
+
+def named_part(tag: str, rest: str, in_article: bool, number: int) -> Parts:
+    """The part that an element begins if its names hint at something else than article text."""
+    if tag in ("html", "body") or tag in ARTICLE or "=" not in rest:
+        return frozenset()
+    names = set(re.findall("[a-z]+", " ".join("".join(m) for m in NAMES.findall(rest)).lower()))
+    if OTHER_NAMES.isdisjoint(names - {"header"} if in_article else names):
+        return frozenset()
+    return frozenset([OTHER - 1 - number if names <= OTHER_NAMES else number])
 
 
-def read_blocks(page: str) -> Iterator[tuple[str, list[tuple[str, bool]], bool, bool]]:
-    """Each block of a page: its text, the tags before it, whether it may be article text, whether it is in an article.
+def read_blocks(page: str) -> list[tuple[str, list[tuple[str, bool]], float, bool]]:
+    """Each block of a page: its text, the tags before it, what a word of it counts, whether it is in an article.
 
     With each tag comes whether it belongs to a part that is left out anyway.
     """
-    open_elements: list[tuple[str, bool]] = []  # name; whether it or one around it holds something else
+    blocks = list(split_page(page))
+    words: Counter[int] = Counter()  # of each named part; under OTHER, of the page
+    for text, _, parts, _, _ in blocks:
+        if OTHER not in parts:
+            words.update(dict.fromkeys([*parts, OTHER], len(text.split())))
+    wrappers = blocks[-1][4] | {part for part, n in words.items() if part > OTHER and 2 * n > words[OTHER]}
+    return [(text, [(tag, bool(own - wrappers)) for tag, own in tags],
+             0.0 if OTHER in parts else NAMED_WORD if parts - wrappers else ARTICLE_WORD if inside else 1.0, inside)
+            for text, tags, parts, inside, _ in blocks]
+
+
+def split_page(page: str) -> Iterator[tuple[str, list[tuple[str, Parts]], Parts, bool, Parts]]:
+    """Each block: its text, the tags before it with the parts around them, its own parts, whether it is in an article.
+
+    Last come the named parts in which an article has begun so far.
+    """
+    open_elements: list[tuple[str, Parts]] = []
     text: list[str] = []
-    tags: list[tuple[str, bool]] = []
-    articles = at = 0
+    tags: list[tuple[str, Parts]] = []
+    articles = at = named = 0
+    around_article: Parts = frozenset()
 
-    def block() -> tuple[str, list[tuple[str, bool]], bool, bool]:
-        out = " ".join(html.unescape("".join(text)).split()), tags[:], not (open_elements and open_elements[-1][1]), articles > 0
+    def block() -> tuple[str, list[tuple[str, Parts]], Parts, bool, Parts]:
+        out = (" ".join(html.unescape("".join(text)).split()), tags[:], open_elements[-1][1] if open_elements else frozenset(),
+               articles > 0, around_article)
         text.clear()
         tags.clear()
         return out
@@ -80,19 +113,24 @@ def read_blocks(page: str) -> Iterator[tuple[str, list[tuple[str, bool]], bool,
         at = match.end()
         if match["tag"] is None:
             continue
-        tag, inside = match["tag"].lower(), bool(open_elements and open_elements[-1][1])
-        other = not match["end"] and is_other(tag, match["rest"], articles > 0)
+        tag, inside = match["tag"].lower(), open_elements[-1][1] if open_elements else frozenset()
+        other: Parts = frozenset()
+        if not match["end"]:
+            if is_other(tag, articles > 0):
+                other = frozenset([OTHER])
+            elif other := named_part(tag, match["rest"], articles > 0, named):
+                named += 1
         if tag in INLINE and not other and not (match["end"] and inside):
             if tag == "br":
                 text.append(" ")
-            tags.append((tag, inside or other))
+            tags.append((tag, inside))
             if not match["end"] and tag not in VOID:
                 open_elements.append((tag, inside))
                 continue
         else:
             if text:
                 yield block()
-            tags.append((tag, inside or other))
+            tags.append((tag, inside | other))
         if match["end"]:
             for i in range(len(open_elements) - 1, -1, -1):
                 if open_elements[i][0] == tag:
@@ -108,9 +146,11 @@ def read_blocks(page: str) -> Iterator[tuple[str, list[tuple[str, bool]], bool,
                     i -= 1
                 if i and open_elements[i - 1][0] == "p":
                     del open_elements[i - 1:]
-            around = bool(open_elements and open_elements[-1][1])
-            open_elements.append((tag, around or other))
-            articles += tag in ARTICLE
+            around = open_elements[-1][1] if open_elements else frozenset()
+            open_elements.append((tag, around | other))
+            if tag in ARTICLE:
+                articles += 1
+                around_article |= around - {OTHER}
     text.append(page[at:])
     yield block()
 
@@ -122,22 +162,21 @@ def main_text(page: str, weights: dict[str, float], other_tag: float = -1.0) ->
     crosses an article's edge.  So a marked article wins over somewhat longer
     text beside it, but short teasers marked as articles don't hide the story.
     """
-    blocks = list(read_blocks(page))
+    blocks = read_blocks(page)
     was_inside = False
     best = total = 0.0
     first = start = stop = 0
-    for i, (text, tags, ok, inside) in enumerate(blocks):
+    for i, (text, tags, worth, inside) in enumerate(blocks):
         total += sum(weights.get(tag, other_tag) for tag, other in tags if not other)
         if inside != was_inside:
             total -= ARTICLE_EDGE
             was_inside = inside
         if total <= 0:
             total, first = 0.0, i
-        if ok:
-            total += len(text.split()) * (ARTICLE_WORD if inside else 1)
+        total += len(text.split()) * worth
         if total > best:
             best, start, stop = total, first, i + 1
-    return "\n".join(text for text, _, ok, _ in blocks[start:stop] if text and ok)
+    return "\n".join(text for text, _, worth, _ in blocks[start:stop] if text and worth > 0)
 
 
 def learn_tag_weights(pages: DataFrame, page: str = "html", sample: int = 2000) -> dict[str, float]:

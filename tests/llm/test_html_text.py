@@ -32,6 +32,17 @@ def test_story_beside_teasers_marked_as_articles():
         assert html_text.main_text(page, WEIGHTS) == story
 
 
+def test_names_do_not_drop_what_holds_the_article():
+    text = "<p>One two three four five six.</p><p>Seven eight nine ten.</p>"
+    lines = "One two three four five six.\nSeven eight nine ten."
+    for page in (f'<div class="content has-sidebar"><article>{text}</article></div>',
+                 f'<div class="content has-sidebar">{text}</div><div class="ad">Buy now</div>',
+                 f'<main class="search-results">{text}</main>'):
+        assert html_text.main_text(page, WEIGHTS) == lines, page
+    page = f'<article><header class="entry-header"><h1>The title</h1></header>{text}<div class="ad">Buy now</div></article>'
+    assert html_text.main_text(page, WEIGHTS) == f"The title\n{lines}"
+
+
 def test_odd_pages(spark):
     pages = [None, "", "plain words", "<p", "<p>a < b & c", "<script>x", "<article></article>", "<b>&#233;&eacute;&amp",
              "<div class=\"x>open quote", "<p>" + "w " * 100_000, "<" * 50_000]

@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from courier.llm import jobs, language_id
 
 
@@ -28,6 +29,20 @@ def test_odd_texts(spark):
     assert kept.count() == 3
 
 
+def test_languages_without_a_dictionary_are_rejected(spark, sf_dir):
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text", "lang")
+    # Made-up sentences in Polish, Finnish, Turkish and Hungarian.
+    others = ["W naszym ogrodzie rosną stare drzewa, a dzieci bawią się tam każdego dnia po szkole.",
+              "Puutarhassamme kasvaa vanhoja puita, ja lapset leikkivät siellä joka päivä koulun jälkeen.",
+              "Bahçemizde yaşlı ağaçlar büyür ve çocuklar her gün okuldan sonra orada oynar.",
+              "A kertünkben öreg fák nőnek, és a gyerekek minden nap ott játszanak iskola után."]
+    unknown = spark.createDataFrame([(text,) for text in others], "text string").select(
+        F.lit(None).cast(docs.schema["doc_id"].dataType).alias("doc_id"), "text", F.lit(None).cast("string").alias("lang"))
+    kept = corpus_pipeline.identify_language(spark, docs.union(unknown), sf_dir).select("doc_id").collect()
+    assert all(row["doc_id"] is not None for row in kept)
+    assert len(kept) > 0.95 * docs.count()
+
+
 def test_without_labelled_rows_everything_is_undetermined(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string")
     assert language_id.learn_dictionaries(empty) == {}

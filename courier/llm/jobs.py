@@ -12,8 +12,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courier.llm import (decontaminate, exact_dedup, html_text, language_id, language_model, packing, personal_data,
-                         secrets, simhash, token_counts)
+from courier.llm import (decontaminate, exact_dedup, html_text, language_id, language_model, lexical_search, packing,
+                         personal_data, secrets, simhash, token_counts, vector_search)
 from courier.llm.common import span_digest, span_text
 
 SEQUENCE_TOKENS = 4096
@@ -127,3 +127,17 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     found = language_model.score_texts(spark, docs, model)
     return found.select("doc_id", "held_out", "scored.n_tokens", "scored.n_known", F.lit(model.tokens).cast("bigint").alias("train_tokens"),
                         "scored.base_score", "scored.score")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 nearest other embeddings of every hundredth one, by the inner product of components scaled by 1024."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet").select(
+        F.col("vec_id").alias("id"), vector_search.scaled(F.col("embedding"), 1024).alias("vector"))
+    found = vector_search.find_nearest(vectors, vectors.where(F.col("id") % 100 == 0))
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def benchmark_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 documents that match the text of each benchmark item best."""
+    benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
+    return lexical_search.rank_documents(spark, documents(spark, folder), benchmark).withColumnRenamed("query_id", "item_id")

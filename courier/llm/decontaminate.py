@@ -167,17 +167,15 @@ def search_block(text: Column, earlier: Column, items: list[tuple[str, bytes]],
     def found(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         phrases = Phrases(items, window)
         for texts, before in batches:
-            rows, shard, held = [], [], 0
-            for text in utf8(texts):
+            rows, shard, held = [], [], 0  # of searched texts only the number of words and what was found stay
+            for at, text in enumerate(text for i in range(0, len(texts), 500) for text in utf8(texts.slice(i, 500))):
                 shard.append(phrases.encode(text))
                 held += len(shard[-1][1])
-                if held >= shard_symbols:
-                    rows += zip(shard, phrases.find(shard))
+                if held >= shard_symbols or at == len(texts) - 1:
+                    rows += [(n_words, *own) for (n_words, _, _), own in zip(shard, phrases.find(shard))]
                     shard, held = [], 0
-            if shard:
-                rows += zip(shard, phrases.find(shard))
             out = []
-            for ((n_words, _, _), (spans, met)), old in zip(rows, before.to_pylist()):
+            for (n_words, spans, met), old in zip(rows, before.to_pylist()):
                 if old:
                     places = [np.arange(s["start"], s["end"]) for s in [*spans, *old["spans"]]]
                     spans, met = merged(np.unique(np.concatenate([np.zeros(0, np.int64), *places]))), met.union(old["items"])
@@ -190,7 +188,7 @@ def search_block(text: Column, earlier: Column, items: list[tuple[str, bytes]],
 
 def find_passages(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, found: str = "found", text: str = "text",
                   item_id: str = "item_id", item_text: str = "text", window: int = 10,
-                  block_bytes: int = 32_000_000, shard_symbols: int = 1_000_000) -> DataFrame:
+                  block_bytes: int = 32_000_000, shard_symbols: int = 250_000) -> DataFrame:
     """``docs`` with the column ``found``: n_words, the merged spans of words to remove, and the items they come from.
 
     A passage is any run of ``window`` words that a benchmark item has, or a

@@ -35,7 +35,7 @@ class WordIds:
     parts met before.
     """
 
-    def __init__(self, path: str, most_bytes: int = 250_000_000):
+    def __init__(self, path: str, most_bytes: int = 80_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks keep the cores busy already
         self.tokenizer, self.known, self.most_bytes, self.held = Tokenizer.from_file(path), {}, most_bytes, 0
         vocabulary = self.tokenizer.get_vocab()

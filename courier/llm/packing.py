@@ -32,12 +32,14 @@ class WordIds:
 
     For vocabularies that drop white space and case, the ids of a text are
     those of its parts in order.  About ``most_bytes`` of memory hold the
-    parts met before.
+    parts met before: when half of it is full, those not met since the last
+    such time are forgotten.
     """
 
     def __init__(self, path: str, most_bytes: int = 80_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks keep the cores busy already
-        self.tokenizer, self.known, self.most_bytes, self.held = Tokenizer.from_file(path), {}, most_bytes, 0
+        self.tokenizer, self.most_bytes = Tokenizer.from_file(path), most_bytes
+        self.known, self.older, self.held = {}, {}, 0
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
@@ -64,12 +66,15 @@ class WordIds:
         """Little-endian unsigned 32-bit ids of each text."""
         # Special tokens are told by their case, so texts that may hold one keep it.
         split = [(t if "<|" in t else t.encode().lower().decode()).replace("\n", " ").split(" ") for t in texts]
-        if self.held > self.most_bytes:
-            self.known.clear()
-            self.held = 0
+        if self.held > self.most_bytes / 2:
+            self.known, self.older, self.held = {}, self.known, 0
         found = [list(map(self.known.get, parts)) for parts in split]
         gaps = [[i for i, ids in enumerate(own) if ids is None] for own in found]
-        self.learn({parts[i] for parts, own in zip(split, gaps) for i in own})
+        new = {parts[i] for parts, own in zip(split, gaps) for i in own}
+        again = {part: self.older[part] for part in new if part in self.older}
+        self.known.update(again)
+        self.held += sum(2 * len(part) + 200 for part in again)
+        self.learn(new.difference(again))
         for parts, own, places in zip(split, found, gaps):
             for i in places:
                 own[i] = self.known[parts[i]]

@@ -1,9 +1,8 @@
-"""Per-document helpers for manifest trees (maps, lists and scalars).
+"""Reading manifest texts (YAML or JSON) as trees, and trees as leaves.
 
-These run inside Spark tasks on one document at a time: parse YAML or
-JSON text, flatten a tree into leaves, deep-merge a patch, and read the
-job identity and executor sizes.  Everything relational around them
-(joins, ordering, folding, counting) is done by Spark.
+These run inside Spark tasks on one text at a time.  Everything that is done
+with a document afterwards works on its leaves, as column expressions (see
+``functions/leaves.py``).
 
 Scalars are typed JSON-style only: integers, decimals and exponents become
 numbers, ``true``/``false`` booleans and ``null``/empty values null; every
@@ -18,37 +17,21 @@ import re
 
 import yaml
 
-try:
-    _BaseLoader = yaml.CSafeLoader
-except AttributeError:
-    _BaseLoader = yaml.SafeLoader
+Loader = getattr(yaml, "CSafeLoader", yaml.SafeLoader)
 
-DEFAULT_NAMESPACE = "gorkube"
-RESULT_DIR_PLACEHOLDER = "#{result_dir}"
-MAX_MERGE_DEPTH = 8
+INT = re.compile(r"-?(?:0|[1-9][0-9]*)")
+FLOAT = re.compile(r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]*)?(?:[eE][-+]?[0-9]+)?")
+WORDS = {"": None, "null": None, "true": True, "false": False}
+TAG = "tag:yaml.org,2002:"
+MOST_SEGMENTS = 20_000_000  # of all paths in one document
 
 
-class JsonStyleLoader(_BaseLoader):
-    """YAML loader that types only JSON-style scalars."""
+class Whole(str):
+    """An integer with too many digits to be worth converting."""
 
 
-JsonStyleLoader.yaml_implicit_resolvers = {}
-JsonStyleLoader.add_implicit_resolver(
-    "tag:yaml.org,2002:null", re.compile(r"^(?:null|)$"), ["n", ""])
-JsonStyleLoader.add_implicit_resolver(
-    "tag:yaml.org,2002:bool", re.compile(r"^(?:true|false)$"), ["t", "f"])
-JsonStyleLoader.add_implicit_resolver(
-    "tag:yaml.org,2002:int", re.compile(r"^-?(?:0|[1-9][0-9]*)$"), list("-0123456789"))
-JsonStyleLoader.add_implicit_resolver(
-    "tag:yaml.org,2002:float",
-    re.compile(r"^-?(?:0|[1-9][0-9]*)(?:\.[0-9]*)?(?:[eE][-+]?[0-9]+)?$"),
-    list("-0123456789"))
-JsonStyleLoader.add_constructor(
-    "tag:yaml.org,2002:int", lambda loader, node: int(loader.construct_scalar(node)))
-JsonStyleLoader.add_constructor(
-    "tag:yaml.org,2002:float", lambda loader, node: float(loader.construct_scalar(node)))
-JsonStyleLoader.add_constructor(
-    "tag:yaml.org,2002:bool", lambda loader, node: loader.construct_scalar(node) == "true")
+def whole(text: str) -> int | Whole:
+    return int(text) if len(text) < 1000 else Whole(text)
 
 
 class DocumentError(ValueError):
@@ -88,7 +71,7 @@ def kind_of(value) -> str:
         return "null"
     if isinstance(value, bool):
         return "boolean"
-    if isinstance(value, int):
+    if isinstance(value, (int, Whole)):
         return "int"
     if isinstance(value, float):
         return "double"
@@ -121,33 +104,64 @@ def text_of(value) -> str | None:
     return str(value)
 
 
-def _normalise(tree):
-    """The tree with text keys, and with other scalars than JSON has as text."""
-    root = [tree]
-    places = [(root, 0)]
-    while places:
-        holder, at = places.pop()
-        node = holder[at]
-        if isinstance(node, dict):
-            holder[at] = {k if isinstance(k, str) else "null" if k is None else text_of(k): v for k, v in node.items()}
-            places += [(holder[at], k) for k in holder[at]]
-        elif isinstance(node, list):
-            holder[at] = list(node)
-            places += [(holder[at], i) for i in range(len(node))]
-        elif node is not None and not isinstance(node, (bool, int, float, str)):
-            holder[at] = str(node)
-    return root[0]
-
-
-def _documents(text: str) -> list:
+def scalar(event: yaml.ScalarEvent):
+    """The value of a YAML scalar. Quoted ones are strings, whatever they look like."""
+    text, tag = event.value, event.tag
+    if tag in ("!", TAG + "str") or tag is None and not event.implicit[0]:
+        return text
+    if tag not in (None, TAG + "int", TAG + "float", TAG + "bool", TAG + "null"):
+        raise DocumentError(f"unknown tag {tag}")
+    if text in WORDS:
+        return WORDS[text]
+    return whole(text) if INT.fullmatch(text) else float(text) if FLOAT.fullmatch(text) else text
+
+
+def yaml_documents(text: str) -> list:
+    """The trees of a YAML text, built from the parser's events so that no nesting is too deep."""
+    documents, open_nodes, anchors = [], [], {}
+
+    def place(value) -> None:
+        if not open_nodes:
+            documents.append(value)
+            return
+        node, key = open_nodes[-1]
+        if isinstance(node, list):
+            node.append(value)
+        elif key is not None:
+            node[key] = value
+            open_nodes[-1][1] = None
+        elif isinstance(value, (dict, list)):
+            raise DocumentError("a key is a map or list")
+        else:
+            open_nodes[-1][1] = "null" if value is None else text_of(value)
+
+    for event in yaml.parse(text, Loader=Loader):
+        if isinstance(event, yaml.CollectionEndEvent):
+            open_nodes.pop()
+        elif isinstance(event, yaml.AliasEvent):
+            if event.anchor not in anchors:
+                raise DocumentError(f"unknown anchor {event.anchor}")
+            place(anchors[event.anchor])
+        elif isinstance(event, yaml.NodeEvent):
+            value = (scalar(event) if isinstance(event, yaml.ScalarEvent)
+                     else {} if isinstance(event, yaml.MappingStartEvent) else [])
+            if event.anchor:
+                anchors[event.anchor] = value
+            place(value)
+            if isinstance(value, (dict, list)):
+                open_nodes.append([value, None])
+    return documents
+
+
+def documents(text: str) -> list:
     """The documents of a JSON or YAML text. JSON escapes of half a character are no text."""
     try:
-        tree = json.loads(text, parse_constant=str)
+        tree = json.loads(text, parse_constant=str, parse_int=whole)
         if "\\u" in text:
             json.dumps(tree, ensure_ascii=False).encode()
         return [tree]
     except (ValueError, RecursionError):
-        return list(yaml.load_all(text, Loader=JsonStyleLoader))
+        return yaml_documents(text)
 
 
 def load_document(text: str | None) -> tuple[str, str | None, object]:
@@ -160,10 +174,10 @@ def load_document(text: str | None) -> tuple[str, str | None, object]:
     if text is None:
         return "missing", "template text is missing", None
     try:
-        docs = _documents(text)
-        if len(docs) != 1:
-            return "invalid", f"expected exactly one document, found {len(docs)}", None
-        tree = _normalise(docs[0])
+        found = documents(text)
+        if len(found) != 1:
+            return "invalid", f"expected exactly one document, found {len(found)}", None
+        tree = found[0]
     except (yaml.YAMLError, DocumentError, RecursionError, TypeError, ValueError) as exc:
         message = str(exc).strip() or type(exc).__name__
         return "invalid", f"cannot parse document: {message}", None
@@ -172,142 +186,30 @@ def load_document(text: str | None) -> tuple[str, str | None, object]:
     return "ok", None, tree
 
 
-def leaves(tree) -> list[dict]:
-    """Every scalar, empty map and empty list with its path and pattern.
+def leaves(tree, under: str | None = None) -> list[dict]:
+    """Every scalar, empty map and empty list, with its place; only those beneath the key ``under`` if given.
 
-    List positions appear in ``path`` as decimal text and in ``pattern``
-    as '*'.
+    ``path`` has map keys and list positions as text, ``pattern`` the same
+    with '*' for positions.  ``head`` writes the keys up to the first list,
+    each after its length, so that one head begins with another just if the
+    keys do; ``listed`` says whether a list follows.
     """
     out: list[dict] = []
-    stack = [(tree, [], [])]
+    stack = [(tree if under is None else {under: tree[under]} if under in tree else {}, [], [], "", False)]
+    segments = 0
     while stack:
-        node, path, pattern = stack.pop()
+        node, path, pattern, head, listed = stack.pop()
+        segments += len(path)
+        if segments > MOST_SEGMENTS:
+            raise DocumentError("document is too large or contains itself")
         if isinstance(node, dict) and node:
-            for k in reversed(list(node)):
-                stack.append((node[k], path + [k], pattern + [k]))
+            for k in reversed(node):
+                stack.append((node[k], path + [k], pattern + [k], head if listed else f"{head}{len(k)}:{k}", listed))
         elif isinstance(node, list) and node:
             for i in range(len(node) - 1, -1, -1):
-                stack.append((node[i], path + [str(i)], pattern + ["*"]))
+                stack.append((node[i], path + [str(i)], pattern + ["*"], head, True))
         else:
             kind = kind_of(node)
             value = None if kind in ("empty_map", "empty_list") else text_of(node)
-            out.append({"path": path, "pattern": pattern, "kind": kind, "value": value})
-    return out
-
-
-def identity(tree: dict, default_namespace: str = DEFAULT_NAMESPACE):
-    """(name, namespace, error) of a parsed manifest.
-
-    The namespace defaults only when its key is absent; a present null is
-    an error, as are a missing metadata map and a missing or null name.
-    """
-    metadata = tree.get("metadata")
-    if not isinstance(metadata, dict):
-        return None, None, ("metadata is missing" if "metadata" not in tree
-                            else "metadata is not a map")
-    if metadata.get("name") is None:
-        return None, None, "metadata.name is missing or null"
-    if "namespace" in metadata:
-        if metadata["namespace"] is None:
-            return None, None, "metadata.namespace is null"
-        namespace = text_of(metadata["namespace"])
-    else:
-        namespace = default_namespace
-    return text_of(metadata["name"]), namespace, None
-
-
-def substitute_placeholder(tree: dict, value: str = "",
-                           placeholder: str = RESULT_DIR_PLACEHOLDER):
-    """Replace the first ``spec.arguments`` element equal to the placeholder.
-
-    Returns the replaced 0-based index, or None; changes ``tree`` in place.
-    """
-    spec = tree.get("spec")
-    if not isinstance(spec, dict) or not isinstance(spec.get("arguments"), list):
-        return None
-    args = spec["arguments"]
-    for i, item in enumerate(args):
-        if isinstance(item, str) and item == placeholder:
-            args[i] = value
-            return i
-    return None
-
-
-_INT_TEXT = re.compile(r"[+-]?[0-9]+")
-INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
-
-
-def coerce_executor(tree: dict) -> str | None:
-    """Turn string ``spec.executor.cores``/``instances`` into integers.
-
-    Only strings change; a string that is not an optional sign and ASCII
-    digits within 32 bits is an error (returned as text).  In place.
-    """
-    spec = tree.get("spec")
-    if not isinstance(spec, dict) or not isinstance(spec.get("executor"), dict):
-        return None
-    executor = spec["executor"]
-    for key in ("cores", "instances"):
-        value = executor.get(key)
-        if isinstance(value, str):
-            if not _INT_TEXT.fullmatch(value) or not INT_MIN <= int(value) <= INT_MAX:
-                return f"spec.executor.{key} is not an integer: {value!r}"
-            executor[key] = int(value)
-    return None
-
-
-def size_kind(executor: dict, key: str) -> str:
-    if key not in executor:
-        return "absent"
-    kind = kind_of(executor[key])
-    return kind if kind in ("int", "double", "boolean") else "other"
-
-
-def build_patch(assignments) -> dict:
-    """Nest (path, value) assignments whose paths are prefix-free."""
-    root: dict = {}
-    for path, value in assignments:
-        node = root
-        for segment in path[:-1]:
-            child = node.get(segment)
-            if not isinstance(child, dict):
-                child = {}
-                node[segment] = child
-            node = child
-        node[path[-1]] = value
-    return root
-
-
-def deep_merge(base: dict, patch: dict, max_depth: int = MAX_MERGE_DEPTH,
-               depth: int = 1) -> dict:
-    """Merge ``patch`` into a copy of ``base``.
-
-    Two maps merge recursively, two lists concatenate (base first), and
-    otherwise the patch value wins.  A null patch value, or maps that still
-    overlap below ``max_depth`` nested maps, raise DocumentError.
-    """
-    if depth > max_depth:
-        raise DocumentError(f"merge reaches deeper than {max_depth} nested maps")
-    out = dict(base)
-    for key, new in patch.items():
-        if new is None:
-            raise DocumentError(f"patch value for {key!r} is null")
-        old = out.get(key)
-        if isinstance(old, dict) and isinstance(new, dict):
-            out[key] = deep_merge(old, new, max_depth, depth + 1)
-        elif isinstance(old, list) and isinstance(new, list):
-            out[key] = old + new
-        else:
-            out[key] = new
+            out.append({"path": path, "pattern": pattern, "head": head, "listed": listed, "kind": kind, "value": value})
     return out
-
-
-def assignment_value(kind: str, value: str | None, items):
-    """Rebuild a typed override value from its Spark representation."""
-    if kind == "int":
-        return int(value)
-    if kind == "double":
-        return float(value)
-    if kind == "list":
-        return list(items) if items is not None else []
-    return value

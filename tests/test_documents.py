@@ -1,8 +1,10 @@
 import datetime as dt
+import random
 
 import pytest
 
 from courier.functions import documents as docs
+from courier.functions import leaves
 from courier.operators import documents as dc
 from courier.operators import overrides as ov
 from courier.plans import render
@@ -53,30 +55,136 @@ def test_plain_decimal(x, text):
     assert docs.plain_decimal(x) == text
 
 
-@pytest.mark.parametrize("base,patch,result", [
-    ({"a": {"x": 1}}, {"a": {"y": 2}}, {"a": {"x": 1, "y": 2}}),
-    ({"a": [1, 2]}, {"a": [2, 3]}, {"a": [1, 2, 2, 3]}),
-    ({"a": {"x": 1}}, {"a": 5}, {"a": 5}),
-    ({"a": [1]}, {"a": {"x": 1}}, {"a": {"x": 1}}),
-    ({"a": {"x": 1}}, {"a": {}}, {"a": {"x": 1}}),
-    ({"a": None, "b": None}, {"a": 1}, {"a": 1, "b": None}),
-    ({}, {"a": {"x": None}}, {"a": {"x": None}}),
-])
-def test_deep_merge(base, patch, result):
-    assert docs.deep_merge(base, patch) == result
-
-
-def test_merge_errors():
-    with pytest.raises(docs.DocumentError):
-        docs.deep_merge({"a": 1}, {"a": None})
-    deep_base, deep_patch = {}, {}
-    b, p = deep_base, deep_patch
-    for i in range(9):
-        b["k"] = {"v": i}
-        p["k"] = {"w": i}
-        b, p = b["k"], p["k"]
-    with pytest.raises(docs.DocumentError):
-        docs.deep_merge(deep_base, deep_patch)
+def test_plain_decimal_column_equals_python(spark):
+    rng = random.Random(3)
+    values = [0.0, -0.0, 0.1, 1e22, 5e-324, 1.7976931348623157e308, 123456789.125, -1e-7] + [
+        rng.choice([1, -1]) * round(rng.random(), rng.randrange(1, 17)) * 10.0 ** rng.randrange(-30, 30) for _ in range(500)]
+    rows = spark.createDataFrame([(v,) for v in values], "x double").select("x", leaves.plain_decimal("x").alias("text")).collect()
+    for r in rows:
+        assert float(r.text) == r.x
+        assert len(r.text) <= len(docs.plain_decimal(r.x)) + 1  # Java may know one digit more than the shortest form
+    assert sum(r.text == docs.plain_decimal(r.x) for r in rows) > 0.95 * len(rows)
+
+
+def merge_trees(base, patch, depth=1):
+    """The merge on trees: maps merge, lists are joined, otherwise the patch wins. None stands for an error."""
+    if depth > 8:
+        return None
+    out = dict(base)
+    for key, new in patch.items():
+        old = out.get(key)
+        if isinstance(old, dict) and isinstance(new, dict):
+            new = merge_trees(old, new, depth + 1)
+        elif isinstance(old, list) and isinstance(new, list):
+            new = old + new
+        if new is None:
+            return None
+        out[key] = new
+    return out
+
+
+def tree_of(assignments):
+    root = {}
+    for path, _, value in assignments:
+        node = root
+        for key in path[:-1]:
+            node = node.setdefault(key, {})
+        node[path[-1]] = value
+    return root
+
+
+def merge_columns(spark, pairs):
+    """Leaves and errors of merging (tree, [(path, kind, value)]) pairs by column expressions."""
+    rows = [(i, docs.leaves(base), [(path, kind, value if kind != "list" else None, None, value if kind == "list" else None)
+                                    for path, kind, value in patch]) for i, (base, patch) in enumerate(pairs)]
+    df = spark.createDataFrame(rows, f"i int, base array<{leaves.LEAF}>, survivors array<struct<path: array<string>, kind: string, "
+                                     "value: string, double_value: double, items: array<string>>>")
+    df = df.withColumn("patch", leaves.patch_of("survivors"))
+    return df.select("i", leaves.merged("base", "patch").alias("found"), leaves.merge_error("base", "patch", 8).alias("error"))
+
+
+def leaf_set(found):
+    return sorted((tuple(x["path"]), x["kind"], x["value"]) for x in found)
+
+
+def test_merge_equals_merging_trees(spark):
+    rng = random.Random(11)
+    keys = ["a", "b", "*", "0", "", "a.b", "1:a"]
+
+    def tree(depth):
+        kind = rng.random()
+        if depth and kind < 0.55:
+            return {k: tree(depth - 1) for k in rng.sample(keys, rng.randrange(0, 4))}
+        return [tree(depth - 1) for _ in range(rng.randrange(0, 3))] if depth and kind < 0.75 else rng.choice(["x", "", None, "1"])
+
+    def patch():
+        out = []
+        for _ in range(rng.randrange(0, 4)):
+            path = [rng.choice(keys) for _ in range(rng.randrange(1, 4))]
+            if not any(p[:len(path)] == path or path[:len(p)] == p for p, _, _ in out):
+                out.append((path, "list", [rng.choice(["p", None]) for _ in range(rng.randrange(0, 3))])
+                           if rng.random() < 0.4 else (path, "string", rng.choice(["v", ""])))
+        return out
+
+    pairs = [({k: tree(3) for k in rng.sample(keys, rng.randrange(0, 5))}, patch()) for _ in range(1500)]
+    for r in merge_columns(spark, pairs).collect():
+        base, own = pairs[r.i]
+        assert r.error is None
+        assert leaf_set(r.found) == leaf_set(docs.leaves(merge_trees(base, tree_of(own)))), (base, own)
+
+
+def test_merge_errors(spark):
+    nested = lambda depth, inner: nested(depth - 1, {"k": inner}) if depth else inner
+    path = lambda n: ["k"] * (n - 1) + ["w"]
+    pairs = [({"a": "1"}, [(["a"], "string", None)]), *[(nested(n, {"v": "1"}), [(path(m), "string", "2")])
+                                                       for n in (6, 7, 8, 9) for m in (7, 8, 9, 10)], (nested(8, {}), [(path(9), "string", "2")])]
+    found = {r.i: r.error for r in merge_columns(spark, pairs).select("i", "error").collect()}
+    assert found[0]
+    for i, (base, patch) in enumerate(pairs[1:], 1):
+        assert (found[i] is not None) == (merge_trees(base, tree_of(patch)) is None), (base, patch)
+
+
+def test_json_text_of_any_tree(spark):
+    trees = [{"a": {"b": [1, {"c": None, 'q"\n': "x\\y"}, [], [[2], {}]], "d": True}}, {"a": [[["é"]]]}, {"a": {"x": {"y": 1}, "z": {"y": 2}}},
+             {"a": "text"}, {"a": None}, {"b": 1}, {"a": {}}, {"a": []}, {"a": [{"k": "v"}, "s"]}]
+    df = spark.createDataFrame([(i, docs.leaves(t)) for i, t in enumerate(trees)], f"i int, leaves array<{leaves.LEAF}>")
+    own = df.select("i", leaves.at("leaves", "a").alias("own"))
+    for r in own.select("i", leaves.text_at("own", "a").alias("text"), leaves.elements_at("own", "a").alias("items")).collect():
+        value = trees[r.i].get("a")
+        assert r.text == docs.text_of(value)
+        assert r["items"] == ([docs.text_of(v) for v in value] if isinstance(value, list) else None)
+
+
+# Texts that are hard to parse: very long numbers, deep nesting, and lists that hold themselves or grow without end.
+HARD = {
+    "digits": "metadata: {name: n}\nspec: {executor: {cores: '%s', instances: %s}}" % ("9" * 5000, "7" * 5000),
+    "zeros": "metadata: {name: n}\nspec: {executor: {cores: '%s5'}}" % ("0" * 5000),
+    "json digits": '{"metadata": {"name": %s}}' % ("8" * 5000),
+    "deep 600": '{"metadata": {"name": "n"}, "deep": %s}' % ("[" * 600 + "]" * 600),
+    "deep 5000": '{"metadata": {"name": "n"}, "deep": %s}' % ("[" * 5000 + "]" * 5000),
+    "deep 50000": "[" * 50_000 + "]" * 50_000,
+    "itself": "metadata: {name: n}\na: &a [*a]",
+    "laughs": "a0: &a0 [x, x]\n" + "".join(f"a{i}: &a{i} [{', '.join([f'*a{i - 1}'] * 9)}]\n" for i in range(1, 12)),
+    "anchor": "a: *missing", "tag": "a: !other 5", "key": "? [a]\n: 1", "tab": "a:\tb\n\t- c",
+}
+
+
+def test_no_text_stops_a_job(spark):
+    df = templates(spark, list(HARD.items()))
+    parsed = {r.project_dir: r for r in dc.document_parse(df).collect()}
+    assert {d for d, r in parsed.items() if r.status == "ok"} == {"digits", "zeros", "json digits", "deep 600", "deep 5000"}
+    assert all(bool(r.error) == (r.status != "ok") for r in parsed.values())
+    names = {r.project_dir: r.name for r in dc.manifest_identity(df).collect()}
+    assert names["json digits"] == "8" * 5000 and names["deep 5000"] == "n" and names["laughs"] is None
+    sizes = {r.project_dir: r for r in dc.executor_coerce(df).collect()}
+    assert sizes["digits"].error and sizes["zeros"].cores == "5" and len(sizes) == 2
+    assert dc.placeholder_substitute(df).count() == 0
+    req = requests(spark, [{"project_dir": d, "resources": ["spec.executor.instances=3"]} for d in HARD])
+    rendered = {d: r for d, r in zip(HARD, sorted(render.manifest_render(req, df).collect(), key=lambda r: int(r.request_id[1:])))}
+    assert {d for d, r in rendered.items() if r.error is None} == {"zeros", "json digits", "deep 600", "deep 5000"}
+    assert rendered["zeros"].instances == "3"
+    failed = {r.request_id for r in ov.document_merge(req, df).where("error IS NOT NULL").collect()}
+    assert len(failed) == len(HARD) - 5
 
 
 def test_template_jobs(spark):

@@ -12,6 +12,7 @@ from courier.functions import documents as docs
 from courier.functions.overrides import parse_simple, parse_typed
 from courier.functions.status import application_state
 from courier.operators import channels as ch
+from courier.operators import documents
 from courier.operators import pods
 from courier.operators import uploads as up
 from courier.sources import arrow_ipc
@@ -162,7 +163,8 @@ def test_values_that_end_in_line_breaks_and_odd_json(spark):
     state = '{"status":{"applicationState":{"state":"COMPLETED"}}}'
     texts = spark.createDataFrame([(state,), (state + " x",), (state + "," + state,), (state.replace('"', "'"),), (None,)], "t string")
     assert [r[0] for r in texts.select(application_state("t")).collect()] == ["COMPLETED", "", "", "", ""]
-    assert docs.coerce_executor({"spec": {"executor": {"cores": "2\n"}}})
+    sizes = spark.createDataFrame([("p", 'spec: {executor: {cores: "2\\n"}}', START)], SCHEMAS["project_templates"])
+    assert documents.executor_coerce(sizes).first()["error"]
     assert docs.load_document('{"a": "\\ud83d\\ude00"}') == ("ok", None, {"a": "\U0001f600"})
     assert docs.load_document('{"a": "\\ud83d"}')[0] == "invalid"
 

@@ -23,7 +23,8 @@ INT = re.compile(r"-?(?:0|[1-9][0-9]*)")
 FLOAT = re.compile(r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]*)?(?:[eE][-+]?[0-9]+)?")
 WORDS = {"": None, "null": None, "true": True, "false": False}
 TAG = "tag:yaml.org,2002:"
-MOST_SEGMENTS = 20_000_000  # of all paths in one document
+MOST_NESTED = 10_000  # maps and lists within each other in a YAML text
+MOST_SEGMENTS = 20_000_000  # of all paths in one document, each path counting for 40 more
 
 
 class Whole(str):
@@ -150,6 +151,8 @@ def yaml_documents(text: str) -> list:
             place(value)
             if isinstance(value, (dict, list)):
                 open_nodes.append([value, None])
+                if len(open_nodes) > MOST_NESTED:
+                    raise DocumentError(f"more than {MOST_NESTED} maps and lists within each other")
     return documents
 
 
@@ -199,7 +202,7 @@ def leaves(tree, under: str | None = None) -> list[dict]:
     segments = 0
     while stack:
         node, path, pattern, head, listed = stack.pop()
-        segments += len(path)
+        segments += len(path) + 40
         if segments > MOST_SEGMENTS:
             raise DocumentError("document is too large or contains itself")
         if isinstance(node, dict) and node:

@@ -32,15 +32,15 @@ def at(leaves: str, *keys: str) -> Column:
     return F.expr(f"filter({leaves}, x -> startswith(x.head, '{head_of(*keys)}'))")
 
 
-def _kind(own: str, keys: tuple[str, ...]) -> str:
+def _kind(own: str, head: str) -> str:
     first = f"get({own}, 0)"
-    return (f"CASE WHEN {first} IS NULL THEN 'absent' WHEN {first}.head <> '{head_of(*keys)}' THEN 'map' "
+    return (f"CASE WHEN {first} IS NULL THEN 'absent' WHEN {first}.head <> {head} THEN 'map' "
             f"WHEN {first}.listed THEN 'list' ELSE {first}.kind END")
 
 
 def kind_at(own: str, *keys: str) -> Column:
     """What stands at ``keys``: absent, map, list, or the kind of the leaf there. ``own`` holds its leaves."""
-    return F.expr(_kind(own, keys))
+    return F.expr(_kind(own, f"'{head_of(*keys)}'"))
 
 
 def is_map(kind: Column) -> Column:
@@ -57,14 +57,14 @@ def _quoted(text: str) -> str:
     return f"substr({json}, 6, length({json}) - 6)"
 
 
-def _json(own: str, depth: int) -> str:
+def _json(own: str, depth: int | str) -> str:
     """The map or list ``depth`` segments down as compact JSON, from its leaves ``own`` in order.
 
     Each leaf opens what the one before was not in, and closes what the next one is not in.
     """
     shared = lambda a, b: f"cast(array_position(zip_with({a}.path, {b}.path, (p, q) -> p <=> q), false) AS int) - 1"
     is_list = "get(x.path, j) <> get(x.pattern, j)"
-    known = f"if(i = 0, {depth - 1}, {shared(f'get({own}, i - 1)', 'x')})"  # the last segment whose holder is open
+    known = f"if(i = 0, {depth} - 1, {shared(f'get({own}, i - 1)', 'x')})"  # the last segment whose holder is open
     left = f"if(i = size({own}) - 1, {depth}, {shared('x', f'get({own}, i + 1)')} + 1)"
     return f"""array_join(transform({own}, (x, i) -> concat(
         array_join(transform(filter(sequence({depth}, size(x.path)), j -> j >= {known} AND j < size(x.path)), j -> concat(
@@ -75,10 +75,11 @@ def _json(own: str, depth: int) -> str:
                              j -> if({is_list}, ']', '}}')), ''))), '')"""
 
 
-def text_at(own: str, *keys: str) -> Column:
-    """What stands at ``keys`` as text: null for null or nothing, compact JSON for a map or list."""
-    return F.expr(f"CASE WHEN {_kind(own, keys)} IN ('map', 'list') THEN {_json(own, len(keys))} "
-                  f"ELSE {_text(f'get({own}, 0)')} END")
+def texts_at(places: dict[str, list[str]]) -> Column:
+    """What stands at each place (its leaves and its keys) as text: null for null or nothing, a map or list as compact JSON."""
+    rows = ", ".join(f"struct({own} AS own, {len(keys)} AS depth, '{head_of(*keys)}' AS head)" for own, keys in places.items())
+    return F.expr(f"""transform(array({rows}), place -> CASE WHEN {_kind('place.own', 'place.head')} IN ('map', 'list')
+        THEN {_json('place.own', 'place.depth')} ELSE {_text('get(place.own, 0)')} END)""")
 
 
 def elements_at(own: str, *keys: str) -> Column:
@@ -88,7 +89,7 @@ def elements_at(own: str, *keys: str) -> Column:
     item = f"if(size(get(item, 0).path) = {depth + 1}, {_text('get(item, 0)')}, {_json('item', depth + 1)})"
     nested = (f"flatten(transform(sequence(0, array_max(transform({own}, e -> {position}))), "
               f"n -> transform(array(filter({own}, e -> {position} = n)), item -> {item})))")
-    return F.expr(f"""CASE {_kind(own, keys)} WHEN 'empty_list' THEN cast(array() AS array<string>)
+    return F.expr(f"""CASE {_kind(own, f"'{head_of(*keys)}'")} WHEN 'empty_list' THEN cast(array() AS array<string>)
         WHEN 'list' THEN if(exists({own}, e -> size(e.path) > {depth + 1}), {nested}, transform({own}, e -> {_text('e')})) END""")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from courier.functions import documents as docs
 from courier.functions.arrow_rows import map_rows
-from courier.functions.leaves import LEAF, at, elements_at, head_of, is_map, kind_at, text_at
+from courier.functions.leaves import LEAF, at, elements_at, head_of, is_map, kind_at, texts_at
 from courier.functions.overrides import materialize
 
 DEFAULT_NAMESPACE = "gorkube"
@@ -98,10 +98,11 @@ def with_identity(parsed: DataFrame, default_namespace: str = DEFAULT_NAMESPACE)
              .when(namespace == "null", "metadata.namespace is null"))
     df = df.withColumn("identity_error", error)
     valid = F.col("identity_error").isNull()
-    return (df.withColumn("name", F.when(valid, text_at("_name", "metadata", "name")))
+    df = df.withColumn("_texts", texts_at({"_name": ["metadata", "name"], "_namespace": ["metadata", "namespace"]}))
+    return (df.withColumn("name", F.when(valid, F.get("_texts", F.lit(0))))
             .withColumn("namespace", F.when(valid, F.when(namespace == "absent", default_namespace)
-                                            .otherwise(text_at("_namespace", "metadata", "namespace"))))
-            .drop("_metadata", "_name", "_namespace"))
+                                            .otherwise(F.get("_texts", F.lit(1)))))
+            .drop("_metadata", "_name", "_namespace", "_texts"))
 
 
 def manifest_identity(project_templates: DataFrame) -> DataFrame:
@@ -157,12 +158,13 @@ def executor_coerce(project_templates: DataFrame) -> DataFrame:
     found = found.where(is_map(kind_at("_executor", "spec", "executor"))).select(
         "project_dir", coerce_error("leaves").alias("error"), coerced("leaves").alias("leaves"))
     valid, columns = F.col("error").isNull(), []
-    for key in SIZES:
+    for i, key in enumerate(SIZES):
         found = materialize(found, f"_{key}", at("leaves", "spec", "executor", key))
         kind = kind_at(f"_{key}", "spec", "executor", key)
-        columns += [F.when(valid, text_at(f"_{key}", "spec", "executor", key)).alias(key),
+        columns += [F.when(valid, F.get("_texts", F.lit(i))).alias(key),
                     F.when(valid, F.when(kind.isin("int", "double", "boolean", "absent"), kind).otherwise("other")).alias(f"{key}_kind")]
-    return found.select("project_dir", *columns, "error")
+    texts = texts_at({f"_{key}": ["spec", "executor", key] for key in SIZES})
+    return found.withColumn("_texts", texts).select("project_dir", *columns, "error")
 
 
 def manifest_scan(job_requests: DataFrame, project_templates: DataFrame) -> DataFrame:

@@ -149,7 +149,7 @@ def test_json_text_of_any_tree(spark):
              {"a": "text"}, {"a": None}, {"b": 1}, {"a": {}}, {"a": []}, {"a": [{"k": "v"}, "s"]}]
     df = spark.createDataFrame([(i, docs.leaves(t)) for i, t in enumerate(trees)], f"i int, leaves array<{leaves.LEAF}>")
     own = df.select("i", leaves.at("leaves", "a").alias("own"))
-    for r in own.select("i", leaves.text_at("own", "a").alias("text"), leaves.elements_at("own", "a").alias("items")).collect():
+    for r in own.select("i", leaves.texts_at({"own": ["a"]})[0].alias("text"), leaves.elements_at("own", "a").alias("items")).collect():
         value = trees[r.i].get("a")
         assert r.text == docs.text_of(value)
         assert r["items"] == ([docs.text_of(v) for v in value] if isinstance(value, list) else None)

@@ -45,6 +45,8 @@ OTHER_NAMES = set(
     "signup login search form share sharing social related recommended "
     "comment comments disqus respond reply replies discussion".split())
 ARTICLE = {"article", "main"}
+# How names of an article begin that holds a reader's comment.
+READER_NAME = re.compile(r"(?:^|\s)(?:comment|reply|response)(?![a-z])", re.IGNORECASE)
 # What a word inside a marked article counts, against 1 elsewhere; and what a stretch pays to cross an article's edge.
 ARTICLE_WORD = 1.5
 ARTICLE_EDGE = 20.0
@@ -64,7 +66,12 @@ def is_other(tag: str, in_article: bool) -> bool:
 
 
 def named_part(tag: str, rest: str, in_article: bool, number: int) -> Parts:
-    """The part that an element begins if its names hint at something else than article text."""
+    """The part that an element begins if its names hint at something else than article text.
+
+    Of articles, only readers' comments begin one.
+    """
+    if tag == "article" and any(READER_NAME.search("".join(m)) for m in NAMES.findall(rest)):
+        return frozenset([OTHER - 1 - number])
     if tag in ("html", "body") or tag in ARTICLE or "=" not in rest:
         return frozenset()
     names = set(re.findall("[a-z]+", " ".join("".join(m) for m in NAMES.findall(rest)).lower()))
@@ -150,7 +157,8 @@ def split_page(page: str) -> Iterator[tuple[str, list[tuple[str, Parts]], Parts,
             open_elements.append((tag, around | other))
             if tag in ARTICLE:
                 articles += 1
-                around_article |= around - {OTHER}
+                if not other:
+                    around_article |= around - {OTHER}
     text.append(page[at:])
     yield block()
 
@@ -179,11 +187,11 @@ def main_text(page: str, weights: dict[str, float], other_tag: float = -1.0) ->
     return "\n".join(text for text, _, worth, _ in blocks[start:stop] if text and worth > 0)
 
 
-def learn_tag_weights(pages: DataFrame, page: str = "html", sample: int = 2000) -> dict[str, float]:
+def learn_tag_weights(pages: DataFrame, page: str = "html", sample: int = 2000, most_tags: int = 500) -> dict[str, float]:
     """Weight of each tag from about ``sample`` pages that mark an article.
 
     The weight is the log odds of standing inside an article, between -2 and
-    -0.01.  Tags that no sampled page has get no weight.
+    -0.01.  Only the ``most_tags`` most frequent tags of the sample get one.
     """
     marked = pages.select(F.col(page).alias("html")).where(F.col("html").rlike(r"(?i)<(article|main)\b"))
     total = marked.count()
@@ -202,7 +210,7 @@ def learn_tag_weights(pages: DataFrame, page: str = "html", sample: int = 2000)
     drawn = marked.where(F.pmod(F.xxhash64("html"), F.lit(1_000_003)) <= sample / max(total, 1) * 1_000_003)
     counts = (drawn.mapInArrow(count, "tag string, inside bigint, outside bigint").groupBy("tag")
               .agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside"))
-              .orderBy(F.desc(F.col("inside") + F.col("outside")), "tag").limit(500).collect())
+              .orderBy(F.desc(F.col("inside") + F.col("outside")), "tag").limit(most_tags).collect())
     return {r["tag"]: min(-0.01, max(-2.0, math.log((r["inside"] + 1) / (r["outside"] + 1)))) for r in counts}
 
 

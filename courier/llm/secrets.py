@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from courier.llm.common import staged
 
 SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
+# Positions are added up in blocks of this many matches, so that a text full of matches takes no quadratic time.
+BLOCK = 200
 
 
 @dataclass(frozen=True)
@@ -118,18 +120,34 @@ def candidates(postings: DataFrame, queries: dict[str, list[list[list[str]]]]) -
 def matches(text: Column, rule: Rule) -> Column:
     """Spans of a rule's matches in code points: from the lengths of what stands between the matches."""
     found = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))
-    steps = F.arrays_zip(F.split(text, rule.pattern, -1).alias("gap"), found.alias("found"),
-                         F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group)).alias("secret"))
-
-    def add(state: Column, step: Column) -> Column:
-        start = state["at"] + F.length(step["gap"])
-        end = start + F.coalesce(F.length(step["found"]), F.lit(0))
-        span = F.array(F.struct(F.lit(rule.kind).alias("kind"), start.alias("start"), end.alias("end"))).cast(SPANS)
-        return F.struct(end.alias("at"), F.when(F.length(step["secret"]) >= rule.least, F.concat(state["spans"], span))
-                        .otherwise(state["spans"]).alias("spans"))
-
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(SPANS).alias("spans"))
-    return F.when(text.rlike(rule.pattern), F.aggregate(steps, start, add, lambda state: state["spans"]))
+    pieces = F.arrays_zip(F.split(text, rule.pattern, -1).alias("gap"), found.alias("found"),
+                          F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group)).alias("secret"))
+    steps = F.transform(pieces, lambda p: F.struct(
+        (F.length(p["gap"]) + F.coalesce(F.length(p["found"]), F.lit(0))).alias("step"), F.length(p["found"]).alias("length"),
+        (F.length(p["secret"]) >= rule.least).alias("counts")))
+
+    def total(rows: Column, start: Column) -> Column:
+        return F.aggregate(rows, start, lambda at, row: at + row["step"])
+
+    def block_spans(rows: Column, start: Column) -> Column:
+        placed = F.transform(rows, lambda row, i: F.struct(
+            total(F.slice(rows, F.lit(1), i + 1), start).alias("end"), row["length"].alias("length"), row["counts"].alias("counts")))
+        return F.transform(F.filter(placed, lambda row: row["counts"]), lambda row: F.struct(
+            F.lit(rule.kind).alias("kind"), (row["end"] - row["length"]).alias("start"), row["end"].alias("end")))
+
+    def text_spans(blocks: Column) -> Column:
+        return F.flatten(F.transform(blocks, lambda block, i: block_spans(
+            block["rows"], total(F.slice(blocks, F.lit(1), i), zero))))
+
+    def cut(rows: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.floor((F.size(rows) - 1) / BLOCK).cast("int"))
+        blocks = F.transform(numbers, lambda i: F.slice(rows, i * BLOCK + 1, F.lit(BLOCK)))
+        return F.transform(blocks, lambda block: F.struct(block.alias("rows"), total(block, zero).alias("step")))
+
+    # Each one-element array names a value, which the functions inside then use without working it out again.
+    zero = F.lit(0).cast("bigint")
+    blocks = F.transform(F.array(steps), cut)
+    return F.when(text.rlike(rule.pattern), F.transform(blocks, text_spans)[0].cast(SPANS))
 
 
 def find_secrets(spark: SparkSession, docs: DataFrame, text: str = "text", spans: str = "spans",

@@ -1,3 +1,5 @@
+import random
+
 from pyspark.sql import functions as F
 
 from courier.llm import html_text
@@ -43,6 +45,42 @@ def test_names_do_not_drop_what_holds_the_article():
     assert html_text.main_text(page, WEIGHTS) == f"The title\n{lines}"
 
 
+def test_reader_comments_marked_as_articles():
+    story = "<p>One two three four five six.</p><p>Seven eight nine ten.</p>"
+    lines = "One two three four five six.\nSeven eight nine ten."
+    # Made-up comments, together longer than the story.
+    said = "".join(f'<li class="comment even"><article id="div-comment-{i}" class="comment-body"><p>I read this and say number {i} '
+                   "is right.</p></article></li>" for i in range(5))
+    for comments in (f'<section class="comments"><ol>{said}</ol></section>', f"<div><ol>{said}</ol></div>"):
+        for page in (f"<article>{story}</article>{comments}", f"<article>{story}{comments}</article>",
+                     f"<main><article class='post comments-open'>{story}</article>{comments}</main>", f"<div>{story}</div>{comments}"):
+            assert html_text.main_text(page, WEIGHTS) == lines, page
+
+
+def test_scan_equals_trying_every_stretch():
+    draw = random.Random(5)
+    parts = ["<p>", "</p>", "<li>", "</li>", "<article>", "</article>", "<div class='ad'>", "</div>", "<nav>", "</nav>", "<b>", "</b>",
+             "<div>", "</div>", *("word " * n for n in (1, 3, 9, 30))]
+    for _ in range(2000):
+        page = "".join(draw.choice(parts) for _ in range(draw.randrange(1, 25)))
+        weights = {tag: -draw.random() * 2 for tag in ("p", "li", "article", "div", "nav", "b")}
+        blocks = html_text.read_blocks(page)
+        best, texts = 0.0, {""}
+        for start in range(len(blocks)):
+            score = 0.0
+            for stop in range(start, len(blocks)):
+                text, tags, worth, inside = blocks[stop]
+                if stop > start:
+                    score += sum(weights[tag] for tag, other in tags if not other)
+                    score -= html_text.ARTICLE_EDGE * (inside != blocks[stop - 1][3])
+                score += len(text.split()) * worth
+                if score > best - 1e-9:
+                    texts = texts if abs(score - best) < 1e-9 else set()
+                    best = max(best, score)
+                    texts.add("\n".join(t for t, _, w, _ in blocks[start:stop + 1] if t and w > 0))
+        assert html_text.main_text(page, weights) in texts, page
+
+
 def test_odd_pages(spark):
     pages = [None, "", "plain words", "<p", "<p>a < b & c", "<script>x", "<article></article>", "<b>&#233;&eacute;&amp",
              "<div class=\"x>open quote", "<p>" + "w " * 100_000, "<" * 50_000]

@@ -1,5 +1,6 @@
 import random
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -45,3 +46,16 @@ def test_equals_searching_every_text(spark):
 
 def test_no_rows(spark):
     assert secrets.find_secrets(spark, spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_texts_full_of_matches(spark):
+    def seconds(count):
+        text = " ".join(f"{i:032x}" for i in range(count))
+        began = time.monotonic()
+        docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+        spans = secrets.find_secrets(spark, docs).first()["spans"]
+        assert [(s["start"], s["end"]) for s in spans] == [(33 * i, 33 * i + 32) for i in range(count)]
+        return time.monotonic() - began
+
+    seconds(10)
+    assert seconds(40_000) < 8 * seconds(10_000)

@@ -7,6 +7,8 @@ write it to a fresh folder under ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from courier.operators import channels as ch
@@ -27,6 +29,7 @@ from courier.streaming import pods as spo
 from courier.streaming import requests as srq
 from courier.streaming import status as sst
 from courier.streaming.sources import read_stream, start_batches, start_parquet, table_glob
+from courier.sources.datasets import DatasetCatalog
 from courier.sources.tables import Tables
 
 
@@ -227,31 +230,29 @@ def request_outcome(spark, folder):
     return spark.read.parquet(path)
 
 
-def _catalog(spark, job):
-    import uuid
-    from courier.sources.datasets import DatasetCatalog
-    return DatasetCatalog(spark, work_dir(spark, job), f"courier_{uuid.uuid4().hex[:12]}")
+def _catalog(spark, job, database):
+    """The datasets of a lasting database, or of a new one if none is named."""
+    return DatasetCatalog(spark, work_dir(spark, job), database or f"courier_{uuid.uuid4().hex[:12]}")
 
 
 RAW_DATASET = "envelopes-raw"
 
 
-def dataset_put(spark, folder):
-    catalog = _catalog(spark, "dataset_put")
-    result = catalog.put(RAW_DATASET, Tables(spark, folder).envelopes)
+def dataset_put(spark, folder, database=None):
+    result = _catalog(spark, "dataset_put", database).put(RAW_DATASET, Tables(spark, folder).envelopes)
     return spark.createDataFrame(
         [(RAW_DATASET, result["row_count"], result["column_count"])],
         "name string, row_count bigint, column_count int")
 
 
-def dataset_get(spark, folder):
-    catalog = _catalog(spark, "dataset_get")
+def dataset_get(spark, folder, database=None):
+    catalog = _catalog(spark, "dataset_get", database)
     catalog.put(RAW_DATASET, Tables(spark, folder).envelopes)
     return catalog.get(RAW_DATASET)
 
 
-def dataset_info(spark, folder):
-    catalog = _catalog(spark, "dataset_info")
+def dataset_info(spark, folder, database=None):
+    catalog = _catalog(spark, "dataset_info", database)
     catalog.put(RAW_DATASET, Tables(spark, folder).envelopes)
     return catalog.info(RAW_DATASET)
 
@@ -261,12 +262,11 @@ def dataset_catalog_replay(spark, folder):
     return ds.dataset_catalog_replay(t.dataset_actions, t.envelopes)
 
 
-def dataset_delete(spark, folder):
+def dataset_delete(spark, folder, table=None):
+    """What each delete did; the datasets left are the partitions of ``table``, or of a new table if none is named."""
     t = Tables(spark, folder)
-    result = ds.dataset_delete(t.dataset_actions, t.envelopes)
-    ds.store_catalog(spark, ds.final_catalog(t.dataset_actions, t.envelopes), t.envelopes,
-                     work_dir(spark, "dataset_delete"))
-    return result
+    ds.replay_into_table(spark, t.dataset_actions, t.envelopes, table or f"courier_datasets_{uuid.uuid4().hex[:12]}")
+    return ds.dataset_delete(t.dataset_actions, t.envelopes)
 
 
 def dataset_list(spark, folder):

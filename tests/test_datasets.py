@@ -1,9 +1,15 @@
+import json
 import os
 import uuid
+from hashlib import sha1
+from pathlib import Path
 
 import pytest
 
-from courier.sources.datasets import DELETE_DONE, DELETE_MISSING, DatasetCatalog, DatasetNotFound
+from courier import jobs
+from courier.operators import datasets as ds
+from courier.sources.datasets import DELETE_DONE, DELETE_MISSING, DatasetCatalog, DatasetNotFound, dataset_key
+from courier.testing import rows_of, spark_rows
 
 
 @pytest.fixture()
@@ -43,7 +49,6 @@ def test_put_keeps_nulls_and_types(spark, catalog, sf_dir):
 def test_stored_uploads_read_back(spark, sf_dir, tmp_path):
     from pyspark.sql import functions as F
 
-    from courier.operators import datasets as ds
     from courier.sources.tables import read_table
     env = read_table(spark, sf_dir, "envelopes")
     root = str(tmp_path / "store")
@@ -57,3 +62,35 @@ def test_stored_uploads_read_back(spark, sf_dir, tmp_path):
         assert back.select(*cols).exceptAll(src.select(*cols)).count() == 0
         assert src.select(*cols).exceptAll(back.select(*cols)).count() == 0
         assert back.select("batch_seq", "row_seq").distinct().count() == entry.row_count
+
+
+def test_put_replaces_rows_schema_and_count_and_delete_removes_files(spark, catalog):
+    catalog.put("one", spark.createDataFrame([(1, "a"), (2, "b")], "id long, v string"))
+    catalog.put("one", catalog.get("one").selectExpr("v AS name", "id * 2 AS twice", "true AS new").where("twice > 2"))
+    assert [tuple(r) for r in catalog.get("one").collect()] == [("b", 4, True)]
+    info = catalog.info("one").first()
+    assert (info.field_names, info.row_count) == (["name", "twice", "new"], 1)
+    again = DatasetCatalog(spark, catalog.root, catalog.database)  # a later job on the same database
+    again.put("two's", spark.range(0))
+    assert [r.row_count for r in again.list().orderBy("name").collect()] == [1, 0]
+    assert len([f for f in Path(catalog.root).rglob("*.parquet") if f.parent.parent.name == dataset_key(["one"])]) == \
+        len(catalog.get("one").inputFiles())
+    assert again.delete("one")[1] and again.delete("two's")[1]
+    assert not list(Path(catalog.root).rglob("*.parquet"))
+
+
+def test_deleted_datasets_leave_no_rows(spark, sf_dir, duck):
+    table = f"replayed_{uuid.uuid4().hex[:8]}"
+    done = jobs.dataset_delete(spark, sf_dir, table)
+    assert spark_rows(done) == rows_of(duck.execute(ds.DATASET_DELETE_SQL).df(), done.columns)
+    assert done.where("deleted").count() > 0
+    kept = {("ds_" + sha1(json.dumps(r.descriptor, ensure_ascii=False, separators=(",", ":")).encode()).hexdigest(), r.upload_id)
+            for r in jobs.dataset_list(spark, sf_dir).collect() if r.row_count}
+    assert {tuple(r) for r in spark.table(table).select("dataset", "upload_id").distinct().collect()} == kept
+    folders = Path(spark.conf.get("spark.sql.warehouse.dir").removeprefix("file:")) / table
+    assert {f.name.removeprefix("dataset=") for f in folders.iterdir() if f.is_dir()} == {name for name, _ in kept}
+
+
+def test_list_equals_sql(spark, sf_dir, duck):
+    listed = jobs.dataset_list(spark, sf_dir)
+    assert spark_rows(listed) == rows_of(duck.execute(ds.DATASET_LIST_SQL).df(), listed.columns)

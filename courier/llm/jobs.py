@@ -61,13 +61,16 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in training sequences of 4096 tokens."""
-    return pack_documents(spark, documents(spark, folder))
+    return pack_documents(spark, documents(spark, folder), word_bytes=250_000_000)
 
 
-def pack_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """One row per piece of a document: its ids' position, length and CRC-32, its sequence and its offset there."""
+def pack_documents(spark: SparkSession, docs: DataFrame, word_bytes: int = 80_000_000) -> DataFrame:
+    """One row per piece of a document: its ids' position, length and CRC-32, its sequence and its offset there.
+
+    The default for ``word_bytes`` leaves room for jobs that run other steps in the same Python workers.
+    """
     pieces = docs.select("doc_id", F.inline(packing.cut_texts(
-        F.col("text"), tokenizer_file("word_bpe_49k.json"), END_ID, SEQUENCE_TOKENS)))
+        F.col("text"), tokenizer_file("word_bpe_49k.json"), END_ID, SEQUENCE_TOKENS, word_bytes)))
     return packing.pack(spark, pieces, SEQUENCE_TOKENS)
 
 

@@ -36,7 +36,7 @@ class WordIds:
     such time are forgotten.
     """
 
-    def __init__(self, path: str, most_bytes: int = 80_000_000):
+    def __init__(self, path: str, most_bytes: int):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks keep the cores busy already
         self.tokenizer, self.most_bytes = Tokenizer.from_file(path), most_bytes
         self.known, self.older, self.held = {}, {}, 0
@@ -82,23 +82,24 @@ class WordIds:
 
 
 @lru_cache(maxsize=1)
-def words_for(path: str) -> WordIds:
+def words_for(path: str, most_bytes: int) -> WordIds:
     """One encoder per Python worker: what it remembers serves all its tasks."""
-    return WordIds(path)
+    return WordIds(path, most_bytes)
 
 
-def cut_texts(text: Column, tokenizer_path: str, end_id: int, capacity: int) -> Column:
+def cut_texts(text: Column, tokenizer_path: str, end_id: int, capacity: int, word_bytes: int = 80_000_000) -> Column:
     """The pieces of each text: its number, the ids before it, its length and the CRC-32 of its ids.
 
     A text's ids are followed by ``end_id``.  Only texts beyond ``capacity``
     are cut, into full pieces and a last one that may be shorter.  A null text
-    counts as empty: one piece that holds ``end_id`` alone.
+    counts as empty: one piece that holds ``end_id`` alone.  Each Python worker
+    remembers the ids of words in about ``word_bytes`` of memory; more is faster.
     """
     end = np.array([end_id], "<u4").tobytes()
 
     @F.arrow_udf(PIECE)
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        words = words_for(tokenizer_path)
+        words = words_for(tokenizer_path, word_bytes)
         for batch in batches:
             rows = []
             for at in range(0, len(batch), 256):

@@ -54,7 +54,8 @@ def channel_backlog(envelopes: DataFrame, consumer_acks: DataFrame) -> DataFrame
 
     Hours run without gaps from the channel's first arrival to the end of the
     log.  Each envelope adds one in the hour it arrives and takes it away in
-    the hour its batch is taken, so only changes per hour are summed up.
+    the hour its batch is taken.  Only hours with a change are summed up; each
+    is then repeated until the next change.
     """
     def hour(ts: str):
         return F.floor(F.unix_seconds(ts) / HOUR_S)
@@ -63,17 +64,19 @@ def channel_backlog(envelopes: DataFrame, consumer_acks: DataFrame) -> DataFrame
             .where(F.col("arrival").isNotNull())
             .groupBy(*BATCH, hour("arrival").alias("came")).agg(F.count(F.lit(1)).alias("n")))
     taken = consumer_acks.groupBy(*BATCH).agg(F.min("ack_ts").alias("ack_ts")).select(*BATCH, hour("ack_ts").alias("went"))
-    stays = rows.join(taken, BATCH, "left").where(F.col("went").isNull() | (F.col("went") > F.col("came")))
-    changes = stays.select("channel", F.inline(F.array(
-        F.struct(F.col("came").alias("hour"), F.col("n").alias("change")),
-        F.struct(F.col("went").alias("hour"), (-F.col("n")).alias("change")))))
+    # Envelopes taken within their hour or before it change nothing, but their channel's hours start with them too.
+    waiting = F.when(F.col("went") <= F.col("came"), 0).otherwise(F.col("n"))
+    changes = rows.join(taken, BATCH, "left").select("channel", F.inline(F.array(
+        F.struct(F.col("came").alias("hour"), waiting.alias("change")),
+        F.struct(F.greatest("came", "went").alias("hour"), F.when(F.col("went").isNotNull(), -waiting).alias("change")))))
     last = F.lit(envelopes.agg(F.max(hour("received_ts"))).first()[0]).cast("bigint")
-    hours = rows.groupBy("channel").agg(F.min("came").alias("first")).select(
-        "channel", F.explode(F.sequence("first", last)).alias("hour"), F.lit(0).cast("bigint").alias("change"))
-    so_far = Window.partitionBy("channel").orderBy("hour")
-    return (hours.unionByName(changes.where(F.col("hour") <= last)).groupBy("channel", "hour").agg(F.sum("change").alias("change"))
-            .select("channel", F.timestamp_seconds(F.col("hour") * HOUR_S).alias("hour"),
-                    F.sum("change").over(so_far).alias("backlog")))
+    in_order = Window.partitionBy("channel").orderBy("hour")
+    return (changes.where((F.col("hour") <= last) & F.col("change").isNotNull())
+            .groupBy("channel", "hour").agg(F.sum("change").alias("change"))
+            .select("channel", "hour", F.sum("change").over(in_order).alias("backlog"),
+                    F.coalesce(F.lead("hour").over(in_order) - 1, last).alias("until"))
+            .select("channel", "backlog", F.explode(F.sequence("hour", "until")).alias("hour"))
+            .select("channel", F.timestamp_seconds(F.col("hour") * HOUR_S).alias("hour"), "backlog"))
 
 
 CHANNEL_BACKLOG_SQL = """

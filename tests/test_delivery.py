@@ -24,6 +24,21 @@ def test_matches_sql(spark, sf_dir, duck, job, sql):
     assert actual == expected, diff(expected, actual)
 
 
+def test_backlog_fills_quiet_hours_after_summing_up(spark):
+    def at(hours):
+        return dt.datetime(2026, 3, 2) + dt.timedelta(hours=hours)
+
+    # Upload 1 arrives first but is taken before its hour ends; upload 2 waits for 1000 hours.
+    envelopes = spark.createDataFrame([(1, 0, 0, ["c"], at(0.2), "t", "q", None), (2, 0, 0, ["c"], at(2), "t", "q", None),
+                                       (2, 0, 1, ["c"], at(2), "t", "q", None), (3, 0, 0, None, at(1005), "t", "q", None)],
+                                      SCHEMAS["envelopes"])
+    acks = spark.createDataFrame([("c", 1, 1, 0, at(0.5)), ("c", 1, 2, 0, at(1002))], SCHEMAS["consumer_acks"])
+    found = delivery.channel_backlog(envelopes, acks)
+    assert [(r.hour, r.backlog) for r in found.orderBy("hour").collect()] == [(at(h), 2 if 2 <= h < 1002 else 0) for h in range(1006)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("explode(sequence(") < plan.index("Window") < plan.index("Aggregate")  # no hour without a change is shuffled
+
+
 def test_trimmed_log_is_smaller_and_survives_a_stop(spark, tmp_path, monkeypatch):
     def envelopes(*uploads):
         return spark.createDataFrame([(u, 0, r, ["c"], dt.datetime(2026, 3, 2), "t", "q", None) for u in uploads for r in (0, 1)],

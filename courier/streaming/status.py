@@ -21,53 +21,59 @@ OUTCOME_OUTPUT = T.StructType([
     T.StructField("decided_us", T.LongType()),
     T.StructField("decided_seq", T.LongType()),
 ])
-_EMITTED = T.StructType([T.StructField("decided_us", T.LongType()),
-                         T.StructField("last_us", T.LongType())])
+_EMITTED = T.StructType([T.StructField("namespaces", T.ArrayType(T.StringType())),
+                         T.StructField("names", T.ArrayType(T.StringType())),
+                         T.StructField("last_us", T.ArrayType(T.LongType()))])
 
 
 def _emit_once(retention_ms: int):
+    """First deciding observation of each job in a bucket; the state holds the last time at which each decided one was seen."""
     def run(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        pdf = pd.concat(list(frames), ignore_index=True)
-        if pdf.empty:
-            return
-        last_us = int(pdf["ts_us"].max())
+        last, first = {}, {}
+        for pdf in () if state.hasTimedOut else frames:
+            for namespace, name, ts_us, seq, outcome in zip(
+                    *(pdf[c].tolist() for c in ("namespace", "name", "ts_us", "seq", "outcome"))):
+                job = namespace, name
+                last[job] = max(ts_us, last.get(job, ts_us))
+                if outcome is not None:
+                    found = ts_us, seq, outcome
+                    first[job] = min(found, first.get(job, found))
+        decided = {}
         if state.exists:
-            decided_us, seen_us = state.get
-            last_us = max(last_us, int(seen_us))
-            state.update((decided_us, last_us))
-        else:
-            terminal = pdf[pdf["terminal"]]
-            if terminal.empty:
-                return
-            first = terminal.sort_values(["ts_us", "seq"], kind="stable").iloc[0]
-            state.update((int(first["ts_us"]), last_us))
-            yield pd.DataFrame({"namespace": [key[0]], "name": [key[1]],
-                                "outcome": [first["state"]],
-                                "decided_us": [int(first["ts_us"])],
-                                "decided_seq": [int(first["seq"])]})
-        expiry = max(last_us // 1000 + retention_ms, state.getCurrentWatermarkMs() + 1)
-        state.setTimeoutTimestamp(expiry)
+            namespaces, names, seen_us = state.get
+            decided = dict(zip(zip(namespaces, names), seen_us))
+        new = [(*job, outcome, ts_us, seq) for job, (ts_us, seq, outcome) in first.items() if job not in decided]
+        if new:
+            yield pd.DataFrame(new, columns=OUTCOME_OUTPUT.names)
+        # A job that was just seen stays, however late its observations are.
+        watermark_ms = state.getCurrentWatermarkMs()
+        kept = {job: us for job, us in decided.items() if job not in last and us // 1000 + retention_ms >= watermark_ms}
+        kept |= {job: max(us, decided.get(job, us)) for job, us in last.items() if job in decided or job in first}
+        if kept:
+            state.update(([job[0] for job in kept], [job[1] for job in kept], list(kept.values())))
+            state.setTimeoutTimestamp(max(min(kept.values()) // 1000 + retention_ms, watermark_ms + 1))
+        elif state.exists:
+            state.remove()
     return run
 
 
 def job_outcomes(status_events: DataFrame, lateness: str = "10 minutes",
-                 retention_days: int = 7) -> DataFrame:
+                 retention_days: int = 7, buckets: int = 1024) -> DataFrame:
     """Emit each job's first COMPLETED or FAILED observation exactly once.
 
     A decided job keeps a small marker in the state store, refreshed by
     every later observation of the job and dropped after ``retention_days``
     of event-time silence, so replays and later terminal states of a live
     job never emit again.  Observations reach the state operator as a
-    narrow projection (times, sequence and state only).
+    narrow projection (times, sequence and outcome only).  Jobs are dealt by
+    hash over ``buckets``, each handled in one call; a stream keeps the number
+    with which it started.
     """
+    state = application_state("text")
     obs = (status_events.withWatermark("ts", lateness)
-           .withColumn("state", application_state("text"))
-           .select("namespace", "name", "ts", F.unix_micros("ts").alias("ts_us"), "seq", "state",
-                   is_terminal(F.col("state")).alias("terminal")))
-    out = obs.groupBy("namespace", "name").applyInPandasWithState(
+           .select(F.pmod(F.xxhash64("namespace", "name"), F.lit(buckets)).alias("bucket"), "namespace", "name", "ts",
+                   F.unix_micros("ts").alias("ts_us"), "seq", F.when(is_terminal(state), state).alias("outcome")))
+    out = obs.groupBy("bucket").applyInPandasWithState(
         _emit_once(retention_days * 86_400_000), OUTCOME_OUTPUT, _EMITTED, "append",
         GroupStateTimeout.EventTimeTimeout)
     return out.select("namespace", "name", "outcome",

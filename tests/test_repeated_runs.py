@@ -21,6 +21,7 @@ from courier.sources.tables import SCHEMAS
 from courier.streaming import channels as scs
 from courier.streaming import keyed_table
 from courier.streaming import pods as spo
+from courier.streaming import status as sst
 from courier.streaming.sources import read_stream, start_parquet
 from courier import jobs
 
@@ -130,6 +131,21 @@ def test_first_batch_that_spans_two_micro_batches(spark, tmp_path):
     assert sorted((r.upload_id, r.batch_seq, r.row_seq) for r in found.collect()) == [(1, 0, 0), (1, 0, 1)]
 
 
+def test_many_jobs_share_a_call_and_are_decided_once(spark, tmp_path):
+    def seen(n, seconds, state):
+        return ("n", f"job-{n}", at(seconds), n * 10 + seconds, '{"status":{"applicationState":{"state":"%s"}}}' % state)
+
+    files = [[seen(n, s, state) for n in range(3000) for s, state in ((2, "FAILED"), (1, "COMPLETED"), (0, "RUNNING"))],
+             [seen(n, 5, "FAILED") for n in range(3100)]]
+    source = write_files(spark, tmp_path, "status_events", files)
+    out = str(tmp_path / "out")
+    query = start_parquet(sst.job_outcomes(read_stream(spark, source, "status_events", 1)), out, out + "-checkpoint")
+    query.awaitTermination()
+    found = spark.read.parquet(out).groupBy("outcome", "decided_ts").agg(F.count("name"), F.countDistinct("name")).collect()
+    assert sorted(tuple(r) for r in found) == [("COMPLETED", at(1), 3000, 3000), ("FAILED", at(5), 100, 100)]
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 1024
+
+
 def test_rows_without_a_channel_close_windows(spark, tmp_path):
     source = write_files(spark, tmp_path, "envelopes", [[envelope(1, 0, 0, 0)], [envelope(1, 0, 1, 7200, None)]])
     found = finish(spark, scs.volume_windows(read_stream(spark, source, "envelopes", 1)), tmp_path)

@@ -87,18 +87,16 @@ def predict_language(text: Column, dictionaries: dict[str, bytes], level: int =
     return predicted(text)
 
 
-def calibrate_margin(held_out: DataFrame, dictionaries: dict[str, bytes], key: str = "doc_id", text: str = "text",
-                     lang: str = "lang", kept: float = 0.98, sample: int = 4000) -> float:
+def calibrate_margin(held_out: DataFrame, dictionaries: dict[str, bytes], text: str = "text",
+                     lang: str = "lang", kept: float = 0.98) -> float:
     """The margin that the share ``kept`` of rightly predicted texts exceeds.
 
-    It is taken from about ``sample`` labelled rows that the dictionaries don't
-    come from.  Texts in languages without a dictionary mostly lie below it.
+    It is taken from all labelled rows of ``held_out``, which the dictionaries
+    don't come from.  Texts in languages without a dictionary mostly lie below it.
     Without such rows it is 0.
     """
     rows = held_out.where(F.col(lang).isNotNull() & (F.length(text) > 0))
-    share = min(1.0, sample / max(rows.count(), 1))
-    drawn = rows.where(F.pmod(F.xxhash64(key, text), F.lit(1_000_003)) < share * 1_000_003)
-    found = drawn.select(F.col(lang).alias("l"), predict_language(F.col(text), dictionaries).alias("p"))
+    found = rows.select(F.col(lang).alias("l"), predict_language(F.col(text), dictionaries).alias("p"))
     margin = found.where(F.col("l") == F.col("p.lang")).select(F.percentile_approx("p.margin", 1 - kept, 10_000)).first()[0]
     return margin or 0.0
 

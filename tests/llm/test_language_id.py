@@ -1,3 +1,5 @@
+import random
+
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -43,6 +45,19 @@ def test_languages_without_a_dictionary_are_rejected(spark, sf_dir):
     assert len(kept) > 0.95 * docs.count()
 
 
+def test_every_held_out_text_counts_for_the_margin(spark):
+    # Made-up texts of words in two languages, no two alike.
+    words = "the house and garden with old tree under a wide blue sky near water".split()
+    dictionaries = {"en": " ".join(words).encode(), "de": b"das haus und der garten mit dem alten baum"}
+    draw = random.Random(3)
+    texts = [(i, " ".join(draw.choice(words) for _ in range(draw.randrange(20, 60))), "en") for i in range(9000)]
+    rows = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    margin = language_id.calibrate_margin(rows, dictionaries)
+    found = sorted(r.margin for r in rows.select(language_id.predict_language(F.col("text"), dictionaries).alias("p"))
+                   .where("p.lang = 'en'").select("p.margin").collect())
+    assert abs(found.index(margin) - 0.02 * len(found)) <= found.count(margin) + 1
+
+
 def test_without_labelled_rows_everything_is_undetermined(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string")
     assert language_id.learn_dictionaries(empty) == {}

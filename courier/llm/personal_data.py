@@ -41,6 +41,8 @@ DATE = re.compile(r"(?:19|20)[0-9]{2}[-.][0-9]{2}[-.][0-9]{2}(?![0-9])|[0-9]{1,2
 COUNTRY = re.compile(r"\+[0-9]{1,3}[ .-]+")
 CUE = re.compile(r"\b(?:tel|phone|fax|call|mobile|card|visa|credit|mail|contact|ip|host|address)\b", re.IGNORECASE)
 
+STEPS = 10_000  # thresholds are multiples of one part in so many
+
 Span = tuple[str, int, int]
 
 
@@ -164,13 +166,14 @@ def rewritten(text: str, certain: list[Span]) -> Iterator[tuple[int, str, Span]]
                     yield int(own == kind), near, (own, min(start, 30), min(start, 30) + len(form))
 
 
-def learn(spark: SparkSession, docs: DataFrame, text: str = "text", sample: int = 20_000,
+def learn(spark: SparkSession, docs: DataFrame, text: str = "text", class_weight: float = 10_000,
           precision: float = 0.99) -> tuple[BoostedTrees, dict[str, float]] | None:
     """Trees, and for each kind the lowest score at which ``precision`` of held-out proposals are right.
 
-    About ``sample`` proposals, drawn by a hash from all texts, are labelled by
-    the strict rules or are rewritten from what these mark: half of them train the trees, the others set the
-    thresholds.  None if the texts don't have both labels.
+    The proposals of all texts are labelled by the strict rules or are rewritten
+    from what these mark: half of them train the trees, the others set the
+    thresholds.  All count; where a label has more than ``class_weight`` of them, they
+    weigh as much as so many.  None if the texts don't have both labels.
     """
     @F.arrow_udf("array<struct<y: int, x: array<double>>>")
     def labelled(texts: pa.Array) -> pa.Array:
@@ -184,22 +187,32 @@ def learn(spark: SparkSession, docs: DataFrame, text: str = "text", sample: int
                        + [{"y": y, "x": features(*case)} for y, *case in rewritten(value or "", certain)])
         return pa.array(out, pa.list_(pa.struct([("y", pa.int32()), ("x", pa.list_(pa.float64()))])))
 
+    # Proposals that look alike are one row with their number.
     rows = staged(spark, docs.select(F.xxhash64(text).alias("h"), F.posexplode(labelled(F.col(text))).alias("n", "row"))
-                  .select(F.xxhash64("h", "n").alias("h"), "row.*"), "personal-data-sample")
-    totals = {r["y"]: r["n"] for r in rows.groupBy("y").agg(F.count(F.lit(1)).alias("n")).collect()}
-    if len(totals) < 2:
+                  .groupBy((F.pmod(F.xxhash64("h", "n"), F.lit(2)) == 0).alias("trains"), "row.y", "row.x")
+                  .agg(F.count(F.lit(1)).alias("n")), "personal-data-labels")
+    totals = {(r["trains"], r["y"]): r["n"] for r in rows.groupBy("trains", "y").agg(F.sum("n").alias("n")).collect()}
+    if len({y for trains, y in totals if trains}) < 2:
         return None
-    share = F.when(F.col("y") == 1, sample / 2 / totals[1]).otherwise(sample / 2 / totals[0])
-    drawn = sorted(rows.where(F.pmod("h", F.lit(1_000_003)) < share * 1_000_003).collect())
-    x, y = np.array([r["x"] for r in drawn]), np.array([r["y"] for r in drawn])
-    trees = BoostedTrees().fit(x[::2], y[::2])
-    score, kind, right = trees.predict(x[1::2]), x[1::2, 0], y[1::2]
-    thresholds = {}
-    for n, name in enumerate(KINDS):
-        own, hits = np.sort(score[kind == n]), np.sort(score[(kind == n) & (right == 1)])
-        chosen = len(own) - np.searchsorted(own, hits)  # proposals that each right one's score would choose
-        good = np.flatnonzero(len(hits) - np.searchsorted(hits, hits) >= precision * chosen)
-        thresholds[name] = float(hits[good[0]]) if len(good) else 2.0
+    of_label = F.when(F.col("y") == 1, totals[True, 1]).otherwise(totals[True, 0])
+    rows = rows.withColumn("weight", F.col("n") * F.least(F.lit(1.0), class_weight / of_label))
+    trees = BoostedTrees().fit_table(rows.where("trains"))
+
+    @F.arrow_udf("int")
+    def step(x: pa.Array) -> pa.Array:
+        scores = trees.predict(x.flatten().to_numpy().reshape(len(x), -1)) if len(x) else np.zeros(0)
+        return pa.array((scores * STEPS).astype(np.int32))
+
+    counts = (rows.where("NOT trains").groupBy(F.col("x")[0].cast("int").alias("kind"), step("x").alias("step"))
+              .agg(F.sum("weight").alias("all"), F.sum(F.col("weight") * F.col("y")).alias("right")).collect())
+    thresholds = dict.fromkeys(KINDS, 2.0)
+    chosen, right = np.zeros(len(KINDS)), np.zeros(len(KINDS))
+    for row in sorted(counts, key=lambda r: -r["step"]):
+        kind = row["kind"]
+        chosen[kind] += row["all"]
+        right[kind] += row["right"]
+        if row["right"] and right[kind] >= precision * chosen[kind]:
+            thresholds[KINDS[kind]] = row["step"] / STEPS
     return trees, thresholds
 
 

@@ -82,6 +82,20 @@ def test_other_ways_to_write_addresses_and_phone_numbers_are_added(spark):
     assert {r["text"]: [r["text"][s["start"]:s["end"]] for s in r["added"]] for r in found} == planted
 
 
+def test_every_proposal_trains_or_sets_thresholds(spark, monkeypatch):
+    docs = spark.range(60_000).select(F.concat(F.lit("order "), F.col("id") + 1_000_000, F.lit(" by 10.0.0.7")).alias("text"))
+    used = []
+
+    def fit_table(trees, table):
+        used.append(table.agg(F.sum("n")).first()[0])
+        return trees
+
+    monkeypatch.setattr(BoostedTrees, "fit_table", fit_table)
+    assert personal_data.learn(spark, docs)
+    proposals = set(personal_data.proposals("order 1000000 by 10.0.0.7"))
+    assert used[0] > 0.45 * 60_000 * len(proposals) / 2
+
+
 def test_without_labels_the_strict_rules_remain(spark):
     docs = spark.createDataFrame([("mail a@b.example now",)], "text string")
     assert personal_data.learn(spark, docs.limit(0)) is None

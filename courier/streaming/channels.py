@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import json
+import tempfile
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -60,24 +62,46 @@ _FIRST_BATCH = T.StructType([
 ])
 
 
+_ROWS = pa.schema([("upload_id", pa.int64()), ("batch_seq", pa.int32()), ("row_seq", pa.int32()),
+                   ("received_us", pa.int64()), ("config", pa.string())])
+_SPOOL_BYTES = 4 << 20  # a channel's rows beyond this size wait on disk
+
+
+def _spooled(frames: Iterator[pd.DataFrame], file) -> tuple[tuple[int, int] | None, Iterator[pd.DataFrame]]:
+    """The batch that arrived first, and the frames once more, read back from ``file``."""
+    first = None
+    with pa.ipc.new_stream(file, _ROWS, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        for pdf in frames:
+            earliest = pdf[pdf["received_us"] == pdf["received_us"].min()]
+            for found in zip(*(earliest[c].tolist() for c in ("received_us", "upload_id", "batch_seq"))):
+                first = min(found, first or found)
+            out.write_batch(pa.RecordBatch.from_pandas(pdf, _ROWS, preserve_index=False))
+    file.seek(0)
+    return first and first[1:], (batch.to_pandas() for batch in pa.ipc.open_stream(file))
+
+
 def _first_batch(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Rows of a channel's first batch, each once, as they arrive."""
-    if state.exists:
-        upload_id, batch_seq, seen = state.get
-        seen = set(json.loads(seen))
-    else:
-        frames = [pd.concat(list(frames), ignore_index=True)]
-        if frames[0].empty:
+    """Rows of a channel's first batch, each once, as they arrive.
+
+    Only that batch is held in memory, however many rows of the channel come at once.
+    """
+    with tempfile.SpooledTemporaryFile(_SPOOL_BYTES) as file:
+        if state.exists:
+            *batch, seen = state.get
+            seen = set(json.loads(seen))
+        else:
+            batch, frames = _spooled(frames, file)
+            seen = set()
+        if batch is None:
             return
-        first = frames[0].sort_values(["received_us", "upload_id", "batch_seq"], kind="stable").iloc[0]
-        upload_id, batch_seq, seen = int(first["upload_id"]), int(first["batch_seq"]), set()
-    for pdf in frames:
-        rows = pdf[(pdf["upload_id"] == upload_id) & (pdf["batch_seq"] == batch_seq) & ~pdf["row_seq"].isin(seen)]
-        rows = rows.sort_values(["row_seq", "received_us"], kind="stable").drop_duplicates("row_seq", keep="first")
-        seen.update(rows["row_seq"].tolist())
-        rows = rows[rows["config"].notna()]
-        if not rows.empty:
-            yield rows[["channel", "upload_id", "batch_seq", "row_seq", "config"]]
+        upload_id, batch_seq = batch
+        rows = pd.concat([pdf[(pdf["upload_id"] == upload_id) & (pdf["batch_seq"] == batch_seq) & ~pdf["row_seq"].isin(seen)]
+                          for pdf in frames], ignore_index=True)
+    rows = rows.sort_values(["row_seq", "received_us"], kind="stable").drop_duplicates("row_seq", keep="first")
+    seen.update(rows["row_seq"].tolist())
+    rows = rows[rows["config"].notna()]
+    if not rows.empty:
+        yield rows.assign(channel=key[0])[NEW_CHANNEL_OUTPUT.names]
     state.update((upload_id, batch_seq, json.dumps(sorted(seen))))
 
 

@@ -3,7 +3,9 @@
 import datetime as dt
 import os
 import uuid
+import weakref
 
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -131,6 +133,33 @@ def test_first_batch_that_spans_two_micro_batches(spark, tmp_path):
     assert sorted((r.upload_id, r.batch_seq, r.row_seq) for r in found.collect()) == [(1, 0, 0), (1, 0, 1)]
 
 
+def test_only_the_first_batch_of_a_channel_is_held():
+    class State:
+        exists = False
+
+        def update(self, value):
+            self.value = value
+
+    held, most = weakref.WeakSet(), []
+
+    class Frame(pd.DataFrame):
+        __hash__ = object.__hash__
+
+    def frames():
+        for n in range(30):
+            frame = Frame({"channel": "new", "upload_id": [40 - n, 7], "batch_seq": 0, "row_seq": n, "received_us": [n + 5, 99 - n],
+                           "config": ["x", str(n)]})
+            held.add(frame)
+            most.append(len(held))
+            yield frame
+            del frame
+
+    state = State()
+    found = pd.concat(scs._first_batch(("new",), frames(), state))
+    assert found[["upload_id", "row_seq", "config"]].values.tolist() == [[40, 0, "x"]]
+    assert state.value == (40, 0, "[0]") and max(most) <= 3
+
+
 def test_many_jobs_share_a_call_and_are_decided_once(spark, tmp_path):
     def seen(n, seconds, state):
         return ("n", f"job-{n}", at(seconds), n * 10 + seconds, '{"status":{"applicationState":{"state":"%s"}}}' % state)

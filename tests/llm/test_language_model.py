@@ -3,6 +3,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from courier.llm import language_model
 from courier.llm.gated_model import END, GatedModel
@@ -49,6 +50,29 @@ def test_scores_do_not_depend_on_windows():
     assert np.allclose(whole, [model.score([t])[0] for t in texts], rtol=1e-4)
 
 
+def test_frequent_words_need_few_scores():
+    counts = 1e6 / np.arange(1, 5001)
+    model = GatedModel(counts, 1e5)
+    model.weights[2] += np.random.default_rng(3).normal(0, 1, model.weights[2].shape).astype(np.float32)
+    chances, _ = model.log_chances(np.full((5001, model.size), 0.5, np.float32), np.arange(5001))
+    assert math.isclose(np.exp(chances).sum(), 1, rel_tol=1e-3)
+    sizes = np.diff(model.starts)
+    assert len(model.starts) + (counts * np.repeat(sizes, sizes)).sum() / counts.sum() < 120  # 168 with classes of 128
+
+
+def test_training_tasks_return_few_rows():
+    texts = pa.array(["a b a", " A\tc ", None])
+    words = pa.array([b"", b"a", b"b", b"c"])
+    network = GatedModel(np.array([3.1, 3.1, 1.1, 1.1]), 0.1)
+    model = language_model.LanguageModel(None, 8, 4, words, np.array([3, 3, 1, 1]), network)
+    assert model.encode(texts)[0].tolist() == [1, 2, 1, END, 1, 3, END, END]
+    sent = list(language_model.train_on(model)(iter([pa.RecordBatch.from_arrays([texts], ["text"])])))
+    both, = language_model.add_blocks(iter(sent * 2))
+    total = np.frombuffer(b"".join(both["total"].to_pylist()))
+    assert len(both) < 5 and len(total) == sum(w.size for w in network.weights) + 1 and total[-1] == 16
+    assert np.allclose(total[:-1] / 16, np.concatenate([w.ravel() for w in network.weights]))
+
+
 def test_counts_are_exact_and_the_network_beats_them(spark):
     training, held_out = made_up_texts(3000, 1), made_up_texts(300, 2) + [None, "", "\n", "unseen", "W1 " * 20_000]
     model = language_model.learn(spark, spark.createDataFrame([(t,) for t in training], "text string"),

@@ -149,6 +149,15 @@ class GatedModel:
                     self.weights, slopes, means, squares, ((slice(None), held), ..., ..., met)):
                 own = slope[at] / given.size
                 slope[at] = 0
-                mean[at] = new_mean = 0.9 * mean[at] + 0.1 * own
-                square[at] = new_square = 0.99 * square[at] + 0.01 * own * own
-                weight[at] -= rate / first_share * new_mean / (np.sqrt(new_square / second_share) + 1e-6)
+                new_mean, new_square = mean[at] * 0.9, square[at] * 0.99
+                new_mean += 0.1 * own
+                own *= own
+                own *= 0.01
+                new_square += own
+                mean[at], square[at] = new_mean, new_square
+                new_square /= second_share
+                np.sqrt(new_square, out=new_square)
+                new_square += 1e-6
+                new_mean *= rate / first_share
+                new_mean /= new_square
+                weight[at] -= new_mean

@@ -127,7 +127,7 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log-likelihood of every document; nine tenths of them train the model."""
     docs = documents(spark, folder).select("doc_id", "text", (id_remainder(F.col("doc_id"), 10) == 0).alias("held_out"))
     model = language_model.learn(spark, docs.where(~F.col("held_out")).select("text"))
-    found = language_model.score_texts(spark, docs, model)
+    found = language_model.score_texts(spark, docs, model, keep=["doc_id", "held_out"])
     return found.select("doc_id", "held_out", "scored.n_tokens", "scored.n_known", F.lit(model.tokens).cast("bigint").alias("train_tokens"),
                         "scored.base_score", "scored.score")
 

@@ -187,14 +187,14 @@ def score_frequent(text: Column, model: LanguageModel) -> Column:
 
 
 def score_texts(spark: SparkSession, docs: DataFrame, model: LanguageModel, text: str = "text",
-                scored: str = "scored") -> DataFrame:
-    """``docs`` with the column ``scored``: n_tokens, n_known, base_score and score of each whole text.
+                scored: str = "scored", keep: list[str] | None = None) -> DataFrame:
+    """``docs``, or their columns ``keep``, with the column ``scored``: n_tokens, n_known, base_score and score of each whole text.
 
     ``base_score`` is the log10 probability by word counts alone, ``score``
     that of the model.  Null texts count as empty: one token, the end.
     Repeated rows each give a row.
     """
-    rows = staged(spark, docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("_row"),
+    rows = staged(spark, docs.select(F.struct(*(keep or ["*"])).alias("doc"), F.monotonically_increasing_id().alias("_row"),
                                      score_frequent(F.col(text), model).alias("_s")), "scored-texts")
     rare = rows.select("_row", F.inline("_s.rare")).join(model.counts.withColumnRenamed("n", "count"), "word", "left")
     count = F.coalesce("count", F.lit(0))
